@@ -61,7 +61,7 @@ class Pipeline:
     # history and amenities
     @cached_property
     def amenity_history(self) -> DataFrame:
-        return R.amenity_history(self.amenity_changes_clean, self.as_of)
+        return R.amenity_history(R.amenity_changes_staged(self.changes), self.as_of)
 
     @cached_property
     def amenities_long(self) -> DataFrame:
@@ -468,3 +468,25 @@ def reservation_lead_time(spark, base_dir):
 
 def calendar_latest_extract(spark, base_dir):
     return D.calendar_latest_extract(_p(spark, base_dir).calendar)
+
+
+# ------------------------------------------------------------ models, graph
+
+def booking_probability_model(spark, base_dir):
+    from nightledger.plans.models import booking_probability
+    p = _p(spark, base_dir)
+    return booking_probability(p.mart_core, p.calendar_daily)
+
+
+def nightly_price_model(spark, base_dir):
+    from nightledger.plans.models import nightly_price
+    p = _p(spark, base_dir)
+    return nightly_price(p.mart_core, p.calendar_daily)
+
+
+def listing_link_components(spark, base_dir):
+    from nightledger.plans.graph import listing_link_components as components
+    from nightledger.session import shared_folder
+    shared_folder(spark)
+    p = _p(spark, base_dir)
+    return components(p.listings_clean, p.calendar_clean)

@@ -118,11 +118,20 @@ def amenity_text(amenities_col: str = "amenities"):
     return F.lower(clean_string(amenities_col))
 
 
-def amenity_changes_clean(changes: DataFrame) -> DataFrame:
-    """Clean and parse the change log into lower-cased amenity lists."""
+def amenity_changes_staged(changes: DataFrame) -> DataFrame:
+    """Cleaned change rows that also keep the cleaned text, used to order
+    changes recorded at the same instant deterministically."""
+    text = amenity_text()
     return (changes.where(F.col("listing_id").isNotNull() & F.col("change_at").isNotNull())
             .select("listing_id", "change_at",
-                    parse_json_list(amenity_text()).alias("amenities_list")))
+                    F.when(is_json_string_array(text), F.from_json(text, "array<string>"))
+                     .alias("amenities_list"),
+                    text.alias("amenity_text")))
+
+
+def amenity_changes_clean(changes: DataFrame) -> DataFrame:
+    """Clean and parse the change log into lower-cased amenity lists."""
+    return amenity_changes_staged(changes).drop("amenity_text")
 
 
 def invalid_list_text(listings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -147,8 +156,14 @@ def invalid_list_text(listings: DataFrame, changes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ amenity history
 
 def amenity_history(changes_clean: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One version per cleaned change with validity bounds and a surrogate key."""
-    versions = validity_intervals(changes_clean, "listing_id", "change_at", as_of)
+    """One version per cleaned change with validity bounds and a surrogate key.
+
+    Changes at the same instant are ordered by their cleaned text when the
+    input carries it (see :func:`amenity_changes_staged`), so reruns agree.
+    """
+    tie = ["amenity_text"] if "amenity_text" in changes_clean.columns else []
+    versions = validity_intervals(changes_clean, "listing_id", "change_at", as_of,
+                                  tie_break=tie)
     return versions.select(
         surrogate_key("listing_id", "change_at").alias("snapshot_key"),
         "listing_id", "amenities_list", "valid_from", "valid_to")

@@ -1,0 +1,63 @@
+"""Append-only segment logs with commit markers."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class SegmentLog:
+    """A table stored as committed per-batch segments under one folder.
+
+    ``{root}/segments/batch_id=N/attempt=A`` holds the rows a batch wrote;
+    ``{root}/commits/batch_id=N/attempt=A`` holds one marker row written only
+    after the segment is complete. Readers see only committed attempts (the
+    first committed attempt of each batch), so a write interrupted by a lost
+    executor or driver is invisible and the batch simply runs again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _read(self, sub: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/{sub}")
+        except AnalysisException:
+            return None
+
+    def committed(self) -> DataFrame | None:
+        """One row per committed batch: (batch_id, attempt)."""
+        commits = self._read("commits")
+        if commits is None:
+            return None
+        return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+    def is_committed(self, batch_id: int) -> bool:
+        commits = self._read("commits")
+        if commits is None:
+            return False
+        return commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def append(self, batch_id: int, rows: DataFrame) -> bool:
+        """Write a batch's rows and commit them; skip a batch already committed."""
+        if self.is_committed(batch_id):
+            return False
+        attempt = uuid.uuid4().hex
+        rows.write.mode("errorifexists").parquet(
+            f"{self.root}/segments/batch_id={batch_id}/attempt={attempt}")
+        marker = self.spark.range(1).select(F.lit(attempt).alias("_marker"))
+        marker.write.mode("errorifexists").parquet(
+            f"{self.root}/commits/batch_id={batch_id}/attempt={attempt}")
+        return True
+
+    def read(self) -> DataFrame | None:
+        """All committed rows with their ``batch_id``."""
+        segs = self._read("segments")
+        done = self.committed()
+        if segs is None or done is None:
+            return None
+        return segs.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
