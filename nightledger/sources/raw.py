@@ -90,7 +90,10 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("enforceSchema", False)
             .option("escape", '"')
             .option("quote", '"')
-            .option("nullValue", "")
+            # An unquoted empty cell reaches Spark as the parser's null marker
+            # and a quoted one as emptyValue; a marker no text cell holds
+            # keeps the two apart (NULL versus '').
+            .option("nullValue", "\u0000")
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
