@@ -48,7 +48,7 @@ def first_covered_day(valid_from: Column) -> Column:
 
 def point_in_time_join(fact: DataFrame, history: DataFrame, key: str, at: str,
                        valid_from: str = "valid_from", valid_to: str = "valid_to",
-                       how: str = "left") -> DataFrame:
+                       how: str = "left", bucket_name: str | None = None) -> DataFrame:
     """Join each fact row to every history row of its key valid at its date.
 
     A history row matches when ``valid_from <= at (midnight) <= valid_to``.
@@ -59,6 +59,10 @@ def point_in_time_join(fact: DataFrame, history: DataFrame, key: str, at: str,
     (key, month): a key with a long calendar or many versions is split into
     monthly buckets, and each bucket pairs at most a month of facts with the
     versions of that month. Inverted intervals cover no day and never match.
+
+    With ``bucket_name`` the month bucket is returned under that name; a
+    later aggregation grouped by (key, bucket, ...) then reuses the join's
+    partitioning instead of shuffling again.
     """
     hist_cols = [c for c in history.columns if c != key]
     first_day = first_covered_day(F.col(valid_from))
@@ -75,9 +79,10 @@ def point_in_time_join(fact: DataFrame, history: DataFrame, key: str, at: str,
     cond = ((f[key] == h["_pit_key"]) & (f["_pit_month"] == h["_pit_month"])
             & (h[valid_from] <= at_ts) & (at_ts <= h[valid_to]))
     joined = f.join(h, cond, how)
+    bucket = [f["_pit_month"].alias(bucket_name)] if bucket_name else []
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
-        return joined.select(*fact.columns)
-    return joined.select(*[f[c] for c in fact.columns], *[h[c] for c in hist_cols])
+        return joined.select(*[f[c] for c in fact.columns], *bucket)
+    return joined.select(*[f[c] for c in fact.columns], *[h[c] for c in hist_cols], *bucket)
 
 
 def consecutive_runs(df: DataFrame, key: str, day: str,

@@ -14,7 +14,11 @@ def listing_links(clean_listings: DataFrame, clean_calendar: DataFrame) -> DataF
     res = (clean_calendar.where(F.col("reservation_id").isNotNull())
            .select("listing_id", F.concat(F.lit("r"), F.col("reservation_id").cast("string"))
                    .alias("grp")))
-    return hosts.unionByName(res).distinct()
+    links = hosts.unionByName(res).distinct()
+    # A group with a single listing links nothing; most reservations are such
+    # groups, so they are dropped before any iteration sees them.
+    sizes = links.groupBy("grp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return links.join(sizes.select("grp"), "grp", "left_semi")
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame,
@@ -29,8 +33,9 @@ def connected_components(nodes: DataFrame, memberships: DataFrame,
     round long and a lost executor recomputes at most one round. Stops when
     a round changes no label.
     """
-    labels = nodes.select("listing_id", F.col("listing_id").alias("label")).distinct()
-    members = memberships.select("listing_id", "grp")
+    # Both inputs are read every round, so they are checkpointed once first.
+    labels = nodes.select("listing_id", F.col("listing_id").alias("label")).distinct().checkpoint()
+    members = memberships.select("listing_id", "grp").checkpoint()
     for _ in range(max_iterations):
         group_min = (members.join(labels, "listing_id")
                      .groupBy("grp").agg(F.min("label").alias("glabel")))

@@ -272,12 +272,23 @@ def listing_daily_mart_core(daily: DataFrame, clean: DataFrame,
 
 
 def listing_day_amenities(daily: DataFrame, standardized: DataFrame) -> DataFrame:
-    """Long form of the mart's amenity flags: amenities each listing-day has."""
-    hist = (standardized.where(F.col("amenity").isNotNull())
-            .select("listing_id", "amenity", "valid_from", "valid_to"))
+    """Long form of the mart's amenity flags: amenities each listing-day has.
+
+    Each version's amenities are first folded into one sorted set, so the
+    point-in-time join pairs a day with a handful of versions rather than
+    with every amenity row; the sets of a day's versions are merged in a
+    grouping that reuses the join's (listing, month) partitioning, and only
+    then exploded to one row per amenity.
+    """
+    sets = (standardized.where(F.col("amenity").isNotNull())
+            .groupBy("listing_id", "valid_from", "valid_to")
+            .agg(F.collect_set("amenity").alias("amenities")))
     days = daily.select("listing_id", "calendar_date")
-    joined = point_in_time_join(days, hist, "listing_id", "calendar_date", how="inner")
-    return (joined.select("listing_id", "calendar_date", "amenity").distinct()
+    joined = point_in_time_join(days, sets, "listing_id", "calendar_date", how="inner",
+                                bucket_name="_month")
+    per_day = joined.groupBy("listing_id", "_month", "calendar_date").agg(
+        F.array_distinct(F.flatten(F.collect_list("amenities"))).alias("amenities"))
+    return (per_day.select("listing_id", "calendar_date", F.explode("amenities").alias("amenity"))
             .withColumn("flag_column", flag_column_name("amenity")))
 
 

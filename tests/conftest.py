@@ -23,8 +23,8 @@ def data_dir() -> str:
     return path
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session():
+    """A local session whose shared folder is a fresh scratch folder."""
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[8]", conf={
         "spark.sql.shuffle.partitions": "8",
@@ -32,6 +32,12 @@ def spark():
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = make_session()
     yield session
     session.stop()
 
