@@ -49,3 +49,46 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The best row per group by ``order`` (ties broken by the order given)."""
     return top_n_per_group(df, group, order, 1, "_rn").drop("_rn")
+
+
+def rank_desc(df: DataFrame, group: Sequence[str], value: str,
+              rank_name: str = "rank") -> DataFrame:
+    """Append ``1 + (rows of the same group with a strictly higher value)``.
+
+    Same result as ``rank()`` over ``Window.partitionBy(group).orderBy(desc)``
+    for non-NULL values (a NULL value is never higher, so it ranks 1), but no
+    task has to hold a whole group:
+
+    1. rows fold into a histogram of (group, value) -> count (map-side);
+    2. the histogram is range-partitioned on (group, value descending), so a
+       huge group spans many partitions, and checkpointed so partition ids
+       stay fixed if a task is recomputed;
+    3. within a (partition, group) slice a running sum counts higher values,
+       and a small window over per-slice totals adds the counts of earlier
+       slices of the same group.
+    """
+    from nightledger.session import shared_folder
+
+    shared_folder(df.sparkSession)
+    gcols = list(group)
+    hist = (df.where(F.col(value).isNotNull())
+            .groupBy(*gcols, value).agg(F.count(F.lit(1)).alias("_c")))
+    part = (hist.repartitionByRange(*[F.col(c).asc_nulls_first() for c in gcols],
+                                    F.col(value).desc())
+            .withColumn("_pid", F.spark_partition_id())
+            .checkpoint())
+    totals = part.groupBy("_pid", *gcols).agg(F.sum("_c").alias("_t"))
+    ow = (Window.partitionBy(*gcols).orderBy("_pid")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_pid", *gcols, F.coalesce(F.sum("_t").over(ow), F.lit(0))
+                            .alias("_off"))
+    iw = (Window.partitionBy("_pid", *gcols).orderBy(F.col(value).desc())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    within = part.withColumn("_before", F.coalesce(F.sum("_c").over(iw), F.lit(0)))
+    keyed = within.join(offsets, [within["_pid"] == offsets["_pid"],
+                                  *[within[c].eqNullSafe(offsets[c]) for c in gcols]])
+    ranks = keyed.select(*[within[c] for c in gcols], within[value],
+                         (F.lit(1) + offsets["_off"] + within["_before"]).alias("_rank"))
+    cond = [df[c].eqNullSafe(ranks[c]) for c in gcols] + [df[value] == ranks[value]]
+    out = df.join(ranks, cond, "left")
+    return out.select(df["*"], F.coalesce(ranks["_rank"], F.lit(1)).cast("int").alias(rank_name))

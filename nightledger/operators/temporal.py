@@ -19,6 +19,44 @@ def as_of_timestamp(as_of: dt.date | str | None) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    values: Sequence[str], direction: str = "next",
+                    bucket: Column | None = None, prefix: str | None = None) -> DataFrame:
+    """Append the next (or previous) row's ``values`` within each key, in ``order``.
+
+    Equivalent to ``lead``/``lag`` over ``Window.partitionBy(keys)``, but safe
+    when one key holds a large share of all rows: rows are first split into
+    (key, bucket) groups -- by default the calendar day of the first order
+    column -- and neighbours are found inside each bucket; the first/last
+    row of every bucket is summarised with an aggregate, and only those
+    summaries (one per key and bucket) are windowed per key, so no task ever
+    holds all rows of a key. Rows tied on ``order`` are ordered by a hash of
+    their values, so the result is one consistent order of the rows.
+    """
+    if direction not in ("next", "prev"):
+        raise ValueError("direction must be 'next' or 'prev'")
+    keys = list(keys)
+    prefix = prefix or f"{direction}_"
+    bucket = F.to_date(F.col(order[0])) if bucket is None else bucket
+    tie = F.xxhash64(*[F.col(v) for v in values])
+    payload = F.struct(*[F.col(v) for v in values])
+    staged = df.withColumns({"_nb_bucket": bucket, "_nb_tie": tie})
+    sort = [*[F.col(c).asc_nulls_last() for c in order], F.col("_nb_tie").asc()]
+    w = Window.partitionBy(*keys, "_nb_bucket").orderBy(*sort)
+    inside = (F.lead if direction == "next" else F.lag)(payload).over(w)
+    staged = staged.withColumn("_nb_inside", inside)
+    # First and last row of each bucket, then the neighbouring bucket's edge.
+    edges = staged.groupBy(*keys, "_nb_bucket").agg(
+        F.min_by(payload, F.struct(*[F.col(c) for c in order], F.col("_nb_tie"))).alias("_first"),
+        F.max_by(payload, F.struct(*[F.col(c) for c in order], F.col("_nb_tie"))).alias("_last"))
+    bw = Window.partitionBy(*keys).orderBy(F.col("_nb_bucket").asc_nulls_last())
+    across = (F.lead("_first").over(bw) if direction == "next" else F.lag("_last").over(bw))
+    edges = edges.select(*keys, "_nb_bucket", across.alias("_nb_across"))
+    joined = staged.join(edges, [*keys, "_nb_bucket"], "left")
+    neighbour = F.coalesce(F.col("_nb_inside"), F.col("_nb_across"))
+    return joined.select(*df.columns, *[neighbour[v].alias(f"{prefix}{v}") for v in values])
+
+
 def validity_intervals(df: DataFrame, key: str | Sequence[str], ts: str, as_of=None,
                        tie_break: Sequence[str] = (),
                        from_name: str = "valid_from", to_name: str = "valid_to") -> DataFrame:
@@ -29,15 +67,16 @@ def validity_intervals(df: DataFrame, key: str | Sequence[str], ts: str, as_of=N
     through midnight of ``as_of``. Rows tied on the timestamp follow one
     another (``tie_break`` orders them when given), so all but the last of a
     tie end one day before their own start. Identical neighbours are not merged.
+    The next row is found with :func:`neighbor_values`, so a key with a very
+    long history is split by day rather than sorted in one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    order = [F.col(ts).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_break]]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    next_ts = F.lead(ts).over(w)
-    return df.withColumns({
+    with_next = neighbor_values(df, keys, [ts, *tie_break], [ts], "next", prefix="_next_")
+    next_ts = F.col(f"_next_{ts}")
+    return with_next.withColumns({
         from_name: F.col(ts),
         to_name: F.coalesce(next_ts - one_day(), as_of_timestamp(as_of)),
-    })
+    }).drop(f"_next_{ts}")
 
 
 def first_covered_day(valid_from: Column) -> Column:

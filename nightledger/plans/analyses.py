@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import flag_column_name
-from nightledger.operators.metrics import first_per_group, percent, share_of_total, top_n_per_group
-from nightledger.operators.temporal import consecutive_runs
+from nightledger.operators.metrics import (
+    first_per_group,
+    percent,
+    rank_desc,
+    share_of_total,
+    top_n_per_group,
+)
+from nightledger.operators.temporal import consecutive_runs, neighbor_values
 from nightledger.plans.rentals import attach_version_flags, version_amenity_flags
 
 Q2_START = dt.date(2021, 7, 12)
@@ -257,14 +263,17 @@ def daily_market_summary(daily: DataFrame) -> DataFrame:
 
 
 def listing_revenue_ranking_by_month(daily: DataFrame, clean: DataFrame) -> DataFrame:
-    """Each listing's monthly revenue ranked within its neighborhood (ties share a rank)."""
+    """Each listing's monthly revenue ranked within its neighborhood (ties share a rank).
+
+    The rank is 1 + the listings of the same month and neighborhood with a
+    strictly higher revenue, computed without sorting a whole neighborhood
+    in one task (see :func:`rank_desc`).
+    """
     monthly = daily.groupBy("listing_id", month_of("calendar_date").alias("month")).agg(
         F.sum(day_revenue()).alias("revenue"))
-    rows = monthly.join(listing_neighborhoods(clean), "listing_id", "left")
-    w = Window.partitionBy("month", "host_neighborhood").orderBy(
-        F.col("revenue").desc_nulls_last())
-    return rows.select("month", "host_neighborhood", "listing_id", "revenue",
-                       F.rank().over(w).cast("int").alias("rank"))
+    rows = monthly.join(listing_neighborhoods(clean), "listing_id", "left").select(
+        "month", "host_neighborhood", "listing_id", "revenue")
+    return rank_desc(rows, ["month", "host_neighborhood"], "revenue")
 
 
 def stay_limit_changes(daily: DataFrame) -> DataFrame:
@@ -363,16 +372,23 @@ def amenity_adoption_monthly(standardized: DataFrame, first_month=dt.date(2021,
 
 
 def amenity_change_diff(history: DataFrame) -> DataFrame:
-    """Amenities added and removed by each version relative to the one before it."""
-    w = Window.partitionBy("listing_id").orderBy("valid_from")
+    """Amenities added and removed by each version relative to the one before it.
+
+    Versions are ordered by valid_from within a listing (ties by valid_to);
+    the predecessor is found with a day-bucketed neighbour lookup, so a
+    listing with a very long history is not sorted in one task.
+    """
     current = F.array_distinct(F.coalesce("amenities_list", F.array().cast("array<string>")))
-    rows = history.select("listing_id", "valid_from", current.alias("_set"))
-    rows = rows.withColumn("_prev", F.lag("_set").over(w)).withColumn(
-        "_n", F.row_number().over(w))
-    return rows.where(F.col("_n") > 1).select(
+    rows = history.select("listing_id", "valid_from", "valid_to", current.alias("_set"))
+    # Same-bounds versions (several changes at one instant) are ordered by
+    # their element text, so every run picks the same order.
+    rows = rows.withColumn("_text", F.array_join("_set", "\u0001"))
+    rows = neighbor_values(rows, ["listing_id"], ["valid_from", "valid_to", "_text"], ["_set"],
+                           "prev", prefix="_prev")
+    return rows.where(F.col("_prev_set").isNotNull()).select(
         "listing_id", "valid_from",
-        F.array_sort(F.array_except("_set", "_prev")).alias("added"),
-        F.array_sort(F.array_except("_prev", "_set")).alias("removed"))
+        F.array_sort(F.array_except("_set", "_prev_set")).alias("added"),
+        F.array_sort(F.array_except("_prev_set", "_set")).alias("removed"))
 
 
 def listing_amenities_as_of(history: DataFrame, standardized: DataFrame,

@@ -8,9 +8,10 @@ keys, grain) as one grouped query each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.operators.temporal import neighbor_values
 from nightledger.operators.quality import (
     check_accepted_values,
     check_grain,
@@ -55,11 +56,11 @@ def check_interval_order(versions: DataFrame) -> DataFrame:
 
 
 def check_interval_overlap(versions: DataFrame) -> DataFrame:
-    """Versions starting on or before the end of the version just before them."""
-    w = Window.partitionBy("listing_id").orderBy(F.col("valid_from").asc(),
-                                                 F.col("valid_to").asc())
-    rows = versions.select("listing_id", "valid_from", "valid_to",
-                           F.lag("valid_to").over(w).alias("previous_valid_to"))
+    """Versions starting on or before the end of the version just before them
+    (versions ordered by valid_from, ties by valid_to)."""
+    rows = neighbor_values(versions.select("listing_id", "valid_from", "valid_to"),
+                           ["listing_id"], ["valid_from", "valid_to"], ["valid_to"], "prev",
+                           prefix="previous_")
     return check_rows(rows, F.col("valid_from") <= F.col("previous_valid_to"))
 
 

@@ -349,7 +349,44 @@ SELECT listing_id, change_at, count(*) AS row_count,
   count(DISTINCT coalesce(CAST(amenities_list AS VARCHAR), '<null>')) AS distinct_sets
 FROM amenity_changes_clean GROUP BY listing_id, change_at HAVING count(*) > 1"""
 
+AMENITY_CHANGE_DIFF_SQL = STAGING_CTES + """
+, s AS (
+  SELECT listing_id, valid_from, valid_to,
+    list_distinct(coalesce(amenities_list, []::VARCHAR[])) AS st FROM amenity_history
+), p AS (
+  SELECT *, lag(st) OVER w AS prev, row_number() OVER w AS rn FROM s
+  WINDOW w AS (PARTITION BY listing_id ORDER BY valid_from, valid_to, array_to_string(st, chr(1)))
+)
+SELECT listing_id, valid_from,
+  list_sort(list_filter(st, lambda x: NOT list_contains(prev, x))) AS added,
+  list_sort(list_filter(prev, lambda x: NOT list_contains(st, x))) AS removed
+FROM p WHERE rn > 1"""
+
+CHECK_INTERVAL_OVERLAP_SQL = STAGING_CTES + """
+SELECT * FROM (
+  SELECT listing_id, valid_from, valid_to,
+    lag(valid_to) OVER (PARTITION BY listing_id ORDER BY valid_from, valid_to) AS previous_valid_to
+  FROM versions)
+WHERE valid_from <= previous_valid_to"""
+
+LISTING_REVENUE_RANKING_BY_MONTH_SQL = STAGING_CTES + """
+, m AS (
+  SELECT listing_id, CAST(date_trunc('month', calendar_date) AS DATE) AS month, sum(revenue) AS revenue
+  FROM revenue_days GROUP BY 1, 2
+), j AS (
+  SELECT m.month, n.host_neighborhood, m.listing_id, m.revenue
+  FROM m LEFT JOIN listing_nb n ON m.listing_id = n.listing_id
+)
+SELECT a.month, a.host_neighborhood, a.listing_id, a.revenue,
+  CAST(1 + count(b.listing_id) AS INTEGER) AS rank
+FROM j a LEFT JOIN j b ON a.month = b.month
+  AND a.host_neighborhood IS NOT DISTINCT FROM b.host_neighborhood AND b.revenue > a.revenue
+GROUP BY a.month, a.host_neighborhood, a.listing_id, a.revenue"""
+
 ORACLE_SQL = {
+    "listing_revenue_ranking_by_month": LISTING_REVENUE_RANKING_BY_MONTH_SQL,
+    "amenity_change_diff": AMENITY_CHANGE_DIFF_SQL,
+    "check_interval_overlap": CHECK_INTERVAL_OVERLAP_SQL,
     "listings_clean": LISTINGS_CLEAN_SQL,
     "calendar_clean": CALENDAR_CLEAN_SQL,
     "calendar_daily": CALENDAR_DAILY_SQL,
