@@ -39,13 +39,15 @@ def shared_folder(spark: SparkSession) -> str:
     storage. The library never falls back to a machine-local folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(e.g. an HDFS or object-store folder) before running a build")
-    spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -24,14 +24,15 @@ def data_dir() -> str:
 
 
 def make_session():
-    """A local session whose shared folder is a fresh scratch folder."""
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    """A local session; its shared folder is the configured spark.checkpoint.dir,
+    or a fresh scratch folder when none is configured."""
     session = build_session("local[8]", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     return session
 
 
