@@ -54,10 +54,49 @@ class SegmentLog:
             f"{self.root}/commits/batch_id={batch_id}/attempt={attempt}")
         return True
 
+    def _base(self) -> tuple[DataFrame | None, int]:
+        """The newest committed base snapshot and the last batch it folds."""
+        marks = self._read("base_commits")
+        if marks is None:
+            return None, -1
+        newest = marks.groupBy("upto").agg(F.min("attempt").alias("attempt")) \
+            .orderBy(F.col("upto").desc()).limit(1).collect()
+        if not newest:
+            return None, -1
+        upto, attempt = newest[0]["upto"], newest[0]["attempt"]
+        base = self.spark.read.parquet(f"{self.root}/base/upto={upto}/attempt={attempt}")
+        return base, upto
+
     def read(self) -> DataFrame | None:
-        """All committed rows with their ``batch_id``."""
+        """All committed rows with their ``batch_id``: the newest base snapshot
+        plus the committed segments of later batches."""
+        base, upto = self._base()
         segs = self._read("segments")
         done = self.committed()
-        if segs is None or done is None:
+        later = None
+        if segs is not None and done is not None:
+            later = (segs.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
+                     .where(F.col("batch_id") > upto))
+        if base is None:
+            return later
+        return base if later is None else base.unionByName(later)
+
+    def compact(self, fold) -> int | None:
+        """Fold every committed row into a new base snapshot.
+
+        ``fold`` maps the committed rows (with ``batch_id``) to rows of the
+        same schema that read the same. Readers switch to the base once its
+        marker is written; older segments stay on disk untouched.
+        """
+        rows = self.read()
+        if rows is None:
             return None
-        return segs.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        upto = rows.agg(F.max("batch_id")).first()[0]
+        attempt = uuid.uuid4().hex
+        folded = fold(rows).withColumn("batch_id", F.lit(upto).cast("long"))
+        folded.write.mode("errorifexists").parquet(
+            f"{self.root}/base/upto={upto}/attempt={attempt}")
+        marker = self.spark.range(1).select(F.lit(attempt).alias("_marker"))
+        marker.write.mode("errorifexists").parquet(
+            f"{self.root}/base_commits/upto={upto}/attempt={attempt}")
+        return upto

@@ -38,3 +38,7 @@ class ListingsDimension:
         if rows is None:
             raise ValueError("no committed batch yet")
         return latest_per_id(rows.drop("batch_id"))
+
+    def compact(self) -> int | None:
+        """Fold all committed batches into one row per id."""
+        return self.log.compact(lambda rows: latest_per_id(rows.drop("batch_id")))
