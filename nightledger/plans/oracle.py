@@ -383,7 +383,238 @@ FROM j a LEFT JOIN j b ON a.month = b.month
   AND a.host_neighborhood IS NOT DISTINCT FROM b.host_neighborhood AND b.revenue > a.revenue
 GROUP BY a.month, a.host_neighborhood, a.listing_id, a.revenue"""
 
+
+FLAG_NAME_SQL = r"""regexp_replace(replace(regexp_replace(lower({x}), '[ /\\-]', '_', 'g'), '&', 'and'), '[,.:;’''"()\[\]{{}}]', '', 'g')"""
+
+MONTHLY_REVENUE_BY_AMENITY_SQL = STAGING_CTES + """
+, lda AS (
+  SELECT DISTINCT d.listing_id, d.calendar_date, s.amenity
+  FROM calendar_daily d JOIN amenities_standardized s ON d.listing_id = s.listing_id
+    AND s.valid_from <= CAST(d.calendar_date AS TIMESTAMP) AND CAST(d.calendar_date AS TIMESTAMP) <= s.valid_to
+  WHERE s.amenity IS NOT NULL
+), tot AS (
+  SELECT CAST(date_trunc('month', calendar_date) AS DATE) AS revenue_month, sum(revenue) AS month_revenue
+  FROM revenue_days GROUP BY 1
+), g AS (
+  SELECT CAST(date_trunc('month', d.calendar_date) AS DATE) AS revenue_month, a.amenity,
+    sum(d.revenue) AS revenue_with, count(*) FILTER (WHERE d.reserved) AS reserved_days_with
+  FROM revenue_days d JOIN lda a ON d.listing_id = a.listing_id AND d.calendar_date = a.calendar_date
+  GROUP BY 1, 2
+)
+SELECT g.revenue_month, g.amenity, g.revenue_with, g.reserved_days_with, t.month_revenue,
+  round(100.0 * g.revenue_with / NULLIF(t.month_revenue, 0), 2) AS perc_of_month
+FROM g LEFT JOIN tot t ON g.revenue_month = t.revenue_month"""
+
+AMENITY_ADOPTION_MONTHLY_SQL = STAGING_CTES + """
+, months AS (SELECT CAST(unnest(generate_series(DATE '2021-07-01', DATE '2022-07-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+cov AS (
+  SELECT m.month, s.listing_id, s.amenity FROM months m JOIN amenities_standardized s
+    ON s.valid_from <= CAST(m.month AS TIMESTAMP) AND CAST(m.month AS TIMESTAMP) <= s.valid_to
+), lc AS (SELECT month, count(DISTINCT listing_id) AS listings_covered FROM cov GROUP BY month),
+la AS (SELECT month, amenity, count(DISTINCT listing_id) AS listings_with FROM cov
+       WHERE amenity IS NOT NULL GROUP BY month, amenity)
+SELECT la.month, la.amenity, la.listings_with, lc.listings_covered,
+  la.listings_with / lc.listings_covered AS share
+FROM la JOIN lc ON la.month = lc.month"""
+
+LISTING_AMENITIES_AS_OF_SQL = STAGING_CTES + """
+, v AS (
+  SELECT DISTINCT listing_id, valid_from, valid_to FROM amenity_history
+  WHERE valid_from <= TIMESTAMP '2022-01-01 00:00:00' AND TIMESTAMP '2022-01-01 00:00:00' <= valid_to
+), a AS (
+  SELECT listing_id, valid_from, valid_to, list_sort(list_distinct(list(amenity))) AS amenities
+  FROM amenities_standardized WHERE amenity IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT v.listing_id, v.valid_from, v.valid_to, coalesce(a.amenities, []::VARCHAR[]) AS amenities
+FROM v LEFT JOIN a ON v.listing_id = a.listing_id AND v.valid_from = a.valid_from
+  AND v.valid_to = a.valid_to"""
+
+AMENITY_VALUE_DOMAIN_SQL = STAGING_CTES + """
+, g AS (
+  SELECT amenity, count(*) AS versions FROM (
+    SELECT DISTINCT amenity, listing_id, valid_from, valid_to FROM amenities_standardized
+    WHERE amenity IS NOT NULL) GROUP BY amenity
+)
+SELECT amenity, """ + FLAG_NAME_SQL.format(x="amenity") + """ AS flag_column, versions,
+  CAST(row_number() OVER (ORDER BY amenity) AS INTEGER) AS position
+FROM g"""
+
+VERIFICATION_COVERAGE_BY_NEIGHBORHOOD_SQL = STAGING_CTES + """
+, vl AS (SELECT DISTINCT listing_id, unnest(host_verifications_list) AS host_verification FROM listings_clean),
+tot AS (SELECT host_neighborhood, count(DISTINCT listing_id) AS listings FROM listing_nb GROUP BY 1),
+w AS (
+  SELECT n.host_neighborhood, v.host_verification, count(DISTINCT n.listing_id) AS listings_with
+  FROM listing_nb n JOIN vl v ON n.listing_id = v.listing_id GROUP BY 1, 2
+)
+SELECT w.host_neighborhood, w.host_verification, w.listings_with, t.listings,
+  w.listings_with / t.listings AS share
+FROM w JOIN tot t ON w.host_neighborhood IS NOT DISTINCT FROM t.host_neighborhood"""
+
+HOST_PORTFOLIO_SUMMARY_SQL = STAGING_CTES + """
+, held AS (SELECT DISTINCT host_id, listing_id FROM listings_clean WHERE host_id IS NOT NULL),
+per AS (
+  SELECT listing_id, count(*) AS listing_days, count(*) FILTER (WHERE reserved) AS reserved_days,
+    sum(revenue) AS revenue FROM revenue_days GROUP BY 1
+), since AS (SELECT host_id, min(host_since) AS host_since FROM listings_clean
+             WHERE host_id IS NOT NULL GROUP BY 1)
+SELECT h.host_id, count(*) AS listings,
+  CAST(coalesce(sum(p.listing_days), 0) AS BIGINT) AS listing_days,
+  CAST(coalesce(sum(p.reserved_days), 0) AS BIGINT) AS reserved_days,
+  sum(p.revenue) AS revenue, any_value(s.host_since) AS host_since
+FROM held h LEFT JOIN per p ON h.listing_id = p.listing_id LEFT JOIN since s ON h.host_id = s.host_id
+GROUP BY h.host_id"""
+
+WEEKEND_PRICE_PREMIUM_SQL = STAGING_CTES + """
+, r AS (
+  SELECT n.host_neighborhood, d.nightly_price, dayofweek(d.calendar_date) IN (5, 6) AS weekend
+  FROM calendar_daily d LEFT JOIN listing_nb n ON d.listing_id = n.listing_id
+  WHERE d.nightly_price IS NOT NULL
+), g AS (
+  SELECT host_neighborhood, avg(nightly_price) FILTER (WHERE weekend) AS weekend_avg,
+    avg(nightly_price) FILTER (WHERE NOT weekend) AS weekday_avg FROM r GROUP BY 1
+)
+SELECT *, 100.0 * (weekend_avg - weekday_avg) / NULLIF(weekday_avg, 0) AS premium_pct FROM g"""
+
+TOP_REVENUE_LISTINGS_PER_NEIGHBORHOOD_SQL = STAGING_CTES + """
+, nb AS (SELECT DISTINCT listing_id, host_neighborhood FROM listings_clean WHERE host_neighborhood IS NOT NULL),
+rev AS (SELECT listing_id, sum(revenue) AS revenue FROM revenue_days GROUP BY 1),
+r AS (
+  SELECT nb.host_neighborhood, nb.listing_id, coalesce(rev.revenue, 0.0) AS revenue
+  FROM nb LEFT JOIN rev ON nb.listing_id = rev.listing_id
+)
+SELECT host_neighborhood, CAST(rank AS INTEGER) AS rank, listing_id, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY host_neighborhood ORDER BY revenue DESC, listing_id) AS rank
+  FROM r) WHERE rank <= 10"""
+
+NEIGHBORHOOD_PRICE_PERCENTILES_SQL = STAGING_CTES + """
+SELECT CAST(date_trunc('month', d.calendar_date) AS DATE) AS month, n.host_neighborhood,
+  count(*) AS n,
+  quantile_cont(d.nightly_price, 0.25) AS p25, quantile_cont(d.nightly_price, 0.5) AS p50,
+  quantile_cont(d.nightly_price, 0.75) AS p75
+FROM calendar_daily d LEFT JOIN listing_nb n ON d.listing_id = n.listing_id
+WHERE d.nightly_price IS NOT NULL GROUP BY 1, 2"""
+
+MIN_STAY_VIOLATIONS_SQL = STAGING_CTES + """
+, st AS (
+  SELECT listing_id, reservation_id, min(calendar_date) AS first_night, count(*) AS nights
+  FROM (SELECT listing_id, calendar_date, unnest(reservation_ids) AS reservation_id FROM calendar_daily)
+  GROUP BY 1, 2
+)
+SELECT st.listing_id, st.reservation_id, st.first_night, st.nights, d.minimum_nights
+FROM st JOIN calendar_daily d ON st.listing_id = d.listing_id AND st.first_night = d.calendar_date
+WHERE st.nights < d.minimum_nights"""
+
+STAY_LIMIT_CHANGES_SQL = STAGING_CTES + """
+SELECT listing_id, calendar_date, prev_minimum_nights, prev_maximum_nights, minimum_nights, maximum_nights
+FROM (
+  SELECT listing_id, calendar_date, minimum_nights, maximum_nights,
+    lag(minimum_nights) OVER w AS prev_minimum_nights, lag(maximum_nights) OVER w AS prev_maximum_nights,
+    row_number() OVER w AS rn
+  FROM calendar_daily WINDOW w AS (PARTITION BY listing_id ORDER BY calendar_date))
+WHERE rn > 1 AND (prev_minimum_nights IS DISTINCT FROM minimum_nights
+                  OR prev_maximum_nights IS DISTINCT FROM maximum_nights)"""
+
+RESERVATION_LISTING_CONFLICTS_SQL = STAGING_CTES + """
+, p AS (SELECT DISTINCT reservation_id, listing_id, calendar_date FROM calendar_clean
+        WHERE reservation_id IS NOT NULL)
+SELECT reservation_id, list_sort(list_distinct(list(listing_id))) AS listing_ids, count(*) AS days
+FROM p GROUP BY reservation_id HAVING count(DISTINCT listing_id) > 1"""
+
+LATE_ARRIVING_ROWS_SQL = """
+WITH e AS (
+  SELECT 'listing_calendar' AS table_name, CAST(date AS TIMESTAMP) AS event_time, extracted_at,
+    extracted_at >= CAST(date AS TIMESTAMP) + INTERVAL 1 DAY AS late
+  FROM listing_calendar WHERE date IS NOT NULL
+  UNION ALL
+  SELECT 'amenity_changes', change_at, extracted_at, extracted_at > change_at + INTERVAL 7 DAY
+  FROM amenity_changes WHERE change_at IS NOT NULL
+)
+SELECT table_name, CAST(date_trunc('month', event_time) AS DATE) AS event_month, count(*) AS total_rows,
+  count(*) FILTER (WHERE late) AS late_rows,
+  CAST(max(CASE WHEN late THEN floor(epoch_us(extracted_at - event_time) / 86400000000.0) END) AS INTEGER)
+    AS max_delay_days
+FROM e GROUP BY 1, 2"""
+
+LISTING_VALUE_PARSE_FAILURES_SQL = """
+SELECT id AS listing_id, 'bathrooms_text' AS column_name, bathrooms_text AS raw_value
+FROM listings WHERE id IS NOT NULL AND bathrooms_text IS NOT NULL
+  AND NOT regexp_matches(bathrooms_text, '[0-9]')
+UNION ALL
+SELECT id, 'price', price FROM listings WHERE id IS NOT NULL AND price IS NOT NULL
+  AND NOT regexp_full_match(replace(replace(price, '$', ''), ',', ''), '[+-]?[0-9]+([.][0-9]+)?')"""
+
+INVALID_LIST_TEXT_QUARANTINE_SQL = STAGING_CTES + """
+, t AS (
+  SELECT listing_id, change_at, amenities,
+    lower(NULLIF(regexp_replace(trim(amenities, ' '), '[ \t\n\r\f]+', ' ', 'g'), '')) AS txt
+  FROM amenity_changes
+  WHERE listing_id IS NOT NULL AND change_at IS NOT NULL AND amenities IS NOT NULL
+)
+SELECT 'amenity_changes' AS table_name, listing_id, change_at, amenities AS raw_text FROM t
+WHERE NOT CASE WHEN json_valid(txt) AND json_type(txt) = 'ARRAY'
+               THEN coalesce(list_bool_and(list_transform(json_extract(txt, '$[*]'),
+                                                          lambda x: json_type(x) = 'VARCHAR')), true)
+               ELSE false END
+UNION ALL
+SELECT 'listings', id, CAST(NULL AS TIMESTAMP), host_verifications FROM listings
+WHERE id IS NOT NULL AND host_verifications IS NOT NULL
+  AND NOT CASE WHEN json_valid(host_verifications) AND json_type(host_verifications) = 'ARRAY'
+               THEN coalesce(list_bool_and(list_transform(json_extract(host_verifications, '$[*]'),
+                                                          lambda x: json_type(x) = 'VARCHAR')), true)
+               ELSE false END"""
+
+AMENITY_GAP_DAYS_SQL = STAGING_CTES + """
+, span AS (SELECT listing_id, min(valid_from) AS first_from FROM amenity_history GROUP BY 1),
+cand AS (
+  SELECT d.listing_id, d.calendar_date FROM calendar_daily d JOIN span s ON d.listing_id = s.listing_id
+  WHERE d.calendar_date >= CAST(s.first_from AS DATE) AND d.calendar_date <= DATE '2022-07-11'
+), gaps AS (
+  SELECT * FROM cand c WHERE NOT EXISTS (
+    SELECT 1 FROM amenity_history h WHERE h.listing_id = c.listing_id
+      AND h.valid_from <= CAST(c.calendar_date AS TIMESTAMP) AND CAST(c.calendar_date AS TIMESTAMP) <= h.valid_to)
+)
+SELECT g.listing_id, g.calendar_date,
+  (SELECT min(h.valid_from) FROM amenity_history h WHERE h.listing_id = g.listing_id
+     AND h.valid_from > CAST(g.calendar_date AS TIMESTAMP)) AS next_change_at
+FROM gaps g"""
+
+PIVOT_NAME_COLLISIONS_SQL = STAGING_CTES + """
+, claims AS (
+  SELECT DISTINCT """ + FLAG_NAME_SQL.format(x="amenity") + """ AS flag_column, 'amenity:' || amenity AS claimant
+  FROM amenities_standardized WHERE amenity IS NOT NULL
+  UNION
+  SELECT DISTINCT """ + FLAG_NAME_SQL.format(x="v") + """, 'verification:' || v
+  FROM (SELECT unnest(host_verifications_list) AS v FROM listings_clean) WHERE v IS NOT NULL
+  UNION
+  SELECT c, 'column:' || c FROM (SELECT unnest(['listing_id', 'calendar_date', 'is_available',
+    'reservation_count', 'reservation_ids', 'nightly_price', 'minimum_nights', 'maximum_nights',
+    'listing_name', 'host_id', 'host_name', 'host_since', 'host_location', 'host_city', 'host_state',
+    'host_country', 'host_neighborhood', 'property_type', 'is_entire_property', 'is_private_room',
+    'accommodates_count', 'bathroom_count', 'bedrooms_count', 'beds_count', 'listing_price',
+    'review_count', 'first_review_date', 'last_review_date', 'review_scores_rating',
+    'amenities_valid_from', 'amenities_valid_to']) AS c)
+)
+SELECT flag_column, list_sort(list(claimant)) AS claimants FROM claims
+GROUP BY flag_column HAVING count(*) > 1"""
+
 ORACLE_SQL = {
+    "monthly_revenue_by_amenity": MONTHLY_REVENUE_BY_AMENITY_SQL,
+    "amenity_adoption_monthly": AMENITY_ADOPTION_MONTHLY_SQL,
+    "listing_amenities_as_of": LISTING_AMENITIES_AS_OF_SQL,
+    "amenity_value_domain": AMENITY_VALUE_DOMAIN_SQL,
+    "verification_coverage_by_neighborhood": VERIFICATION_COVERAGE_BY_NEIGHBORHOOD_SQL,
+    "host_portfolio_summary": HOST_PORTFOLIO_SUMMARY_SQL,
+    "weekend_price_premium": WEEKEND_PRICE_PREMIUM_SQL,
+    "top_revenue_listings_per_neighborhood": TOP_REVENUE_LISTINGS_PER_NEIGHBORHOOD_SQL,
+    "neighborhood_price_percentiles": NEIGHBORHOOD_PRICE_PERCENTILES_SQL,
+    "min_stay_violations": MIN_STAY_VIOLATIONS_SQL,
+    "stay_limit_changes": STAY_LIMIT_CHANGES_SQL,
+    "reservation_listing_conflicts": RESERVATION_LISTING_CONFLICTS_SQL,
+    "late_arriving_rows": LATE_ARRIVING_ROWS_SQL,
+    "listing_value_parse_failures": LISTING_VALUE_PARSE_FAILURES_SQL,
+    "invalid_list_text_quarantine": INVALID_LIST_TEXT_QUARANTINE_SQL,
+    "amenity_gap_days": AMENITY_GAP_DAYS_SQL,
+    "pivot_name_collisions": PIVOT_NAME_COLLISIONS_SQL,
     "listing_revenue_ranking_by_month": LISTING_REVENUE_RANKING_BY_MONTH_SQL,
     "amenity_change_diff": AMENITY_CHANGE_DIFF_SQL,
     "check_interval_overlap": CHECK_INTERVAL_OVERLAP_SQL,
