@@ -441,3 +441,47 @@ def host_location_breakdown(clean: DataFrame) -> DataFrame:
     return clean.groupBy("host_country", "host_state").agg(
         F.count(F.lit(1)).alias("listing_rows"),
         F.count_if(unparsed).alias("unparsed_rows"))
+
+
+def day_status_by_neighborhood_month(daily: DataFrame, clean: DataFrame) -> DataFrame:
+    """Listing-days per month and neighborhood split into reserved, open,
+    owner-blocked and unknown days.
+
+    Occupancy counts only reservations; this separates the days a host closed
+    without a booking (unavailable, no reservation) from open and unknown
+    days, which is what distinguishes low demand from low supply.
+    """
+    rows = days_with_neighborhood(daily, clean)
+    reserved = is_reserved()
+    g = rows.groupBy(month_of("calendar_date").alias("month"), "host_neighborhood").agg(
+        F.count(F.lit(1)).alias("listing_days"),
+        F.count_if(reserved).alias("reserved_days"),
+        F.count_if(~reserved & F.col("is_available")).alias("open_days"),
+        F.count_if(~reserved & ~F.col("is_available")).alias("blocked_days"),
+        F.count_if(~reserved & F.col("is_available").isNull()).alias("unknown_days"))
+    return g.withColumn("blocked_share", F.col("blocked_days") / F.col("listing_days"))
+
+
+def nightly_price_outliers(daily: DataFrame, threshold: float = 5.0,
+                           min_spread: float = 0.05) -> DataFrame:
+    """Listing-days whose nightly price is far from the listing's usual price.
+
+    Per listing, the median price and the median absolute deviation (MAD)
+    are exact aggregates over its days; a day is an outlier when
+    |price - median| exceeds ``threshold`` times the spread, the spread being
+    the MAD but at least ``min_spread`` times the median (so a listing with a
+    constant price does not flag every small change). Placeholder prices such
+    as 9999 stand out this way and can be excluded from revenue.
+    """
+    priced = daily.where(F.col("nightly_price").isNotNull()).select(
+        "listing_id", "calendar_date", "nightly_price")
+    med = priced.groupBy("listing_id").agg(F.median("nightly_price").alias("median_price"))
+    dev = priced.join(med, "listing_id").withColumn(
+        "_dev", F.abs(F.col("nightly_price") - F.col("median_price")))
+    mad = dev.groupBy("listing_id").agg(F.median("_dev").alias("mad"))
+    spread = F.greatest(F.col("mad"), F.lit(min_spread) * F.abs(F.col("median_price")))
+    out = dev.join(mad, "listing_id").withColumn(
+        "robust_score", F.try_divide(F.col("_dev"), F.nullif(spread, F.lit(0.0))))
+    return (out.where(F.col("robust_score") > threshold)
+            .select("listing_id", "calendar_date", "nightly_price", "median_price", "mad",
+                    "robust_score"))

@@ -143,6 +143,15 @@ class Pipeline:
             self.full_mart(), f"{folder}/listing_daily_mart", "calendar_date", ["listing_id"])
         return out
 
+    def build(self, folder: str | None = None) -> dict[str, DataFrame]:
+        """Store the build's tables, then run all checks over them and store
+        the failure report beside them (``quality_report``)."""
+        folder = folder or new_run_folder(self.spark, "build")
+        out = self.materialize(folder)
+        out["quality_report"] = write_table(C.quality_report(self.models(out)),
+                                            f"{folder}/quality_report")
+        return out
+
     def models(self, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """All twelve models, stored ones taken from ``built``."""
         return {
@@ -231,14 +240,14 @@ def listing_day_amenities(spark, base_dir):
 
 
 def build_listing_daily_mart(spark, base_dir):
-    """Full build: store every heavy model and the full mart; return the mart."""
-    return _p(spark, base_dir).materialize()["listing_daily_mart"]
+    """Full build: store every heavy model, the full mart and the check report;
+    return the mart."""
+    return _p(spark, base_dir).build()["listing_daily_mart"]
 
 
 def quality_report(spark, base_dir):
     """Build the models, then count the failures of all 53 checks."""
-    p = _p(spark, base_dir)
-    return C.quality_report(p.models(p.materialize()))
+    return _p(spark, base_dir).build()["quality_report"]
 
 
 # ----------------------------------------------------------------- analyses
@@ -490,3 +499,12 @@ def listing_link_components(spark, base_dir):
     shared_folder(spark)
     p = _p(spark, base_dir)
     return components(p.listings_clean, p.calendar_clean)
+
+
+def day_status_by_neighborhood_month(spark, base_dir):
+    p = _p(spark, base_dir)
+    return A.day_status_by_neighborhood_month(p.calendar_daily, p.listings_clean)
+
+
+def nightly_price_outliers(spark, base_dir):
+    return A.nightly_price_outliers(_p(spark, base_dir).calendar_daily)

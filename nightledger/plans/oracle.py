@@ -597,7 +597,31 @@ PIVOT_NAME_COLLISIONS_SQL = STAGING_CTES + """
 SELECT flag_column, list_sort(list(claimant)) AS claimants FROM claims
 GROUP BY flag_column HAVING count(*) > 1"""
 
+DAY_STATUS_BY_NEIGHBORHOOD_MONTH_SQL = STAGING_CTES + """
+SELECT CAST(date_trunc('month', d.calendar_date) AS DATE) AS month, n.host_neighborhood,
+  count(*) AS listing_days, count(*) FILTER (WHERE reserved) AS reserved_days,
+  count(*) FILTER (WHERE NOT reserved AND is_available) AS open_days,
+  count(*) FILTER (WHERE NOT reserved AND NOT is_available) AS blocked_days,
+  count(*) FILTER (WHERE NOT reserved AND is_available IS NULL) AS unknown_days,
+  count(*) FILTER (WHERE NOT reserved AND NOT is_available) / count(*) AS blocked_share
+FROM revenue_days d LEFT JOIN listing_nb n ON d.listing_id = n.listing_id
+GROUP BY 1, 2"""
+
+NIGHTLY_PRICE_OUTLIERS_SQL = STAGING_CTES + """
+, p AS (SELECT listing_id, calendar_date, nightly_price FROM calendar_daily WHERE nightly_price IS NOT NULL),
+m AS (SELECT listing_id, quantile_cont(nightly_price, 0.5) AS median_price FROM p GROUP BY 1),
+d AS (SELECT p.*, m.median_price, abs(p.nightly_price - m.median_price) AS dev FROM p JOIN m USING (listing_id)),
+a AS (SELECT listing_id, quantile_cont(dev, 0.5) AS mad FROM d GROUP BY 1),
+s AS (
+  SELECT d.listing_id, d.calendar_date, d.nightly_price, d.median_price, a.mad,
+    d.dev / NULLIF(greatest(a.mad, 0.05 * abs(d.median_price)), 0) AS robust_score
+  FROM d JOIN a USING (listing_id)
+)
+SELECT * FROM s WHERE robust_score > 5.0"""
+
 ORACLE_SQL = {
+    "day_status_by_neighborhood_month": DAY_STATUS_BY_NEIGHBORHOOD_MONTH_SQL,
+    "nightly_price_outliers": NIGHTLY_PRICE_OUTLIERS_SQL,
     "monthly_revenue_by_amenity": MONTHLY_REVENUE_BY_AMENITY_SQL,
     "amenity_adoption_monthly": AMENITY_ADOPTION_MONTHLY_SQL,
     "listing_amenities_as_of": LISTING_AMENITIES_AS_OF_SQL,
