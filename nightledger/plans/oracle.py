@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what deterministic queries return.
+"""Plain SQL (DuckDB dialect) stating what deterministic queries return.
 
 Each constant is an independent, plain-SQL statement of one query over the
 raw tables registered as views named ``listings``, ``listing_calendar`` and

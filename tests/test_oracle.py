@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows in Spark and DuckDB.
+"""Every query with an SQL statement of its result gives the same rows in Spark and DuckDB.
 
 Both engines read the same Parquet tables; results are compared as
 multisets with doubles rounded to 6 decimals.
@@ -36,7 +36,7 @@ def duck_rows(folder: str, sql: str):
 
 @pytest.mark.parametrize("folder", folders() or [None])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     if folder is None:
         data_dir()
     df = getattr(jobs, name)(spark, folder)
