@@ -280,16 +280,20 @@ def listing_day_amenities(daily: DataFrame, standardized: DataFrame) -> DataFram
     grouping that reuses the join's (listing, month) partitioning, and only
     then exploded to one row per amenity.
     """
+    # Flag names are computed per version element, not per output row.
     sets = (standardized.where(F.col("amenity").isNotNull())
+            .select("listing_id", "valid_from", "valid_to",
+                    F.struct(F.col("amenity"), flag_column_name("amenity").alias("flag_column"))
+                    .alias("_a"))
             .groupBy("listing_id", "valid_from", "valid_to")
-            .agg(F.collect_set("amenity").alias("amenities")))
+            .agg(F.collect_set("_a").alias("amenities")))
     days = daily.select("listing_id", "calendar_date")
     joined = point_in_time_join(days, sets, "listing_id", "calendar_date", how="inner",
                                 bucket_name="_month")
     per_day = joined.groupBy("listing_id", "_month", "calendar_date").agg(
         F.array_distinct(F.flatten(F.collect_list("amenities"))).alias("amenities"))
-    return (per_day.select("listing_id", "calendar_date", F.explode("amenities").alias("amenity"))
-            .withColumn("flag_column", flag_column_name("amenity")))
+    return (per_day.select("listing_id", "calendar_date", F.explode("amenities").alias("_a"))
+            .select("listing_id", "calendar_date", "_a.amenity", "_a.flag_column"))
 
 
 def version_amenity_flags(standardized: DataFrame, amenities: dict[str, str]) -> DataFrame:
