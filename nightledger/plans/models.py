@@ -48,7 +48,8 @@ def booking_probability(core: DataFrame, daily: DataFrame, cutoff=CUTOFF,
     train = (core.where(F.col("calendar_date") < _d(cutoff))
              .select("listing_id", "calendar_date", "host_neighborhood", "is_entire_property",
                      (F.col("reservation_count") > 0).cast("double").alias("y")))
-    overall = train.agg(F.avg("y").alias("p0"))
+    # The market-wide rate is one number, read once as a literal.
+    p0 = train.agg(F.avg("y")).first()[0]
     seg = train.groupBy("host_neighborhood").agg(F.avg("y").alias("p_seg"),
                                                  F.count(F.lit(1)).alias("n_seg"))
     per_listing = train.groupBy("listing_id").agg(
@@ -60,10 +61,7 @@ def booking_probability(core: DataFrame, daily: DataFrame, cutoff=CUTOFF,
                           & (F.col("calendar_date") <= _d(score_end)))
               .select("listing_id", "calendar_date").distinct()
               .withColumn("dow", F.dayofweek("calendar_date")))
-    # The overall rate is a single row; joining it on a constant key keeps
-    # the plan an equi-join.
-    s = (scored.withColumn("_k", F.lit(1))
-         .join(overall.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
+    s = (scored.withColumn("p0", F.lit(p0 if p0 is not None else 0.0).cast("double"))
          .join(per_listing, "listing_id", "left")
          .join(seg, "host_neighborhood", "left")
          .join(per_dow, ["listing_id", "dow"], "left"))
@@ -97,7 +95,7 @@ def nightly_price(core: DataFrame, daily: DataFrame, cutoff=CUTOFF, score_end=SC
                  .agg(F.avg(F.col("nightly_price") / F.nullif(F.col("_avg_l"), F.lit(0.0)))
                       .alias("f_ld")))
     nb = train.groupBy("host_neighborhood").agg(F.median("nightly_price").alias("m_nb"))
-    overall = train.agg(F.median("nightly_price").alias("m0"))
+    m0 = train.agg(F.median("nightly_price")).first()[0]
     attrs = train.groupBy("listing_id").agg(
         F.first("host_neighborhood", ignorenulls=True).alias("host_neighborhood"),
         F.max("listing_price").alias("listing_price"))
@@ -106,8 +104,7 @@ def nightly_price(core: DataFrame, daily: DataFrame, cutoff=CUTOFF, score_end=SC
                           & F.col("nightly_price").isNotNull())
               .select("listing_id", "calendar_date").distinct()
               .withColumn("dow", F.dayofweek("calendar_date")))
-    s = (scored.withColumn("_k", F.lit(1))
-         .join(overall.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
+    s = (scored.withColumn("m0", F.lit(m0).cast("double"))
          .join(attrs, "listing_id", "left")
          .join(nb, "host_neighborhood", "left")
          .join(per_listing, "listing_id", "left")
