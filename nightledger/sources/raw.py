@@ -72,7 +72,14 @@ def read_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, base_dir, name) for name in RAW_SCHEMAS}
 
 
-def load_csv(spark: SparkSession, path: str, schema: T.StructType,
+def with_text_columns(schema: T.StructType, columns: list[str] | tuple[str, ...]) -> T.StructType:
+    """The schema with the named columns pinned to text (e.g. currency cells
+    or ids holding the word NULL), so loading keeps them exactly as written."""
+    return T.StructType([T.StructField(f.name, T.StringType(), f.nullable) if f.name in columns
+                         else f for f in schema.fields])
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool = True) -> DataFrame:
     """Load CSV exports with a header by a declared schema.
 
@@ -84,8 +91,15 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType,
       column names fail the load instead of binding by position.
     * ``multi_line`` allows line breaks inside quoted cells; it makes each file
       unsplittable, so exports should be written as many moderate files.
+    * Without a schema the column types are inferred, which costs an extra
+      pass over the files; declare a schema for anything but exploration.
     """
-    return (spark.read
+    reader = spark.read
+    if schema is None:
+        reader = reader.option("inferSchema", True)
+    else:
+        reader = reader.schema(schema)
+    return (reader
             .option("header", True)
             .option("enforceSchema", False)
             .option("escape", '"')
@@ -100,7 +114,6 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("multiLine", multi_line)
             .option("mode", "FAILFAST")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-            .schema(schema)
             .csv(path))
 
 

@@ -40,3 +40,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str,
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table."""
     return spark.read.parquet(path)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a relation under a name without storing it; SQL can then use
+    it as a table and every read re-plans it with its consumers."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
