@@ -271,16 +271,22 @@ def listing_daily_mart_core(daily: DataFrame, clean: DataFrame,
     return joined.select(*MART_FIXED_COLUMNS)
 
 
-def listing_day_amenities(daily: DataFrame, standardized: DataFrame) -> DataFrame:
+def listing_day_amenities(daily: DataFrame, standardized: DataFrame,
+                          merge_overlaps: bool = False) -> DataFrame:
     """Long form of the mart's amenity flags: amenities each listing-day has.
 
-    Each version's amenities are first folded into one sorted set, so the
-    point-in-time join pairs a day with a handful of versions rather than
-    with every amenity row; the sets of a day's versions are merged in a
-    grouping that reuses the join's (listing, month) partitioning, and only
-    then exploded to one row per amenity.
+    Each version's amenities are first folded into one set (with the flag
+    name computed once per element), so the point-in-time join pairs a day
+    with one set rather than with every amenity row, and the set is exploded
+    only at the end.
+
+    Versions built by :func:`amenity_history` never overlap: each ends one day
+    before the next change and tied changes end before they start. A day
+    therefore meets at most one set and its amenities are already distinct.
+    For history from elsewhere pass ``merge_overlaps=True``: the sets of a
+    day's versions are then merged in a grouping that reuses the join's
+    (listing, month) partitioning.
     """
-    # Flag names are computed per version element, not per output row.
     sets = (standardized.where(F.col("amenity").isNotNull())
             .select("listing_id", "valid_from", "valid_to",
                     F.struct(F.col("amenity"), flag_column_name("amenity").alias("flag_column"))
@@ -290,9 +296,10 @@ def listing_day_amenities(daily: DataFrame, standardized: DataFrame) -> DataFram
     days = daily.select("listing_id", "calendar_date")
     joined = point_in_time_join(days, sets, "listing_id", "calendar_date", how="inner",
                                 bucket_name="_month")
-    per_day = joined.groupBy("listing_id", "_month", "calendar_date").agg(
-        F.array_distinct(F.flatten(F.collect_list("amenities"))).alias("amenities"))
-    return (per_day.select("listing_id", "calendar_date", F.explode("amenities").alias("_a"))
+    if merge_overlaps:
+        joined = joined.groupBy("listing_id", "_month", "calendar_date").agg(
+            F.array_distinct(F.flatten(F.collect_list("amenities"))).alias("amenities"))
+    return (joined.select("listing_id", "calendar_date", F.explode("amenities").alias("_a"))
             .select("listing_id", "calendar_date", "_a.amenity", "_a.flag_column"))
 
 

@@ -85,3 +85,20 @@ def test_share_and_top_n(spark):
     top = top_n_per_group(spark.range(100).withColumn("g", F.col("id") % 3), ["g"],
                           [F.col("id").desc()], 2)
     assert sorted(r.id for r in top.collect()) == [94, 95, 96, 97, 98, 99]
+
+
+def test_history_versions_never_overlap_so_day_amenities_are_distinct(spark):
+    import os
+
+    from nightledger.plans import jobs
+    from tests.conftest import data_dir
+    base = data_dir()
+    for sub in ("sf0.01", "odd"):
+        if not os.path.isdir(f"{base}/{sub}"):
+            continue
+        p = jobs.Pipeline(spark, f"{base}/{sub}")
+        merged = p.listing_day_amenities
+        from nightledger.plans.rentals import listing_day_amenities
+        safe = listing_day_amenities(p.calendar_daily, p.amenities_standardized,
+                                     merge_overlaps=True)
+        assert merged.count() == merged.distinct().count() == safe.count()
