@@ -51,16 +51,17 @@ def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return top_n_per_group(df, group, order, 1, "_rn").drop("_rn")
 
 
-def rank_desc(df: DataFrame, group: Sequence[str], value: str,
-              rank_name: str = "rank") -> DataFrame:
-    """Append ``1 + (rows of the same group with a strictly higher value)``.
+def rank_by_value(df: DataFrame, group: Sequence[str], value: str,
+                  descending: bool = True, rank_name: str = "rank") -> DataFrame:
+    """Append ``1 + (rows of the same group with a strictly better value)``,
+    better meaning higher (``descending``) or lower.
 
-    Same result as ``rank()`` over ``Window.partitionBy(group).orderBy(desc)``
-    for non-NULL values (a NULL value is never higher, so it ranks 1), but no
-    task has to hold a whole group:
+    Same result as ``rank()`` over ``Window.partitionBy(group).orderBy(value)``
+    for non-NULL values (a NULL value is never better, so it ranks 1), but no
+    task has to hold a whole group -- ``group`` may even be empty:
 
     1. rows fold into a histogram of (group, value) -> count (map-side);
-    2. the histogram is range-partitioned on (group, value descending), so a
+    2. the histogram is range-partitioned on (group, value in rank order), so a
        huge group spans many partitions, and checkpointed so partition ids
        stay fixed if a task is recomputed;
     3. within a (partition, group) slice a running sum counts higher values,
@@ -73,8 +74,8 @@ def rank_desc(df: DataFrame, group: Sequence[str], value: str,
     gcols = list(group)
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*gcols, value).agg(F.count(F.lit(1)).alias("_c")))
-    part = (hist.repartitionByRange(*[F.col(c).asc_nulls_first() for c in gcols],
-                                    F.col(value).desc())
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    part = (hist.repartitionByRange(*[F.col(c).asc_nulls_first() for c in gcols], order)
             .withColumn("_pid", F.spark_partition_id())
             .checkpoint())
     totals = part.groupBy("_pid", *gcols).agg(F.sum("_c").alias("_t"))
@@ -82,7 +83,7 @@ def rank_desc(df: DataFrame, group: Sequence[str], value: str,
           .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("_pid", *gcols, F.coalesce(F.sum("_t").over(ow), F.lit(0))
                             .alias("_off"))
-    iw = (Window.partitionBy("_pid", *gcols).orderBy(F.col(value).desc())
+    iw = (Window.partitionBy("_pid", *gcols).orderBy(order)
           .rowsBetween(Window.unboundedPreceding, -1))
     within = part.withColumn("_before", F.coalesce(F.sum("_c").over(iw), F.lit(0)))
     keyed = within.join(offsets, [within["_pid"] == offsets["_pid"],

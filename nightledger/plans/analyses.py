@@ -16,7 +16,7 @@ from nightledger.functions.text import flag_column_name
 from nightledger.operators.metrics import (
     first_per_group,
     percent,
-    rank_desc,
+    rank_by_value,
     share_of_total,
     top_n_per_group,
 )
@@ -267,13 +267,13 @@ def listing_revenue_ranking_by_month(daily: DataFrame, clean: DataFrame) -> Data
 
     The rank is 1 + the listings of the same month and neighborhood with a
     strictly higher revenue, computed without sorting a whole neighborhood
-    in one task (see :func:`rank_desc`).
+    in one task (see :func:`rank_by_value`).
     """
     monthly = daily.groupBy("listing_id", month_of("calendar_date").alias("month")).agg(
         F.sum(day_revenue()).alias("revenue"))
     rows = monthly.join(listing_neighborhoods(clean), "listing_id", "left").select(
         "month", "host_neighborhood", "listing_id", "revenue")
-    return rank_desc(rows, ["month", "host_neighborhood"], "revenue")
+    return rank_by_value(rows, ["month", "host_neighborhood"], "revenue")
 
 
 def stay_limit_changes(daily: DataFrame) -> DataFrame:
@@ -410,11 +410,11 @@ def amenity_value_domain(standardized: DataFrame) -> DataFrame:
     g = (standardized.where(F.col("amenity").isNotNull())
          .select("amenity", "listing_id", "valid_from", "valid_to").distinct()
          .groupBy("amenity").agg(F.count(F.lit(1)).alias("versions")))
-    # The domain is one row per distinct value (bounded like a pivot's columns),
-    # so a single ordered window over it is cheap.
-    w = Window.orderBy(F.col("amenity").cast("binary"))
-    return g.select("amenity", flag_column_name("amenity").alias("flag_column"), "versions",
-                    F.row_number().over(w).cast("int").alias("position"))
+    # Position in binary string order (Spark compares strings byte-wise),
+    # computed without gathering the domain into one partition.
+    ranked = rank_by_value(g, [], "amenity", descending=False, rank_name="position")
+    return ranked.select("amenity", flag_column_name("amenity").alias("flag_column"),
+                         "versions", "position")
 
 
 # --------------------------------------------------- listing analyses

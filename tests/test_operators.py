@@ -10,24 +10,28 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nightledger.operators.metrics import rank_desc, share_of_total, top_n_per_group
+from nightledger.operators.metrics import rank_by_value, share_of_total, top_n_per_group
 from nightledger.operators.reshape import pivot_flags
 from nightledger.operators.temporal import neighbor_values, point_in_time_join
 from tests.conftest import normalize_rows
 
 
-def test_rank_desc_matches_window_rank(spark):
+def test_rank_by_value_matches_window_rank(spark):
     rnd = random.Random(7)
     rows = [("hot" if i % 10 < 7 else rnd.choice(["a", "b", None]), float(rnd.randint(0, 40)))
             for i in range(3000)]
     rows += [("a", None), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = rank_desc(df, ["g"], "v").where(F.col("v").isNotNull())
+    got = rank_by_value(df, ["g"], "v").where(F.col("v").isNotNull())
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     want = df.where(F.col("v").isNotNull()).withColumn("rank", F.rank().over(w).cast("int"))
     assert normalize_rows(got.collect()) == normalize_rows(want.collect())
-    nulls = rank_desc(df, ["g"], "v").where(F.col("v").isNull()).collect()
+    nulls = rank_by_value(df, ["g"], "v").where(F.col("v").isNull()).collect()
     assert {r["rank"] for r in nulls} == {1}
+    up = rank_by_value(df.where(F.col("v").isNotNull()), [], "v", descending=False)
+    want_up = df.where(F.col("v").isNotNull()).withColumn(
+        "rank", F.rank().over(Window.orderBy("v")).cast("int"))
+    assert normalize_rows(up.collect()) == normalize_rows(want_up.collect())
 
 
 def test_neighbor_values_match_lead_and_lag(spark):
