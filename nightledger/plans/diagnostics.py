@@ -191,3 +191,27 @@ def calendar_latest_extract(calendar: DataFrame) -> DataFrame:
          .agg(F.max_by(F.struct(*cols), F.col("extracted_at")).alias("_r")))
     return g.select("listing_id", "date", *[F.col("_r")[c].alias(c) for c in cols])
 
+
+
+def vanished_reservations(calendar: DataFrame) -> DataFrame:
+    """Reservation ids a listing-day showed in some extract but not in its
+    latest extract: bookings cancelled or moved after they were exported.
+
+    The daily rollup keeps every id any extract showed, so these still count
+    as reserved nights there; this lists them with the last extract that
+    showed them and the day's latest extract. Both are per listing-day
+    aggregates joined on (listing, day), so the multi-unit listing's many
+    rows per day fold map-side.
+    """
+    rows = (calendar.where(F.col("listing_id").isNotNull() & F.col("date").isNotNull())
+            .select("listing_id", F.col("date").alias("calendar_date"),
+                    sentinel_to_int("reservation_id").alias("reservation_id"), "extracted_at"))
+    latest = rows.groupBy("listing_id", "calendar_date").agg(
+        F.max("extracted_at").alias("latest_extract_at"))
+    seen = (rows.where(F.col("reservation_id").isNotNull())
+            .groupBy("listing_id", "calendar_date", "reservation_id")
+            .agg(F.max("extracted_at").alias("last_seen_at")))
+    return (seen.join(latest, ["listing_id", "calendar_date"])
+            .where(F.col("last_seen_at") < F.col("latest_extract_at"))
+            .select("listing_id", "calendar_date", "reservation_id", "last_seen_at",
+                    "latest_extract_at"))

@@ -508,3 +508,7 @@ def day_status_by_neighborhood_month(spark, base_dir):
 
 def nightly_price_outliers(spark, base_dir):
     return A.nightly_price_outliers(_p(spark, base_dir).calendar_daily)
+
+
+def vanished_reservations(spark, base_dir):
+    return D.vanished_reservations(_p(spark, base_dir).calendar)

@@ -619,7 +619,24 @@ s AS (
 )
 SELECT * FROM s WHERE robust_score > 5.0"""
 
+VANISHED_RESERVATIONS_SQL = """
+WITH r AS (
+  SELECT listing_id, date AS calendar_date, extracted_at,
+    TRY_CAST(NULLIF(NULLIF(regexp_replace(trim(reservation_id, ' '), '[ \t\n\r\f]+', ' ', 'g'), ''), 'NULL') AS INTEGER)
+      AS reservation_id
+  FROM listing_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
+), latest AS (
+  SELECT listing_id, calendar_date, max(extracted_at) AS latest_extract_at FROM r GROUP BY 1, 2
+), seen AS (
+  SELECT listing_id, calendar_date, reservation_id, max(extracted_at) AS last_seen_at
+  FROM r WHERE reservation_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT s.listing_id, s.calendar_date, s.reservation_id, s.last_seen_at, l.latest_extract_at
+FROM seen s JOIN latest l USING (listing_id, calendar_date)
+WHERE s.last_seen_at < l.latest_extract_at"""
+
 ORACLE_SQL = {
+    "vanished_reservations": VANISHED_RESERVATIONS_SQL,
     "day_status_by_neighborhood_month": DAY_STATUS_BY_NEIGHBORHOOD_MONTH_SQL,
     "nightly_price_outliers": NIGHTLY_PRICE_OUTLIERS_SQL,
     "monthly_revenue_by_amenity": MONTHLY_REVENUE_BY_AMENITY_SQL,
