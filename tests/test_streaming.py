@@ -66,3 +66,22 @@ def test_listings_upsert_batches_and_compaction(spark):
     dim.compact()
     assert normalize_rows(dim.read().select("id", "last_scraped").collect()) == \
         normalize_rows(expected.collect())
+
+
+def test_incremental_mart_with_compaction_equals_full_build(spark):
+    from nightledger.plans.jobs import Pipeline
+    from nightledger.streaming.mart_refresh import IncrementalMart
+    folder = f"{data_dir()}/sf0.001"
+    lst, cal, chg = (read_raw(spark, folder, t)
+                     for t in ("listings", "listing_calendar", "amenity_changes"))
+    mart = IncrementalMart(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    cal_parts = _parts(cal, "extracted_at", 3)
+    chg_parts = _parts(chg, "extracted_at", 3)
+    lst_parts = _parts(lst, "last_scraped", 3)
+    for i in range(3):
+        mart.apply_batch(i, lst_parts[i], cal_parts[i], chg_parts[i])
+        if i == 1:
+            mart.compact()
+    mart.apply_batch(1, lst_parts[1], cal_parts[1], chg_parts[1])
+    want = Pipeline(spark, folder).mart_core
+    assert normalize_rows(mart.read().collect()) == normalize_rows(want.collect())
