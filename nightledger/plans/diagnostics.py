@@ -85,20 +85,29 @@ def amenity_gap_days(daily: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF)
     versions = history.select("listing_id", "valid_from", "valid_to").distinct()
     covered = point_in_time_join(in_span, versions, "listing_id", "calendar_date", how="left_semi")
     gaps = in_span.join(covered, ["listing_id", "calendar_date"], "left_anti")
-    # The next change after a gap day: merge gap days and version starts into
-    # one time line per listing and take the first start after each gap day.
-    # Starts at exactly a gap day's midnight sort before it (not "later").
-    starts = history.select("listing_id", F.col("valid_from").alias("_t"),
-                            F.lit(0).alias("_kind"), F.col("valid_from").alias("_start"),
-                            F.lit(None).cast("date").alias("calendar_date"))
-    gap_rows = gaps.select("listing_id", F.col("calendar_date").cast("timestamp_ntz").alias("_t"),
-                           F.lit(1).alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("_start"),
-                           "calendar_date")
-    w = (Window.partitionBy("listing_id").orderBy("_t", "_kind")
+    # The next change after a gap day. Starts are first folded per listing and
+    # day (the earliest start of the day, and the earliest one after its
+    # midnight), so the per-listing time line below holds at most one start
+    # row and one gap row per calendar day, however many changes a listing has.
+    day = F.to_date("valid_from")
+    starts = history.groupBy("listing_id", day.alias("calendar_date")).agg(
+        F.min("valid_from").alias("_first"),
+        F.min(F.when(F.col("valid_from") > day.cast("timestamp_ntz"), F.col("valid_from")))
+        .alias("_after_midnight"))
+    same_day = gaps.join(starts, ["listing_id", "calendar_date"], "left").select(
+        "listing_id", "calendar_date", F.col("_after_midnight").alias("_same_day"),
+        F.lit(1).alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("_first"))
+    later_days = starts.select("listing_id", "calendar_date",
+                               F.lit(None).cast("timestamp_ntz").alias("_same_day"),
+                               F.lit(0).alias("_kind"), "_first")
+    # Start rows of a gap's own day sort before it, so "following" means a later day.
+    w = (Window.partitionBy("listing_id").orderBy("calendar_date", "_kind")
          .rowsBetween(1, Window.unboundedFollowing))
-    line = starts.unionByName(gap_rows).withColumn(
-        "next_change_at", F.first("_start", ignorenulls=True).over(w))
-    return line.where(F.col("_kind") == 1).select("listing_id", "calendar_date", "next_change_at")
+    line = same_day.unionByName(later_days).withColumn(
+        "_next_day_start", F.first("_first", ignorenulls=True).over(w))
+    return line.where(F.col("_kind") == 1).select(
+        "listing_id", "calendar_date",
+        F.coalesce("_same_day", "_next_day_start").alias("next_change_at"))
 
 
 def changelog_timestamp_ties(clean_changes: DataFrame) -> DataFrame:
