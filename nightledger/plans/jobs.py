@@ -198,26 +198,32 @@ def amenity_history(spark, base_dir):
 
 
 def amenities_long(spark, base_dir):
+    """One row per amenity version and distinct raw amenity value."""
     return _p(spark, base_dir).amenities_long
 
 
 def amenities_standardized(spark, base_dir):
+    """Raw amenity values mapped to canonical ones by the ordered rules."""
     return _p(spark, base_dir).amenities_standardized
 
 
 def amenities_wide(spark, base_dir):
+    """One row per amenity version with one boolean column per standardized amenity."""
     return _p(spark, base_dir).amenities_wide
 
 
 def verifications_long(spark, base_dir):
+    """One row per listing, host and distinct verification method."""
     return _p(spark, base_dir).verifications_long
 
 
 def verifications_wide(spark, base_dir):
+    """One row per listing with one boolean column per verification method."""
     return _p(spark, base_dir).verifications_wide
 
 
 def listings_enriched(spark, base_dir):
+    """Cleaned listings with their verification flags, the raw list dropped."""
     return _p(spark, base_dir).listings_enriched
 
 
@@ -236,6 +242,7 @@ def listing_daily_mart_core(spark, base_dir):
 
 
 def listing_day_amenities(spark, base_dir):
+    """Which standardized amenities each listing-day has, with the flag column name."""
     return _p(spark, base_dir).listing_day_amenities
 
 
@@ -253,177 +260,216 @@ def quality_report(spark, base_dir):
 # ----------------------------------------------------------------- analyses
 
 def monthly_revenue_by_air_conditioning(spark, base_dir):
+    """Monthly revenue split by whether the day's amenity version has air conditioning, with shares of the month."""
     p = _p(spark, base_dir)
     return A.monthly_revenue_by_amenity_flag(p.mart_core, p.amenities_standardized,
                                              "air conditioning", "air_conditioning")
 
 
 def avg_price_change_by_neighborhood(spark, base_dir):
+    """Mean per-listing nightly price change between 2021-07-12 and 2022-07-11, per neighborhood."""
     return A.avg_price_change_by_neighborhood(_p(spark, base_dir).mart_core)
 
 
 def longest_possible_stay(spark, base_dir):
+    """Per listing, the longest bookable stay in a run of available days with lockbox and first aid kit."""
     p = _p(spark, base_dir)
     return A.longest_possible_stay(p.mart_core, p.amenities_standardized)
 
 
 def price_change_by_listing(spark, base_dir):
+    """Per listing, nightly price on both comparison dates and the change between them."""
     return A.price_change_by_listing(_p(spark, base_dir).calendar_daily)
 
 
 def availability_runs(spark, base_dir):
+    """Every run of consecutive available days per listing, capped by maximum nights."""
     return A.availability_runs(_p(spark, base_dir).calendar_daily)
 
 
 def reservation_stays(spark, base_dir):
+    """Stays rebuilt from reservation ids: nights, revenue and contiguity."""
     return A.reservation_stays(_p(spark, base_dir).calendar_daily)
 
 
 def min_stay_violations(spark, base_dir):
+    """Stays shorter than the minimum nights set on their first night."""
     p = _p(spark, base_dir)
     return A.min_stay_violations(A.reservation_stays(p.calendar_daily), p.calendar_daily)
 
 
 def neighborhood_month_kpis(spark, base_dir):
+    """Occupancy, average daily rate and revenue per listed day by neighborhood and month."""
     p = _p(spark, base_dir)
     return A.neighborhood_month_kpis(p.calendar_daily, p.listings_clean)
 
 
 def host_portfolio_summary(spark, base_dir):
+    """Per host: listings, listed and reserved days, revenue, earliest sign-up."""
     p = _p(spark, base_dir)
     return A.host_portfolio_summary(p.calendar_daily, p.listings_clean)
 
 
 def weekend_price_premium(spark, base_dir):
+    """Friday/Saturday against other nights: mean price and premium per neighborhood."""
     p = _p(spark, base_dir)
     return A.weekend_price_premium(p.calendar_daily, p.listings_clean)
 
 
 def top_revenue_listings_per_neighborhood(spark, base_dir):
+    """The ten highest-revenue listings of each neighborhood."""
     p = _p(spark, base_dir)
     return A.top_revenue_listings_per_neighborhood(p.calendar_daily, p.listings_clean)
 
 
 def neighborhood_price_percentiles(spark, base_dir):
+    """Exact nightly price quartiles per neighborhood and month."""
     p = _p(spark, base_dir)
     return A.neighborhood_price_percentiles(p.calendar_daily, p.listings_clean)
 
 
 def daily_market_summary(spark, base_dir):
+    """Per date: listed, available and reserved listings, mean price and revenue."""
     return A.daily_market_summary(_p(spark, base_dir).calendar_daily)
 
 
 def amenity_adoption_monthly(spark, base_dir):
+    """Share of covered listings having each amenity at every month start."""
     return A.amenity_adoption_monthly(_p(spark, base_dir).amenities_standardized)
 
 
 def amenity_change_diff(spark, base_dir):
+    """Amenities added and removed by each version relative to the previous one."""
     return A.amenity_change_diff(_p(spark, base_dir).amenity_history)
 
 
 def listing_amenities_as_of(spark, base_dir):
+    """Each listing's standardized amenity set at 2022-01-01."""
     p = _p(spark, base_dir)
     return A.listing_amenities_as_of(p.amenity_history, p.amenities_standardized)
 
 
 def verification_coverage_by_neighborhood(spark, base_dir):
+    """Share of a neighborhood's listings using each verification method."""
     p = _p(spark, base_dir)
     return A.verification_coverage_by_neighborhood(p.listings_clean, p.verifications_long)
 
 
 def host_location_breakdown(spark, base_dir):
+    """Listings rows by parsed host country and state, with unparsed locations counted."""
     return A.host_location_breakdown(_p(spark, base_dir).listings_clean)
 
 
 def amenity_value_domain(spark, base_dir):
+    """Standardized amenity values with flag column, version count and column position."""
     return A.amenity_value_domain(_p(spark, base_dir).amenities_standardized)
 
 
 def listing_revenue_ranking_by_month(spark, base_dir):
+    """Each listing's monthly revenue ranked within its neighborhood."""
     p = _p(spark, base_dir)
     return A.listing_revenue_ranking_by_month(p.calendar_daily, p.listings_clean)
 
 
 def stay_limit_changes(spark, base_dir):
+    """Days on which a listing's minimum or maximum nights change."""
     return A.stay_limit_changes(_p(spark, base_dir).calendar_daily)
 
 
 def calendar_coverage_gaps(spark, base_dir):
+    """Per listing, its calendar span and the days missing inside it."""
     return A.calendar_coverage_gaps(_p(spark, base_dir).calendar_daily)
 
 
 def monthly_revenue_by_amenity(spark, base_dir):
+    """Per amenity and month, revenue of the days having it and its share of the month."""
     p = _p(spark, base_dir)
     return A.monthly_revenue_by_amenity(p.calendar_daily, p.listing_day_amenities)
 
 
 def approx_price_quantiles(spark, base_dir):
+    """Approximate median and 90th percentile nightly price per neighborhood."""
     p = _p(spark, base_dir)
     return A.approx_price_quantiles(p.calendar_daily, p.listings_clean)
 
 
 def approx_distinct_reservations_by_month(spark, base_dir):
+    """Approximate count of distinct reservations per month."""
     return A.approx_distinct_reservations_by_month(_p(spark, base_dir).calendar_clean)
 
 
 # ------------------------------------------------------------------- checks
 
 def check_listing_host_not_null(spark, base_dir):
+    """Check: cleaned listings without a host id."""
     return C.check_listing_host_not_null(_p(spark, base_dir).listings_clean)
 
 
 def check_listing_id_unique(spark, base_dir):
+    """Check: listing ids on more than one cleaned row."""
     return C.check_listing_id_unique(_p(spark, base_dir).listings_clean)
 
 
 def check_snapshot_key_unique(spark, base_dir):
+    """Check: amenity version keys that repeat (changes at one instant)."""
     return C.check_snapshot_key_unique(_p(spark, base_dir).amenity_history)
 
 
 def check_calendar_availability_values(spark, base_dir):
+    """Check: raw availability codes other than 't' and 'f'."""
     return C.check_calendar_availability_values(_p(spark, base_dir).calendar)
 
 
 def check_mart_grain(spark, base_dir):
+    """Check: listing-days repeated in the mart (repeated listings or overlapping versions)."""
     return C.check_mart_grain(_p(spark, base_dir).mart_core)
 
 
 def check_interval_order(spark, base_dir):
+    """Check: amenity versions ending before they start."""
     return C.check_interval_order(_p(spark, base_dir).amenity_versions)
 
 
 def check_interval_overlap(spark, base_dir):
+    """Check: amenity versions starting before the previous one ends."""
     return C.check_interval_overlap(_p(spark, base_dir).amenity_versions)
 
 
 def check_single_reservation(spark, base_dir):
+    """Check: listing-days with more than one reservation."""
     return C.check_single_reservation(_p(spark, base_dir).calendar_daily)
 
 
 def check_listing_metrics(spark, base_dir):
+    """Check: listings with impossible guest, room, bath, price, review or rating values."""
     return C.check_listing_metrics(_p(spark, base_dir).listings_clean)
 
 
 def check_night_limits(spark, base_dir):
+    """Check: negative stay limits or a minimum above the maximum."""
     return C.check_night_limits(_p(spark, base_dir).calendar_daily)
 
 
 def check_review_dates(spark, base_dir):
+    """Check: last review before first review."""
     return C.check_review_dates(_p(spark, base_dir).listings_clean)
 
 
 def check_daily_grain(spark, base_dir):
+    """Check: listing-days repeated in the daily rollup."""
     return C.check_daily_grain(_p(spark, base_dir).calendar_daily)
 
 
 # -------------------------------------------------------------- diagnostics
 
 def null_key_counts(spark, base_dir):
+    """Raw rows dropped for a missing key, per table and key column."""
     p = _p(spark, base_dir)
     return D.null_key_counts(p.listings, p.calendar, p.changes)
 
 
 def listing_value_parse_failures(spark, base_dir):
+    """Listing cells whose bathroom text or price cannot be read as a number."""
     return D.listing_value_parse_failures(_p(spark, base_dir).listings)
 
 
@@ -435,65 +481,78 @@ def invalid_list_text_quarantine(spark, base_dir):
 
 
 def calendar_conflicting_days(spark, base_dir):
+    """Listing-days whose raw extracts disagree on availability, price or limits."""
     return D.calendar_conflicting_days(_p(spark, base_dir).calendar_clean)
 
 
 def calendar_orphan_listings(spark, base_dir):
+    """Calendar listing ids without a listings row, with their calendar extent."""
     p = _p(spark, base_dir)
     return D.calendar_orphan_listings(p.calendar_clean, p.listings_clean)
 
 
 def amenity_gap_days(spark, base_dir):
+    """Listing-days inside a listing's history covered by no amenity version."""
     p = _p(spark, base_dir)
     return D.amenity_gap_days(p.calendar_daily, p.amenity_history, p.as_of)
 
 
 def changelog_timestamp_ties(spark, base_dir):
+    """Listings with several changes at one instant and how many distinct sets they carry."""
     return D.changelog_timestamp_ties(_p(spark, base_dir).amenity_changes_clean)
 
 
 def late_arriving_rows(spark, base_dir):
+    """Rows extracted late per table and event month, with the largest delay."""
     p = _p(spark, base_dir)
     return D.late_arriving_rows(p.calendar, p.changes)
 
 
 def future_dated_changes(spark, base_dir):
+    """Amenity changes dated after the as-of day."""
     p = _p(spark, base_dir)
     return D.future_dated_changes(p.changes, p.as_of)
 
 
 def pivot_name_collisions(spark, base_dir):
+    """Flag column names claimed by two values or by a fixed mart column."""
     p = _p(spark, base_dir)
     return D.pivot_name_collisions(p.amenities_standardized, p.verifications_long)
 
 
 def reservation_listing_conflicts(spark, base_dir):
+    """Reservation ids found on more than one listing."""
     return D.reservation_listing_conflicts(_p(spark, base_dir).calendar_clean)
 
 
 def reservation_lead_time(spark, base_dir):
+    """Per reservation, its first extract and the lead in days before the first night."""
     return D.reservation_lead_time(_p(spark, base_dir).calendar)
 
 
 def calendar_latest_extract(spark, base_dir):
+    """Per listing-day, the raw values of its most recent extract."""
     return D.calendar_latest_extract(_p(spark, base_dir).calendar)
 
 
 # ------------------------------------------------------------ models, graph
 
 def booking_probability_model(spark, base_dir):
+    """Probability each listing-day from 2022-04-01 is reserved, learned from earlier days."""
     from nightledger.plans.models import booking_probability
     p = _p(spark, base_dir)
     return booking_probability(p.mart_core, p.calendar_daily)
 
 
 def nightly_price_model(spark, base_dir):
+    """Predicted nightly price for listing-days from 2022-04-01, learned from earlier days."""
     from nightledger.plans.models import nightly_price
     p = _p(spark, base_dir)
     return nightly_price(p.mart_core, p.calendar_daily)
 
 
 def listing_link_components(spark, base_dir):
+    """Connected components of listings linked by a shared host or reservation."""
     from nightledger.plans.graph import listing_link_components as components
     from nightledger.session import shared_folder
     shared_folder(spark)
@@ -502,13 +561,16 @@ def listing_link_components(spark, base_dir):
 
 
 def day_status_by_neighborhood_month(spark, base_dir):
+    """Reserved, open, owner-blocked and unknown listing-days per neighborhood and month."""
     p = _p(spark, base_dir)
     return A.day_status_by_neighborhood_month(p.calendar_daily, p.listings_clean)
 
 
 def nightly_price_outliers(spark, base_dir):
+    """Listing-days priced far from the listing's median (robust MAD score)."""
     return A.nightly_price_outliers(_p(spark, base_dir).calendar_daily)
 
 
 def vanished_reservations(spark, base_dir):
+    """Reservation ids an earlier extract showed for a day but its latest extract does not."""
     return D.vanished_reservations(_p(spark, base_dir).calendar)
