@@ -322,23 +322,31 @@ def attach_version_flags(core: DataFrame, flags: DataFrame) -> DataFrame:
 
 def listing_daily_mart(daily: DataFrame, clean: DataFrame, versions: DataFrame,
                        verif_wide: DataFrame, amen_wide: DataFrame) -> DataFrame:
-    """The full mart: fixed columns, verification flags and amenity flags.
+    """The full mart: fixed columns, verification and amenity flags.
 
     Column order: calendar block, listing block, verification flags (sorted),
-    validity bounds, amenity flags (sorted). Verification flags come with the
-    listing (NULL without one); amenity flags come with the matched version
-    (NULL without one), never filled with false.
+    validity bounds, amenity flags (sorted). Flags ride on the small sides
+    before they meet the day-level rows: verification flags join the listing
+    rows (one flag row per listing id, so no fan-out) and amenity flags are
+    columns of the versions used by the point-in-time join. The day-level
+    rows are therefore shuffled only for the two joins the fixed columns
+    need. Days without a listing or a version keep NULL flags, never false.
+
+    ``versions`` is accepted for symmetry with :func:`listing_daily_mart_core`;
+    the pivoted versions in ``amen_wide`` are the same set (versions with at
+    least one amenity).
     """
-    core = listing_daily_mart_core(daily, clean, versions)
     verif_flags = [c for c in verif_wide.columns if c != "listing_id"]
     amen_flags = [c for c in amen_wide.columns
                   if c not in ("listing_id", "valid_from", "valid_to")]
-    # Verification flags exist only for ids with a listings row, one row per
-    # id, so this join cannot fan out and days without a listing stay NULL.
-    with_verif = core.join(verif_wide, "listing_id", "left")
-    full = attach_version_flags(with_verif, amen_wide)
-    return full.select(*CALENDAR_COLUMNS, *LISTING_COLUMNS, *verif_flags,
-                       *VALIDITY_COLUMNS, *amen_flags)
+    listing_side = _listing_block(clean).join(verif_wide, "listing_id", "left")
+    with_listing = daily.join(listing_side, "listing_id", "left")
+    v = (amen_wide.withColumnRenamed("valid_from", "amenities_valid_from")
+                  .withColumnRenamed("valid_to", "amenities_valid_to"))
+    joined = point_in_time_join(with_listing, v, "listing_id", "calendar_date",
+                                "amenities_valid_from", "amenities_valid_to")
+    return joined.select(*CALENDAR_COLUMNS, *LISTING_COLUMNS, *verif_flags,
+                         *VALIDITY_COLUMNS, *amen_flags)
 
 
 def amenity_flag_domain(standardized: DataFrame) -> list[str]:
