@@ -19,14 +19,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str,
                       cluster_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Store a relation partitioned by one column, rows clustered inside files.
 
-    Rows are range-partitioned on the partition column and the clustering
-    keys, so each task writes a contiguous slice: a partition value spreads
-    over several tasks when it is large, and each file holds few partition
-    values, sorted by the keys (good min/max statistics for pushdown). The
-    read back keeps the original column order.
+    The ``rebalance`` hint hash-partitions rows on the partition column and
+    lets adaptive execution split an oversized partition value over several
+    tasks and merge small ones, so each task writes few, well-sized files per
+    partition value without a sampling pass over the input. Rows are sorted
+    by the partition column and the clustering keys inside each task, which
+    gives tight min/max statistics for pushdown. The read back keeps the
+    original column order and types.
     """
     keys = [partition_by, *cluster_by]
-    (df.repartitionByRange(*keys)
+    (df.hint("rebalance", partition_by)
        .sortWithinPartitions(*keys)
        .write.mode("errorifexists")
        .partitionBy(partition_by)
