@@ -46,9 +46,12 @@ def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     inside = (F.lead if direction == "next" else F.lag)(payload).over(w)
     staged = staged.withColumn("_nb_inside", inside)
     # First and last row of each bucket, then the neighbouring bucket's edge.
+    # The edge key sorts NULLs last, exactly like the window above.
+    edge_key = F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in order],
+                        F.col("_nb_tie"))
     edges = staged.groupBy(*keys, "_nb_bucket").agg(
-        F.min_by(payload, F.struct(*[F.col(c) for c in order], F.col("_nb_tie"))).alias("_first"),
-        F.max_by(payload, F.struct(*[F.col(c) for c in order], F.col("_nb_tie"))).alias("_last"))
+        F.min_by(payload, edge_key).alias("_first"),
+        F.max_by(payload, edge_key).alias("_last"))
     bw = Window.partitionBy(*keys).orderBy(F.col("_nb_bucket").asc_nulls_last())
     across = (F.lead("_first").over(bw) if direction == "next" else F.lag("_last").over(bw))
     edges = edges.select(*keys, "_nb_bucket", across.alias("_nb_across"))

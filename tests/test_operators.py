@@ -106,3 +106,17 @@ def test_history_versions_never_overlap_so_day_amenities_are_distinct(spark):
         safe = listing_day_amenities(p.calendar_daily, p.amenities_standardized,
                                      merge_overlaps=True)
         assert merged.count() == merged.distinct().count() == safe.count()
+
+
+def test_neighbor_values_with_null_order_values_across_days(spark):
+    # Made-up rows: ties on the timestamp broken by a text column that may be NULL.
+    base = dt.datetime(2024, 1, 1)
+    rows = [(1, base, None, 1), (1, base, "b", 2), (1, base + dt.timedelta(days=1), "a", 3),
+            (1, base + dt.timedelta(days=1), None, 4), (1, base + dt.timedelta(days=3), "c", 5)]
+    df = spark.createDataFrame(rows, "k long, ts timestamp_ntz, t string, v long")
+    w = Window.partitionBy("k").orderBy(F.col("ts").asc(), F.col("t").asc_nulls_last())
+    want = df.select("k", "ts", "t", "v", F.lag("v").over(w).alias("prev_v"),
+                     F.lead("v").over(w).alias("next_v"))
+    got = neighbor_values(neighbor_values(df, ["k"], ["ts", "t"], ["v"], "next"),
+                          ["k"], ["ts", "t"], ["v"], "prev")
+    assert normalize_rows(got.select(*want.columns).collect()) == normalize_rows(want.collect())
