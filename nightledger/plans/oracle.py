@@ -635,7 +635,29 @@ SELECT s.listing_id, s.calendar_date, s.reservation_id, s.last_seen_at, l.latest
 FROM seen s JOIN latest l USING (listing_id, calendar_date)
 WHERE s.last_seen_at < l.latest_extract_at"""
 
+LISTING_LINK_COMPONENTS_SQL = STAGING_CTES + """
+, members AS (
+  SELECT DISTINCT listing_id, 'h' || CAST(host_id AS VARCHAR) AS grp FROM listings_clean
+  WHERE host_id IS NOT NULL
+  UNION
+  SELECT DISTINCT listing_id, 'r' || CAST(reservation_id AS VARCHAR) FROM calendar_clean
+  WHERE reservation_id IS NOT NULL
+), nodes AS (
+  SELECT listing_id FROM listings_clean UNION SELECT listing_id FROM calendar_clean
+), reach AS (
+  WITH RECURSIVE r(listing_id, label) AS (
+    SELECT listing_id, listing_id FROM nodes
+    UNION
+    SELECT b.listing_id, r.label FROM r JOIN members a ON r.listing_id = a.listing_id
+      JOIN members b ON a.grp = b.grp
+  )
+  SELECT listing_id, min(label) AS component_id FROM r GROUP BY listing_id
+)
+SELECT listing_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+FROM reach"""
+
 ORACLE_SQL = {
+    "listing_link_components": LISTING_LINK_COMPONENTS_SQL,
     "vanished_reservations": VANISHED_RESERVATIONS_SQL,
     "day_status_by_neighborhood_month": DAY_STATUS_BY_NEIGHBORHOOD_MONTH_SQL,
     "nightly_price_outliers": NIGHTLY_PRICE_OUTLIERS_SQL,
