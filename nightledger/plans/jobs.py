@@ -128,21 +128,27 @@ class Pipeline:
         out["amenity_history"] = write_table(self.amenity_history, f"{folder}/amenity_history")
         out["calendar_daily"] = write_partitioned(self.calendar_daily, f"{folder}/calendar_daily",
                                                   "calendar_date", ["listing_id"])
-        self.__dict__["amenity_history"] = out["amenity_history"]
-        self.__dict__["calendar_daily"] = out["calendar_daily"]
-        for name in ("amenities_long", "amenities_standardized", "amenity_versions"):
-            self.__dict__.pop(name, None)
+        self._use_stored(out, "amenity_history", "calendar_daily",
+                         stale=("amenities_long", "amenities_standardized", "amenity_versions",
+                                "mart_core", "listing_day_amenities"))
         out["amenities_wide"] = write_table(self.amenities_wide, f"{folder}/amenities_wide")
         out["verifications_wide"] = write_table(self.verifications_wide,
                                                 f"{folder}/verifications_wide")
-        self.__dict__["amenities_wide"] = out["amenities_wide"]
-        self.__dict__["verifications_wide"] = out["verifications_wide"]
+        self._use_stored(out, "amenities_wide", "verifications_wide", stale=("listings_enriched",))
         out["listings_enriched"] = write_table(self.listings_enriched,
                                                f"{folder}/listings_enriched")
         out["listing_daily_mart"] = write_partitioned(
             self.full_mart(), f"{folder}/listing_daily_mart", "calendar_date", ["listing_id"])
         return out
 
+    def _use_stored(self, stored: dict[str, DataFrame], *names: str, stale=()) -> None:
+        """Make later plans read the stored tables ``names`` instead of
+        recomputing them, and forget the cached plans built on the old ones."""
+        for name in names:
+            self.__dict__[name] = stored[name]
+        for name in stale:
+            self.__dict__.pop(name, None)
+
     def build(self, folder: str | None = None) -> dict[str, DataFrame]:
         """Store the build's tables, then run all checks over them and store
         the failure report beside them (``quality_report``)."""
