@@ -9,6 +9,7 @@ from nightledger.llm.contamination import find_passages
 from nightledger.llm.labelled import held_out
 from nightledger.llm.mixing import mix_sources
 from nightledger.llm.quality import quality_score, train_quality
+from nightledger.llm.repeated_spans import remove_repeated_spans
 from nightledger.llm.sharding import shard_documents
 from nightledger.llm.text_rules import apply_rules
 from nightledger.llm.toxicity import toxicity_score, train_toxicity
@@ -88,3 +89,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rules for hosts and paths or by the words in it."""
     return filter_urls(_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier run of twenty, and a digest of the others."""
+    return (remove_repeated_spans(_table(spark, sf_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
