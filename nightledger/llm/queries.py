@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.llm.contamination import find_passages
 from nightledger.llm.labelled import held_out
 from nightledger.llm.mixing import mix_sources
+from nightledger.llm.near_duplicates import find_near_duplicates
 from nightledger.llm.quality import quality_score, train_quality
 from nightledger.llm.repeated_spans import remove_repeated_spans
 from nightledger.llm.sharding import shard_documents
@@ -95,3 +96,8 @@ def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier run of twenty, and a digest of the others."""
     return (remove_repeated_spans(_table(spark, sf_dir, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing three quarters of their five-word shingles."""
+    return find_near_duplicates(_table(spark, sf_dir, "documents"))
