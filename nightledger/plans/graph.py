@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.operators.components import connected_components
+
 
 def listing_links(clean_listings: DataFrame, clean_calendar: DataFrame) -> DataFrame:
     """Bipartite memberships (listing_id, group): hosts and reservations as groups."""
@@ -21,44 +23,15 @@ def listing_links(clean_listings: DataFrame, clean_calendar: DataFrame) -> DataF
     return links.join(sizes.select("grp"), "grp", "left_semi")
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame,
-                         max_iterations: int = 100) -> DataFrame:
-    """Label every node with the smallest node id reachable through shared groups.
-
-    Min-label propagation over the bipartite node-group graph: each round a
-    group takes the smallest label of its members and each node the smallest
-    label of its groups. Both steps are grouped aggregates (partial
-    aggregation folds a huge group map-side) and an equi-join. Each round's
-    labels are checkpointed to the shared folder, so the lineage stays one
-    round long and a lost executor recomputes at most one round. Stops when
-    a round changes no label.
-    """
-    # Both inputs are read every round, so they are checkpointed once first.
-    labels = nodes.select("listing_id", F.col("listing_id").alias("label")).distinct().checkpoint()
-    members = memberships.select("listing_id", "grp").checkpoint()
-    for _ in range(max_iterations):
-        group_min = (members.join(labels, "listing_id")
-                     .groupBy("grp").agg(F.min("label").alias("glabel")))
-        offered = (members.join(group_min, "grp")
-                   .groupBy("listing_id").agg(F.min("glabel").alias("offer")))
-        new = (labels.join(offered, "listing_id", "left")
-               .select("listing_id", F.least("label", F.coalesce("offer", "label"))
-                       .alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "listing_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "listing_id", F.col("label").alias("component_id"), "component_size")
-
-
 def listing_link_components(clean_listings: DataFrame, clean_calendar: DataFrame) -> DataFrame:
     """Components of all listing ids in either table."""
     nodes = (clean_listings.select("listing_id")
              .unionByName(clean_calendar.select("listing_id")).distinct())
-    return connected_components(nodes, listing_links(clean_listings, clean_calendar))
+    # Members of a group are linked through its smallest listing, one link each.
+    members = listing_links(clean_listings, clean_calendar)
+    first = members.groupBy("grp").agg(F.min("listing_id").alias("first"))
+    found = connected_components(members.join(first, "grp").select("listing_id", "first"))
+    labels = nodes.join(found, nodes["listing_id"] == found["node"], "left").select(
+        "listing_id", F.coalesce("component", "listing_id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("listing_id", "component_id", "component_size")
