@@ -20,6 +20,8 @@ BANDS, ROWS = 48, 4
 _BINS = BANDS * ROWS
 _DONORS = mix(np.arange(4096 * _BINS, dtype=np.uint64) + np.uint64(1)).reshape(4096, _BINS) % np.uint64(_BINS)
 _LEAF = 64
+#: Up to so many clustered documents (16 bytes each) are sent to where the texts are; beyond, texts are shuffled.
+_SENT_ROWS = 2_000_000
 
 
 def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,7 +231,10 @@ def find_near_duplicates(documents: DataFrame, n: int = 5, similarity: tuple[int
     met = postings.join(common, "band", "left_semi").join(chosen.select("id", "sketch"), "id")
     likely = (in_blocks(met, "band", group_limit).groupBy(F.pmod("block", F.lit(parts)))
               .applyInArrow(_likely_links, "a long, b long").distinct())
-    clusters = connected_components(likely).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    clusters = write_table(connected_components(likely).select(
+        F.col("node").alias("id"), F.col("component").alias("cluster")), f"{folder}/clusters")
+    if clusters.count() <= _SENT_ROWS:
+        clusters = F.broadcast(clusters)
 
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
