@@ -15,8 +15,8 @@ from nightledger.llm.words import SPACES, mix, run_hashes, word_slices
 #: Windows are dealt out by the smallest hash among their runs of so many words. Neighbouring
 #: windows mostly share it, so they travel together as one path.
 _INNER = 8
-_WINDOWS_AT_ONCE = 4_000_000
-_BYTES_PER_PART = 16 << 20
+_WINDOWS_AT_ONCE = 1_500_000
+_BYTES_PER_PART = 8 << 20
 _PATHS = "part int, documents binary, starts binary, lengths binary, edges binary"
 _SPANS = "document long, start int, length int"
 
@@ -61,7 +61,7 @@ def _repeats(documents: np.ndarray, starts: np.ndarray, edges: np.ndarray) -> tu
 def _edges(batches: Iterator[pa.RecordBatch], window: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Every window of words as an edge, packed into paths for each part.
 
-    Edges that occur earlier among the same few million are settled here, so a passage with very many
+    Edges that occur earlier among the same million or more are settled here, so a passage with very many
     copies leaves a task once. They pass on as paths without edges.
     """
     held: list[tuple] = []
