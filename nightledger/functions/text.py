@@ -19,10 +19,10 @@ _JSON_STRING = (r'"[^"\\\x00-\x1F]*+'
 _JSON_WS = r"[ \t\n\r]*+"
 # A whole JSON array whose elements are all strings (RFC 8259 white space).
 JSON_STRING_ARRAY = (rf"^{_JSON_WS}\[{_JSON_WS}(?:{_JSON_STRING}{_JSON_WS}"
-                     rf"(?:,{_JSON_WS}{_JSON_STRING}{_JSON_WS})*+)?\]{_JSON_WS}$")
+                     rf"(?:,{_JSON_WS}{_JSON_STRING}{_JSON_WS})*+)?\]{_JSON_WS}\z")
 
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # First number in free text, e.g. "1.5 shared baths" -> 1.5.
 FIRST_NUMBER = r"[0-9]+[.]?[0-9]*"

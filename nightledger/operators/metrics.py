@@ -71,6 +71,8 @@ def rank_by_value(df: DataFrame, group: Sequence[str], value: str,
     from nightledger.session import shared_folder
 
     shared_folder(df.sparkSession)
+    # Ranks join back on the value itself, so both sides must see the same sums.
+    df = df.checkpoint()
     gcols = list(group)
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*gcols, value).agg(F.count(F.lit(1)).alias("_c")))

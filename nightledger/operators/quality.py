@@ -39,15 +39,3 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataF
 def check_rows(df: DataFrame, violation: Column) -> DataFrame:
     """Rows for which a boolean rule is true (NULL never violates)."""
     return df.where(F.coalesce(violation, F.lit(False)))
-
-
-def count_failures(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Count the rows violating each rule in a single pass over ``df``.
-
-    Returns one row per rule: (check_name, failures).
-    """
-    aggs = [F.count_if(F.coalesce(rule, F.lit(False))).alias(name)
-            for name, rule in rules.items()]
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{name}', `{name}`" for name in rules)
-    return wide.selectExpr(f"stack({len(rules)}, {stack}) AS (check_name, failures)")

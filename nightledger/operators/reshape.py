@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import flag_name
 
-# Spark's own pivot refuses more distinct values than this; so do we.
-MAX_PIVOT_VALUES = 10_000
-
 
 def explode_distinct(df: DataFrame, keys: Sequence[str], list_col: str,
                      value_name: str) -> DataFrame:
@@ -59,33 +56,24 @@ def standardize_values(df: DataFrame, value_col: str, rules: Sequence[Rule]) ->
     return df.select(*others, F.explode(mapped).alias(value_col)).select(*df.columns)
 
 
-def value_domain(df: DataFrame, value_col: str,
-                 limit: int = MAX_PIVOT_VALUES) -> list[str]:
-    """Sorted distinct non-NULL values of a column, for building pivot columns.
-
-    This is the only driver-side collect of the pipeline and it is bounded:
-    more than ``limit`` distinct values raise instead of flooding the driver.
-    """
-    rows = (df.where(F.col(value_col).isNotNull())
-              .select(value_col).distinct()
-              .limit(limit + 1)
-              .collect())
-    if len(rows) > limit:
-        raise ValueError(f"{value_col} has more than {limit} distinct values to pivot")
+def value_domain(df: DataFrame, value_col: str) -> list[str]:
+    """Sorted distinct non-NULL values of a column, for naming pivot columns."""
+    rows = df.where(F.col(value_col).isNotNull()).select(value_col).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
-def check_flag_names(values: Sequence[str], reserved: Sequence[str] = ()) -> dict[str, str]:
-    """Map each value to its flag column name, failing on any collision."""
-    names: dict[str, str] = {}
-    taken = {r: f"column {r!r}" for r in reserved}
+def flag_columns(values: Sequence[str], reserved: Sequence[str] = ()) -> dict[str, list[str]]:
+    """The values behind each flag column; those that share a name share the flag.
+
+    A name that is reserved for another column fails.
+    """
+    columns: dict[str, list[str]] = {}
     for v in values:
         name = flag_name(v)
-        if name in taken:
-            raise ValueError(f"flag column {name!r} for value {v!r} collides with {taken[name]}")
-        taken[name] = f"value {v!r}"
-        names[v] = name
-    return names
+        if name in reserved:
+            raise ValueError(f"flag column {name!r} for value {v!r} collides with another column")
+        columns.setdefault(name, []).append(v)
+    return columns
 
 
 def pivot_flags(df: DataFrame, keys: Sequence[str], value_col: str,
@@ -96,17 +84,17 @@ def pivot_flags(df: DataFrame, keys: Sequence[str], value_col: str,
     A flag is true when the group holds the value, false when the group holds
     only other values, NULL when the group holds only NULLs. The comparison is
     exact (case-sensitive); columns are named by :func:`flag_name` in sorted
-    value order. The group's values are gathered once into a set (partial
+    value order, and values with the same name share a column. The group's values are gathered once into a set (partial
     aggregation map-side) and each flag is a lookup, so hundreds of flags do
     not mean hundreds of aggregate buffers.
     """
     if values is None:
         values = value_domain(df, value_col)
-    names = check_flag_names(values, reserved=[*keys, *reserved])
+    columns = flag_columns(values, reserved=[*keys, *reserved])
     grouped = df.groupBy(*keys).agg(
         F.collect_set(value_col).alias("_values"),
         F.count(value_col).alias("_non_null"))
     has_any = F.col("_non_null") > 0
-    flags = [F.when(has_any, F.array_contains("_values", F.lit(v))).alias(names[v])
-             for v in values]
+    flags = [F.when(has_any, F.arrays_overlap("_values", F.array(*[F.lit(v) for v in shared])))
+             .alias(name) for name, shared in columns.items()]
     return grouped.select(*keys, *flags)

@@ -36,6 +36,11 @@ def day_revenue():
     return F.when(is_reserved(), F.col("nightly_price")).otherwise(F.lit(0.0))
 
 
+def priced_revenue():
+    """Revenue of one listing-day, 0 for a reserved day with no price."""
+    return F.coalesce(day_revenue(), F.lit(0.0))
+
+
 def month_of(c: str):
     return F.trunc(F.col(c), "month")
 
@@ -180,7 +185,7 @@ def neighborhood_month_kpis(daily: DataFrame, clean: DataFrame) -> DataFrame:
     g = rows.groupBy(month_of("calendar_date").alias("month"), "host_neighborhood").agg(
         F.count(F.lit(1)).alias("listing_days"),
         F.count_if(is_reserved()).alias("reserved_days"),
-        F.sum(day_revenue()).alias("revenue"))
+        F.sum(priced_revenue()).alias("revenue"))
     return g.select(
         "month", "host_neighborhood", "listing_days", "reserved_days", "revenue",
         (F.col("reserved_days") / F.col("listing_days")).alias("occupancy"),
@@ -200,13 +205,13 @@ def host_portfolio_summary(daily: DataFrame, clean: DataFrame) -> DataFrame:
     per_listing = daily.groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("listing_days"),
         F.count_if(is_reserved()).alias("reserved_days"),
-        F.sum(day_revenue()).alias("revenue"))
+        F.sum(priced_revenue()).alias("revenue"))
     g = (held.join(per_listing, "listing_id", "left")
              .groupBy("host_id").agg(
                  F.count(F.lit(1)).alias("listings"),
                  F.coalesce(F.sum("listing_days"), F.lit(0)).cast("long").alias("listing_days"),
                  F.coalesce(F.sum("reserved_days"), F.lit(0)).cast("long").alias("reserved_days"),
-                 F.sum("revenue").alias("revenue")))
+                 F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
     since = (clean.where(F.col("host_id").isNotNull())
                   .groupBy("host_id").agg(F.min("host_since").alias("host_since")))
     return g.join(since, "host_id", "left").select(
@@ -225,7 +230,7 @@ def weekend_price_premium(daily: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def listing_revenue(daily: DataFrame) -> DataFrame:
-    return daily.groupBy("listing_id").agg(F.sum(day_revenue()).alias("revenue"))
+    return daily.groupBy("listing_id").agg(F.sum(priced_revenue()).alias("revenue"))
 
 
 def top_revenue_listings_per_neighborhood(daily: DataFrame, clean: DataFrame,
@@ -259,7 +264,7 @@ def daily_market_summary(daily: DataFrame) -> DataFrame:
         F.count_if(F.col("is_available")).alias("available"),
         F.count_if(is_reserved()).alias("reserved"),
         F.avg("nightly_price").alias("avg_price"),
-        F.sum(day_revenue()).alias("revenue"))
+        F.sum(priced_revenue()).alias("revenue"))
 
 
 def listing_revenue_ranking_by_month(daily: DataFrame, clean: DataFrame) -> DataFrame:
@@ -270,7 +275,7 @@ def listing_revenue_ranking_by_month(daily: DataFrame, clean: DataFrame) -> Data
     in one task (see :func:`rank_by_value`).
     """
     monthly = daily.groupBy("listing_id", month_of("calendar_date").alias("month")).agg(
-        F.sum(day_revenue()).alias("revenue"))
+        F.sum(priced_revenue()).alias("revenue"))
     rows = monthly.join(listing_neighborhoods(clean), "listing_id", "left").select(
         "month", "host_neighborhood", "listing_id", "revenue")
     return rank_by_value(rows, ["month", "host_neighborhood"], "revenue")
@@ -330,11 +335,11 @@ def monthly_revenue_by_amenity(daily: DataFrame, day_amenities: DataFrame) -> Da
     """For each amenity and month: revenue of the days that have it and its share."""
     days = daily.select("listing_id", "calendar_date", "reservation_count", "nightly_price")
     totals = days.groupBy(month_of("calendar_date").alias("revenue_month")).agg(
-        F.sum(day_revenue()).alias("month_revenue"))
+        F.sum(priced_revenue()).alias("month_revenue"))
     with_amen = days.join(day_amenities.select("listing_id", "calendar_date", "amenity"),
                           ["listing_id", "calendar_date"], "inner")
     g = with_amen.groupBy(month_of("calendar_date").alias("revenue_month"), "amenity").agg(
-        F.sum(day_revenue()).alias("revenue_with"),
+        F.sum(priced_revenue()).alias("revenue_with"),
         F.count_if(is_reserved()).alias("reserved_days_with"))
     return (g.join(totals, "revenue_month", "left")
             .select("revenue_month", "amenity", "revenue_with", "reserved_days_with",

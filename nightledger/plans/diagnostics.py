@@ -48,9 +48,9 @@ def calendar_conflicting_days(clean_calendar: DataFrame) -> DataFrame:
         _count_rows().alias("row_count"),
         (F.bool_or(F.col("is_available")) & F.bool_or(~F.col("is_available")))
         .alias("_mixed"),
-        F.countDistinct("nightly_price").alias("distinct_prices"),
-        F.countDistinct("minimum_nights").alias("distinct_minimum_nights"),
-        F.countDistinct("maximum_nights").alias("distinct_maximum_nights"))
+        F.size(F.collect_set("nightly_price")).cast("long").alias("distinct_prices"),
+        F.size(F.collect_set("minimum_nights")).cast("long").alias("distinct_minimum_nights"),
+        F.size(F.collect_set("maximum_nights")).cast("long").alias("distinct_maximum_nights"))
     g = g.withColumn("mixed_availability", F.coalesce("_mixed", F.lit(False))).drop("_mixed")
     return g.where(F.col("mixed_availability") | (F.col("distinct_prices") > 1)
                    | (F.col("distinct_minimum_nights") > 1)
@@ -130,9 +130,8 @@ def late_arriving_rows(calendar: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit("amenity_changes").alias("table_name"), F.col("change_at").alias("event_time"),
         "extracted_at",
         (F.col("extracted_at") > F.col("change_at") + F.expr("INTERVAL 7 DAYS")).alias("late"))
-    delay_days = F.floor((F.unix_micros(F.col("extracted_at").cast("timestamp"))
-                          - F.unix_micros(F.col("event_time").cast("timestamp")))
-                         / F.lit(86_400_000_000)).cast("int")
+    # Both are without a zone, so their difference doesn't depend on the session's.
+    delay_days = F.extract(F.lit("DAY"), F.col("extracted_at") - F.col("event_time")).cast("int")
     return (cal.unionByName(chg)
             .groupBy("table_name", F.trunc(F.to_date("event_time"), "month").alias("event_month"))
             .agg(_count_rows().alias("total_rows"),
@@ -199,28 +198,3 @@ def calendar_latest_extract(calendar: DataFrame) -> DataFrame:
          .groupBy("listing_id", "date")
          .agg(F.max_by(F.struct(*cols), F.col("extracted_at")).alias("_r")))
     return g.select("listing_id", "date", *[F.col("_r")[c].alias(c) for c in cols])
-
-
-
-def vanished_reservations(calendar: DataFrame) -> DataFrame:
-    """Reservation ids a listing-day showed in some extract but not in its
-    latest extract: bookings cancelled or moved after they were exported.
-
-    The daily rollup keeps every id any extract showed, so these still count
-    as reserved nights there; this lists them with the last extract that
-    showed them and the day's latest extract. Both are per listing-day
-    aggregates joined on (listing, day), so the multi-unit listing's many
-    rows per day fold map-side.
-    """
-    rows = (calendar.where(F.col("listing_id").isNotNull() & F.col("date").isNotNull())
-            .select("listing_id", F.col("date").alias("calendar_date"),
-                    sentinel_to_int("reservation_id").alias("reservation_id"), "extracted_at"))
-    latest = rows.groupBy("listing_id", "calendar_date").agg(
-        F.max("extracted_at").alias("latest_extract_at"))
-    seen = (rows.where(F.col("reservation_id").isNotNull())
-            .groupBy("listing_id", "calendar_date", "reservation_id")
-            .agg(F.max("extracted_at").alias("last_seen_at")))
-    return (seen.join(latest, ["listing_id", "calendar_date"])
-            .where(F.col("last_seen_at") < F.col("latest_extract_at"))
-            .select("listing_id", "calendar_date", "reservation_id", "last_seen_at",
-                    "latest_extract_at"))

@@ -575,8 +575,3 @@ def day_status_by_neighborhood_month(spark, base_dir):
 def nightly_price_outliers(spark, base_dir):
     """Listing-days priced far from the listing's median (robust MAD score)."""
     return A.nightly_price_outliers(_p(spark, base_dir).calendar_daily)
-
-
-def vanished_reservations(spark, base_dir):
-    """Reservation ids an earlier extract showed for a day but its latest extract does not."""
-    return D.vanished_reservations(_p(spark, base_dir).calendar)

@@ -23,14 +23,6 @@ def _d(value) -> F.Column:
     return F.lit(str(value)).cast("date")
 
 
-def _segment(clean: DataFrame) -> DataFrame:
-    """One market segment per listing id: room kind and neighborhood of any row."""
-    return clean.groupBy("listing_id").agg(
-        F.first("host_neighborhood", ignorenulls=True).alias("seg_neighborhood"),
-        F.bool_or("is_entire_property").alias("seg_entire"),
-        F.max("listing_price").alias("seg_listing_price"))
-
-
 def _blend(value: F.Column, n: F.Column, prior: F.Column, strength: float) -> F.Column:
     """Shrink a group mean toward its prior: (n*value + k*prior) / (n + k)."""
     n = F.coalesce(n, F.lit(0))
@@ -74,11 +66,12 @@ def booking_probability(core: DataFrame, daily: DataFrame, cutoff=CUTOFF,
 
 
 def nightly_price(core: DataFrame, daily: DataFrame, cutoff=CUTOFF, score_end=SCORE_END,
-                  recent_days: int = 60, strength: float = 5.0) -> DataFrame:
+                  half_life: float = 20.0, strength: float = 5.0) -> DataFrame:
     """Predicted nightly price for listing-days from ``cutoff`` on.
 
-    The estimate is the listing's median price over its last ``recent_days``
-    of training history times its weekday factor, shrunk toward the
+    The estimate is the listing's median price over all training days, in which
+    a day's weight halves every ``half_life`` days before the cutoff but never
+    vanishes, times the listing's weekday factor, shrunk toward the
     neighborhood median when the listing has little history, and falling back
     to the listing's advertised price, then the neighborhood, then the market.
     """
@@ -86,9 +79,11 @@ def nightly_price(core: DataFrame, daily: DataFrame, cutoff=CUTOFF, score_end=SC
                         & F.col("nightly_price").isNotNull())
              .select("listing_id", "calendar_date", "nightly_price", "host_neighborhood",
                      "listing_price"))
-    recent = train.where(F.col("calendar_date") >= F.date_sub(_d(cutoff), recent_days))
-    per_listing = recent.groupBy("listing_id").agg(
-        F.median("nightly_price").alias("m_l"), F.count(F.lit(1)).alias("n_l"))
+    age = F.datediff(_d(cutoff), "calendar_date")
+    weight = F.ceil(1000 * F.pow(F.lit(0.5), age / half_life)).cast("long")
+    per_listing = train.withColumn("weight", weight).groupBy("listing_id").agg(
+        F.percentile("nightly_price", F.lit(0.5), F.col("weight")).alias("m_l"),
+        (F.sum("weight") / 1000).alias("n_l"))
     dow_ratio = (train.groupBy("listing_id").agg(F.avg("nightly_price").alias("_avg_l"))
                  .join(train, "listing_id")
                  .groupBy("listing_id", F.dayofweek("calendar_date").alias("dow"))

@@ -128,7 +128,7 @@ mart_flags AS (
 ),
 revenue_days AS (
   SELECT *, reservation_count > 0 AS reserved,
-    CASE WHEN reservation_count > 0 THEN nightly_price ELSE 0.0 END AS revenue
+    CASE WHEN reservation_count > 0 THEN coalesce(nightly_price, 0.0) ELSE 0.0 END AS revenue
   FROM calendar_daily
 ),
 listing_nb AS (
@@ -460,7 +460,7 @@ per AS (
 SELECT h.host_id, count(*) AS listings,
   CAST(coalesce(sum(p.listing_days), 0) AS BIGINT) AS listing_days,
   CAST(coalesce(sum(p.reserved_days), 0) AS BIGINT) AS reserved_days,
-  sum(p.revenue) AS revenue, any_value(s.host_since) AS host_since
+  coalesce(sum(p.revenue), 0.0) AS revenue, any_value(s.host_since) AS host_since
 FROM held h LEFT JOIN per p ON h.listing_id = p.listing_id LEFT JOIN since s ON h.host_id = s.host_id
 GROUP BY h.host_id"""
 
@@ -619,22 +619,6 @@ s AS (
 )
 SELECT * FROM s WHERE robust_score > 5.0"""
 
-VANISHED_RESERVATIONS_SQL = """
-WITH r AS (
-  SELECT listing_id, date AS calendar_date, extracted_at,
-    TRY_CAST(NULLIF(NULLIF(regexp_replace(trim(reservation_id, ' '), '[ \t\n\r\f]+', ' ', 'g'), ''), 'NULL') AS INTEGER)
-      AS reservation_id
-  FROM listing_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
-), latest AS (
-  SELECT listing_id, calendar_date, max(extracted_at) AS latest_extract_at FROM r GROUP BY 1, 2
-), seen AS (
-  SELECT listing_id, calendar_date, reservation_id, max(extracted_at) AS last_seen_at
-  FROM r WHERE reservation_id IS NOT NULL GROUP BY 1, 2, 3
-)
-SELECT s.listing_id, s.calendar_date, s.reservation_id, s.last_seen_at, l.latest_extract_at
-FROM seen s JOIN latest l USING (listing_id, calendar_date)
-WHERE s.last_seen_at < l.latest_extract_at"""
-
 LISTING_LINK_COMPONENTS_SQL = STAGING_CTES + """
 , members AS (
   SELECT DISTINCT listing_id, 'h' || CAST(host_id AS VARCHAR) AS grp FROM listings_clean
@@ -658,7 +642,6 @@ FROM reach"""
 
 ORACLE_SQL = {
     "listing_link_components": LISTING_LINK_COMPONENTS_SQL,
-    "vanished_reservations": VANISHED_RESERVATIONS_SQL,
     "day_status_by_neighborhood_month": DAY_STATUS_BY_NEIGHBORHOOD_MONTH_SQL,
     "nightly_price_outliers": NIGHTLY_PRICE_OUTLIERS_SQL,
     "monthly_revenue_by_amenity": MONTHLY_REVENUE_BY_AMENITY_SQL,

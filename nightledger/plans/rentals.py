@@ -31,7 +31,6 @@ from nightledger.operators.reshape import (
     explode_distinct,
     pivot_flags,
     standardize_values,
-    value_domain,
 )
 from nightledger.operators.temporal import point_in_time_join, validity_intervals
 
@@ -347,8 +346,3 @@ def listing_daily_mart(daily: DataFrame, clean: DataFrame, versions: DataFrame,
                                 "amenities_valid_from", "amenities_valid_to")
     return joined.select(*CALENDAR_COLUMNS, *LISTING_COLUMNS, *verif_flags,
                          *VALIDITY_COLUMNS, *amen_flags)
-
-
-def amenity_flag_domain(standardized: DataFrame) -> list[str]:
-    """Sorted standardized amenity values (the mart's amenity columns)."""
-    return value_domain(standardized, "amenity")

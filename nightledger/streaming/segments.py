@@ -26,7 +26,10 @@ class SegmentLog:
     def _read(self, sub: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{sub}")
-        except AnalysisException:
+        except AnalysisException as error:
+            # No folder, or one in which no write was ever finished.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def committed(self) -> DataFrame | None:

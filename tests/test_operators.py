@@ -76,8 +76,10 @@ def test_pivot_flags_null_false_and_collisions(spark):
     got = {r.k: (r.a_b, r.c) for r in pivot_flags(df, ["k"], "v").collect()}
     assert got == {1: (True, True), 2: (False, True), 3: (None, None)}
     clash = spark.createDataFrame([(1, "a b"), (1, "a-b")], "k long, v string")
+    assert pivot_flags(clash.where("v = 'a-b'").union(clash.limit(0)), ["k"], "v", values=["a b", "a-b"]).first().a_b
+    assert pivot_flags(clash, ["k"], "v").columns == ["k", "a_b"]
     with pytest.raises(ValueError):
-        pivot_flags(clash, ["k"], "v")
+        pivot_flags(clash, ["k"], "v", reserved=["a_b"])
 
 
 def test_share_and_top_n(spark):

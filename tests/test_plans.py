@@ -34,7 +34,6 @@ PLAN_JOBS = [
     "future_dated_changes", "pivot_name_collisions", "reservation_listing_conflicts",
     "reservation_lead_time", "calendar_latest_extract", "booking_probability_model",
     "nightly_price_model", "day_status_by_neighborhood_month", "nightly_price_outliers",
-    "vanished_reservations",
 ]
 
 
