@@ -52,11 +52,13 @@ class HostWords:
         known = self.words.get(word)
         return known if known is not None else math.log(10 / max(self.total, 1)) - len(word) * math.log(10)
 
-    def split(self, name: str) -> list[str]:
+    def split(self, name: str, whole: bool = True) -> list[str]:
+        """The likeliest words of a name; the name itself may be one only if ``whole``."""
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             best.append(max((best[start][0] + self.cost(name[start:end]), start)
-                            for start in range(max(0, end - _LONGEST_WORD), end)))
+                            for start in range(max(0, end - _LONGEST_WORD), end)
+                            if whole or end - start < len(name) or len(name) == 1))
         words, end = [], len(name)
         while end:
             start = best[end][1]
@@ -89,7 +91,7 @@ def train_urls(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED, max_words:
     """Learn from all urls, given as columns ``host`` and ``path``.
 
     Words between the delimiters of host names make the dictionary for splitting, together with
-    ``unwanted``. Only words that make up at least one in ``max_words`` of all are kept, which bounds
+    ``unwanted``; names made of an unwanted word and other known ones are no words. Only words that make up at least one in ``max_words`` of all are kept, which bounds
     both models; the counts themselves cover every row.
     """
     names = urls.select(F.explode(F.regexp_extract_all("host", F.lit(r"([^\W\d_]+)"), 1)).alias("word"))
@@ -98,6 +100,11 @@ def train_urls(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED, max_words:
     known = {row["word"]: row["count"] for row in counts.where(F.col("count") * max_words >= total).toLocalIterator()}
     known = {word: known.get(word, 0) + (word in unwanted) for word in {*known, *unwanted}}
     segmenter = HostWords({word: math.log(n / max(total, n)) for word, n in known.items()}, total)
+    # Names that run an unwanted word and others together would hide it if they were words themselves.
+    for name in [x for x in known if x not in unwanted and any(word in x for word in unwanted)]:
+        parts = segmenter.split(name, whole=False)
+        if set(parts) & set(unwanted) and all(part in known for part in parts):
+            del segmenter.words[name]
 
     def words(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         segment = lru_cache(100_000)(segmenter.split)
