@@ -8,6 +8,7 @@ its reservation_count > 0; its revenue is the nightly price when reserved and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from nightledger.operators.metrics import (
     share_of_total,
     top_n_per_group,
 )
-from nightledger.operators.temporal import consecutive_runs, neighbor_values
-from nightledger.plans.rentals import attach_version_flags, version_amenity_flags
+from nightledger.operators.temporal import consecutive_runs, neighbor_values, point_in_time_join
 
 Q2_START = dt.date(2021, 7, 12)
 Q2_END = dt.date(2022, 7, 11)
@@ -51,20 +51,13 @@ def _d(value) -> F.Column:
 
 # ----------------------------------------------------------- mart analyses
 
-def monthly_revenue_by_amenity_flag(core: DataFrame, standardized: DataFrame,
-                                    amenity: str = "air conditioning",
-                                    flag: str | None = None) -> DataFrame:
-    """Monthly revenue split by whether each day's amenity version has an amenity.
+def monthly_revenue_by_amenity_flag(mart: DataFrame, flag: str) -> DataFrame:
+    """Monthly revenue split by an amenity flag of the mart.
 
     Groups are true, false and NULL (no version matched); each row also gets
     the month's total and its share of it, rounded to 2 places.
     """
-    flag = flag or amenity.replace(" ", "_")
-    flags = version_amenity_flags(standardized, {flag: amenity})
-    rows = attach_version_flags(core.select("listing_id", "calendar_date", "reservation_count",
-                                            "nightly_price", "amenities_valid_from",
-                                            "amenities_valid_to"), flags)
-    grouped = (rows.groupBy(month_of("calendar_date").alias("revenue_month"), F.col(flag))
+    grouped = (mart.groupBy(month_of("calendar_date").alias("revenue_month"), F.col(flag))
                .agg(F.sum(day_revenue()).alias("total_revenue")))
     shared = share_of_total(grouped, ["revenue_month"], "total_revenue",
                             "monthly_total_revenue", "perc_monthly_total_rev")
@@ -90,24 +83,18 @@ def avg_price_change_by_neighborhood(core: DataFrame, start=Q2_START, end=Q2_END
             .orderBy(F.col("host_neighborhood").asc_nulls_last()))
 
 
-def longest_possible_stay(core: DataFrame, standardized: DataFrame,
-                          required=("lockbox", "first aid kit")) -> DataFrame:
+def longest_possible_stay(mart: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per listing, its best run of available, equipped days capped by maximum nights.
 
-    Qualifying days are available and have every required amenity in the
-    version valid that day. Runs of consecutive such days are scored by
+    Qualifying days are available and have every required amenity, named by the
+    mart's flag columns, in the version valid that day. Runs of consecutive such days are scored by
     min(run length, first day's maximum nights); the highest score wins per
     listing, ties going to the earliest run.
     """
-    names = {f"_has_{i}": a for i, a in enumerate(required)}
-    flags = version_amenity_flags(standardized, names)
-    rows = attach_version_flags(core.select("listing_id", "calendar_date", "is_available",
-                                            "maximum_nights", "amenities_valid_from",
-                                            "amenities_valid_to"), flags)
     ok = F.col("is_available")
-    for n in names:
-        ok = ok & F.col(n)
-    runs = consecutive_runs(rows.where(ok), "listing_id", "calendar_date", ["maximum_nights"])
+    for flag in required:
+        ok = ok & F.col(flag)
+    runs = consecutive_runs(mart.where(ok), "listing_id", "calendar_date", ["maximum_nights"])
     scored = runs.select(
         "listing_id",
         F.col("run_start").alias("available_from"),
@@ -331,16 +318,22 @@ def approx_distinct_reservations_by_month(clean_calendar: DataFrame,
                  .alias("reservations_est")))
 
 
-def monthly_revenue_by_amenity(daily: DataFrame, day_amenities: DataFrame) -> DataFrame:
-    """For each amenity and month: revenue of the days that have it and its share."""
+def monthly_revenue_by_amenity(daily: DataFrame, standardized: DataFrame) -> DataFrame:
+    """For each amenity and month: revenue of the days that have it and its share.
+
+    Days are summed per amenity version and month before they meet the amenities.
+    """
     days = daily.select("listing_id", "calendar_date", "reservation_count", "nightly_price")
     totals = days.groupBy(month_of("calendar_date").alias("revenue_month")).agg(
         F.sum(priced_revenue()).alias("month_revenue"))
-    with_amen = days.join(day_amenities.select("listing_id", "calendar_date", "amenity"),
-                          ["listing_id", "calendar_date"], "inner")
-    g = with_amen.groupBy(month_of("calendar_date").alias("revenue_month"), "amenity").agg(
-        F.sum(priced_revenue()).alias("revenue_with"),
-        F.count_if(is_reserved()).alias("reserved_days_with"))
+    version = ["listing_id", "valid_from", "valid_to"]
+    amenities = standardized.where(F.col("amenity").isNotNull()).select(*version, "amenity").distinct()
+    sums = (point_in_time_join(days, amenities.select(*version).distinct(), "listing_id", "calendar_date",
+                               how="inner", bucket_name="revenue_month")
+            .groupBy(*version, "revenue_month").agg(
+                F.sum(priced_revenue()).alias("_revenue"), F.count_if(is_reserved()).alias("_reserved")))
+    g = sums.join(amenities, version).groupBy("revenue_month", "amenity").agg(
+        F.sum("_revenue").alias("revenue_with"), F.sum("_reserved").alias("reserved_days_with"))
     return (g.join(totals, "revenue_month", "left")
             .select("revenue_month", "amenity", "revenue_with", "reserved_days_with",
                     "month_revenue",

@@ -109,7 +109,7 @@ def check_review_dates(clean: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- the report
 
-# Column rules per model: not-NULL columns and boolean accepted-values columns.
+# Rules per model. Those with a job of their own that lists the rows have its name.
 NOT_NULL = {
     "listings_clean": ["listing_id", "host_id"],
     "calendar_clean": ["listing_id", "calendar_date", "is_available"],
@@ -124,12 +124,7 @@ NOT_NULL = {
     "calendar_daily": ["listing_id", "calendar_date", "is_available", "reservation_count"],
     "listing_daily_mart": ["listing_id", "calendar_date", "is_available", "reservation_count"],
 }
-ACCEPTED_BOOLEAN = {
-    "listings_clean": ["is_entire_property", "is_private_room"],
-    "calendar_clean": ["is_available"],
-    "calendar_daily": ["is_available"],
-    "listing_daily_mart": ["is_available"],
-}
+ROOM_TYPES = ["entire home/apt", "private room", "shared room", "hotel room"]
 UNIQUE = {
     "listings_clean": ["listing_id"],
     "amenity_history": ["snapshot_key"],
@@ -137,32 +132,44 @@ UNIQUE = {
     "listings_enriched": ["listing_id"],
 }
 ROW_RULES = {
-    "amenities_wide": {"assert_amenity_validity_dates": interval_order_rule},
-    "calendar_daily": {"assert_max_one_daily_reservation": single_reservation_rule,
-                       "assert_valid_night_limits": night_limits_rule},
-    "listings_clean": {"assert_valid_listing_metrics": listing_metrics_rule,
-                       "assert_valid_review_dates": review_dates_rule},
+    "amenities_wide": {"check_interval_order": interval_order_rule},
+    "calendar_daily": {"check_single_reservation": single_reservation_rule,
+                       "check_night_limits": night_limits_rule},
+    "listings_clean": {"check_listing_metrics": listing_metrics_rule,
+                       "check_review_dates": review_dates_rule},
 }
 GRAIN = {
-    "calendar_daily": ("assert_int_calendar_listing_daily_unique",
-                       ["listing_id", "calendar_date"]),
-    "listing_daily_mart": ("assert_mart_listings_daily_unique",
-                           ["listing_id", "calendar_date"]),
+    "calendar_daily": ("check_daily_grain", ["listing_id", "calendar_date"]),
+    "listing_daily_mart": ("check_mart_grain", ["listing_id", "calendar_date"]),
 }
 
 
-def quality_report(models: dict[str, DataFrame]) -> DataFrame:
+def unknown_codes(models: dict[str, DataFrame], listings: DataFrame, calendar: DataFrame) -> list[DataFrame]:
+    """Rows per flag column that come from a raw code or room type which the flag can't express."""
+    rooms = check_rows(listings.where(F.col("id").isNotNull()), ~F.lower(F.trim("room_type")).isin(ROOM_TYPES))
+    codes = check_rows(calendar.where(F.col("listing_id").isNotNull() & F.col("date").isNotNull()),
+                       ~F.col("available").isin("t", "f"))
+    days = codes.select("listing_id", F.col("date").alias("calendar_date")).distinct()
+    found = [("listings_clean", "is_entire_property", rooms), ("listings_clean", "is_private_room", rooms),
+             ("calendar_clean", "is_available", codes)]
+    found += [(model, "is_available", models[model].join(days, ["listing_id", "calendar_date"], "left_semi"))
+              for model in ("calendar_daily", "listing_daily_mart")]
+    return [rows.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(model).alias("model"), F.lit(f"accepted_values_{column}").alias("check_name"), "failures")
+        for model, column, rows in found]
+
+
+def quality_report(models: dict[str, DataFrame], listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Failure count of each of the 53 checks: (model, check_name, failures).
 
     ``models`` maps model names to DataFrames (ideally stored tables, so each
-    model is read rather than recomputed by every check).
+    model is read rather than recomputed by every check); ``listings`` and
+    ``calendar`` are the raw tables, which still hold the codes behind flags.
     """
-    parts: list[DataFrame] = []
+    parts = unknown_codes(models, listings, calendar)
     for model in NOT_NULL:
         df = models[model]
         rules = {f"not_null_{c}": F.col(c).isNull() for c in NOT_NULL[model]}
-        for c in ACCEPTED_BOOLEAN.get(model, []):
-            rules[f"accepted_values_{c}"] = F.col(c).isNotNull() & ~F.col(c).isin(True, False)
         for name, rule in ROW_RULES.get(model, {}).items():
             rules[name] = rule()
         aggs = [F.count_if(F.coalesce(r, F.lit(False))).alias(n) for n, r in rules.items()]
@@ -181,7 +188,7 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
     overlap = check_interval_overlap(models["amenities_wide"]).agg(
         F.count(F.lit(1)).alias("failures")).select(
         F.lit("amenities_wide").alias("model"),
-        F.lit("assert_amenity_periods_do_not_overlap").alias("check_name"), "failures")
+        F.lit("check_interval_overlap").alias("check_name"), "failures")
     parts.append(overlap)
     out = parts[0]
     for p in parts[1:]:

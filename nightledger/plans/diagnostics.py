@@ -83,8 +83,7 @@ def amenity_gap_days(daily: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF)
                       & (F.col("calendar_date") <= F.lit(str(as_of)).cast("date")))
                .select("listing_id", "calendar_date"))
     versions = history.select("listing_id", "valid_from", "valid_to").distinct()
-    covered = point_in_time_join(in_span, versions, "listing_id", "calendar_date", how="left_semi")
-    gaps = in_span.join(covered, ["listing_id", "calendar_date"], "left_anti")
+    gaps = point_in_time_join(in_span, versions, "listing_id", "calendar_date", how="left_anti")
     # The next change after a gap day. Starts are first folded per listing and
     # day (the earliest start of the day, and the earliest one after its
     # midnight), so the per-listing time line below holds at most one start
@@ -100,11 +99,11 @@ def amenity_gap_days(daily: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF)
     later_days = starts.select("listing_id", "calendar_date",
                                F.lit(None).cast("timestamp_ntz").alias("_same_day"),
                                F.lit(0).alias("_kind"), "_first")
-    # Start rows of a gap's own day sort before it, so "following" means a later day.
-    w = (Window.partitionBy("listing_id").orderBy("calendar_date", "_kind")
-         .rowsBetween(1, Window.unboundedFollowing))
+    # Latest day first, a gap before the start rows of its own day: the last start seen is the next one.
+    w = (Window.partitionBy("listing_id").orderBy(F.desc("calendar_date"), F.desc("_kind"))
+         .rowsBetween(Window.unboundedPreceding, -1))
     line = same_day.unionByName(later_days).withColumn(
-        "_next_day_start", F.first("_first", ignorenulls=True).over(w))
+        "_next_day_start", F.last("_first", ignorenulls=True).over(w))
     return line.where(F.col("_kind") == 1).select(
         "listing_id", "calendar_date",
         F.coalesce("_same_day", "_next_day_start").alias("next_change_at"))

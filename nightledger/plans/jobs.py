@@ -1,22 +1,42 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw
-tables (``listings``, ``listing_calendar``, ``amenity_changes`` as Parquet)
-and returns a DataFrame. Jobs whose output must be stored write it under the
+tables (``listings``, ``listing_calendar``, ``amenity_changes`` and, for jobs on
+units, ``unit_calendar`` as Parquet) and returns a DataFrame. Jobs whose output must be stored write it under the
 session's shared folder (``spark.checkpoint.dir``) and return the stored table.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.plans import analyses as A
+from nightledger.plans import bookings as B
 from nightledger.plans import checks as C
 from nightledger.plans import diagnostics as D
 from nightledger.plans import rentals as R
 from nightledger.session import new_run_folder
 from nightledger.sources.raw import read_raw
-from nightledger.sources.tables import write_partitioned, write_table
+from nightledger.sources.tables import publish_view, write_partitioned, write_table
+
+#: The relations that a build stores: the column that splits their files, if any, and those that sort them.
+STORED = {
+    "amenity_history": ("valid_from", ["listing_id"]),
+    "calendar_daily": ("calendar_date", ["listing_id"]),
+    "amenities_wide": (None, []),
+    "verifications_wide": (None, []),
+    "listings_enriched": (None, ["listing_id", "host_id"]),
+    "listing_daily_mart": ("calendar_date", ["listing_id"]),
+}
+
+
+def store(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write one of the stored relations in its layout and read it back."""
+    partition_by, cluster_by = STORED[name]
+    if partition_by:
+        return write_partitioned(df, f"{folder}/{name}", partition_by, cluster_by)
+    return write_table(df, f"{folder}/{name}", cluster_by)
 
 
 class Pipeline:
@@ -102,6 +122,11 @@ class Pipeline:
         return R.listing_daily_mart_core(self.calendar_daily, self.listings_clean,
                                          self.amenity_versions)
 
+    def mart_with_flags(self, flags: dict[str, str]) -> DataFrame:
+        """The mart's fixed columns and a flag column for each named amenity."""
+        return R.listing_daily_mart_core(self.calendar_daily, self.listings_clean,
+                                         R.version_amenity_flags(self.amenities_standardized, flags))
+
     @cached_property
     def listing_day_amenities(self) -> DataFrame:
         return R.listing_day_amenities(self.calendar_daily, self.amenities_standardized)
@@ -125,20 +150,16 @@ class Pipeline:
         """
         folder = folder or new_run_folder(self.spark, "build")
         out: dict[str, DataFrame] = {}
-        out["amenity_history"] = write_table(self.amenity_history, f"{folder}/amenity_history")
-        out["calendar_daily"] = write_partitioned(self.calendar_daily, f"{folder}/calendar_daily",
-                                                  "calendar_date", ["listing_id"])
+        out["amenity_history"] = store(self.amenity_history, "amenity_history", folder)
+        out["calendar_daily"] = store(self.calendar_daily, "calendar_daily", folder)
         self._use_stored(out, "amenity_history", "calendar_daily",
                          stale=("amenities_long", "amenities_standardized", "amenity_versions",
                                 "mart_core", "listing_day_amenities"))
-        out["amenities_wide"] = write_table(self.amenities_wide, f"{folder}/amenities_wide")
-        out["verifications_wide"] = write_table(self.verifications_wide,
-                                                f"{folder}/verifications_wide")
+        out["amenities_wide"] = store(self.amenities_wide, "amenities_wide", folder)
+        out["verifications_wide"] = store(self.verifications_wide, "verifications_wide", folder)
         self._use_stored(out, "amenities_wide", "verifications_wide", stale=("listings_enriched",))
-        out["listings_enriched"] = write_table(self.listings_enriched,
-                                               f"{folder}/listings_enriched")
-        out["listing_daily_mart"] = write_partitioned(
-            self.full_mart(), f"{folder}/listing_daily_mart", "calendar_date", ["listing_id"])
+        out["listings_enriched"] = store(self.listings_enriched, "listings_enriched", folder)
+        out["listing_daily_mart"] = store(self.full_mart(), "listing_daily_mart", folder)
         return out
 
     def _use_stored(self, stored: dict[str, DataFrame], *names: str, stale=()) -> None:
@@ -150,14 +171,19 @@ class Pipeline:
             self.__dict__.pop(name, None)
 
     def build(self, folder: str | None = None) -> dict[str, DataFrame]:
-        """Store the build's tables, then run all checks over them and store
-        the failure report beside them (``quality_report``)."""
+        """Store the build's tables and publish them, then run all checks over
+        them and store the failure report beside them (``quality_report``)."""
         folder = folder or new_run_folder(self.spark, "build")
         out = self.materialize(folder)
-        out["quality_report"] = write_table(C.quality_report(self.models(out)),
+        models = self.publish(out)
+        out["quality_report"] = write_table(C.quality_report(models, self.listings, self.calendar),
                                             f"{folder}/quality_report")
         return out
 
+    def publish(self, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Let SQL in this session read all twelve models by name; a later build takes the names over."""
+        return {name: publish_view(df, name) for name, df in self.models(built).items()}
+
     def models(self, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """All twelve models, stored ones taken from ``built``."""
         return {
@@ -199,8 +225,7 @@ def amenity_changes_clean(spark, base_dir):
 
 def amenity_history(spark, base_dir):
     """Amenity versions with validity bounds, stored as a table."""
-    df = _p(spark, base_dir).amenity_history
-    return write_table(df, f"{new_run_folder(spark, 'amenity_history')}/table")
+    return store(_p(spark, base_dir).amenity_history, "amenity_history", new_run_folder(spark, "history"))
 
 
 def amenities_long(spark, base_dir):
@@ -235,9 +260,7 @@ def listings_enriched(spark, base_dir):
 
 def calendar_daily(spark, base_dir):
     """Daily calendar rollup, stored partitioned by calendar_date."""
-    df = _p(spark, base_dir).calendar_daily
-    return write_partitioned(df, f"{new_run_folder(spark, 'calendar_daily')}/table",
-                             "calendar_date", ["listing_id"])
+    return store(_p(spark, base_dir).calendar_daily, "calendar_daily", new_run_folder(spark, "calendar"))
 
 
 def listing_daily_mart_core(spark, base_dir):
@@ -263,13 +286,32 @@ def quality_report(spark, base_dir):
     return _p(spark, base_dir).build()["quality_report"]
 
 
+def published_relations(spark, base_dir):
+    """Store and publish all models, then list them as SQL finds them by name."""
+    p = _p(spark, base_dir)
+    found = []
+    for name in p.publish(p.materialize()):
+        partition_by, cluster_by = STORED.get(name, (None, []))
+        found.append(spark.table(name).agg(
+            F.countDistinct("listing_id").alias("listing_count"), F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("relation_name"), F.lit(name in STORED).alias("stored"),
+            F.lit(partition_by).cast("string").alias("partition_by"),
+            (F.array(*map(F.lit, cluster_by)) if cluster_by else F.lit(None)).cast("array<string>").alias("cluster_by"),
+            "listing_count", "row_count"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def amenity_flag_mart_wide(spark, base_dir):
+    """The full mart with all flag columns, stored and published as ``amenity_flag_mart_wide``."""
+    return publish_view(_p(spark, base_dir).materialize()["listing_daily_mart"], "amenity_flag_mart_wide")
+
+
 # ----------------------------------------------------------------- analyses
 
 def monthly_revenue_by_air_conditioning(spark, base_dir):
     """Monthly revenue split by whether the day's amenity version has air conditioning, with shares of the month."""
-    p = _p(spark, base_dir)
-    return A.monthly_revenue_by_amenity_flag(p.mart_core, p.amenities_standardized,
-                                             "air conditioning", "air_conditioning")
+    mart = _p(spark, base_dir).mart_with_flags({"air_conditioning": "air conditioning"})
+    return A.monthly_revenue_by_amenity_flag(mart, "air_conditioning")
 
 
 def avg_price_change_by_neighborhood(spark, base_dir):
@@ -279,8 +321,8 @@ def avg_price_change_by_neighborhood(spark, base_dir):
 
 def longest_possible_stay(spark, base_dir):
     """Per listing, the longest bookable stay in a run of available days with lockbox and first aid kit."""
-    p = _p(spark, base_dir)
-    return A.longest_possible_stay(p.mart_core, p.amenities_standardized)
+    mart = _p(spark, base_dir).mart_with_flags({"lockbox": "lockbox", "first_aid_kit": "first aid kit"})
+    return A.longest_possible_stay(mart, ["lockbox", "first_aid_kit"])
 
 
 def price_change_by_listing(spark, base_dir):
@@ -390,7 +432,7 @@ def calendar_coverage_gaps(spark, base_dir):
 def monthly_revenue_by_amenity(spark, base_dir):
     """Per amenity and month, revenue of the days having it and its share of the month."""
     p = _p(spark, base_dir)
-    return A.monthly_revenue_by_amenity(p.calendar_daily, p.listing_day_amenities)
+    return A.monthly_revenue_by_amenity(p.calendar_daily, p.amenities_standardized)
 
 
 def approx_price_quantiles(spark, base_dir):
@@ -404,6 +446,38 @@ def approx_distinct_reservations_by_month(spark, base_dir):
     return A.approx_distinct_reservations_by_month(_p(spark, base_dir).calendar_clean)
 
 
+def listing_unit_occupancy(spark, base_dir):
+    """Per unit of a multi-unit listing: nights listed, nights reserved and occupancy."""
+    return B.listing_unit_occupancy(read_raw(spark, base_dir, "unit_calendar"))
+
+
+def reservation_revenue_reconciliation(spark, base_dir):
+    """Per listing, revenue by stay against revenue by day and what is counted twice."""
+    return B.reservation_revenue_reconciliation(_p(spark, base_dir).calendar_daily)
+
+
+def month_close_restatement(spark, base_dir):
+    """Per month, bookings and revenue as known at its close and today."""
+    return B.month_close_restatement(_p(spark, base_dir).calendar)
+
+
+def booking_pace_by_stay_month(spark, base_dir):
+    """Nights on the books per stay month, at the start of every month."""
+    return B.booking_pace_by_stay_month(_p(spark, base_dir).calendar)
+
+
+def bookable_week_supply(spark, base_dir):
+    """Listings bookable for seven nights, and the week's price, per check-in date and neighborhood."""
+    p = _p(spark, base_dir)
+    return B.bookable_week_supply(p.calendar_daily, p.listings_clean)
+
+
+def amenity_addition_lift(spark, base_dir):
+    """Per amenity, occupancy against the market before and after listings added it."""
+    p = _p(spark, base_dir)
+    return B.amenity_addition_lift(p.amenity_changes_clean, p.calendar_daily)
+
+
 # ------------------------------------------------------------------- checks
 
 def check_listing_host_not_null(spark, base_dir):

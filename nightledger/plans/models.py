@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.session import shared_folder
+
 CUTOFF = dt.date(2022, 4, 1)
 SCORE_END = dt.date(2022, 7, 11)
 
@@ -37,18 +39,19 @@ def booking_probability(core: DataFrame, daily: DataFrame, cutoff=CUTOFF,
     rate per segment, per listing, and per listing and weekday, each shrunk
     toward the level above it.
     """
+    shared_folder(core.sparkSession)
+    # One stored table of sums per listing and weekday; everything else comes from it.
     train = (core.where(F.col("calendar_date") < _d(cutoff))
-             .select("listing_id", "calendar_date", "host_neighborhood", "is_entire_property",
-                     (F.col("reservation_count") > 0).cast("double").alias("y")))
+             .groupBy("listing_id", "host_neighborhood", F.dayofweek("calendar_date").alias("dow"))
+             .agg(F.count_if(F.col("reservation_count") > 0).alias("y"), F.count(F.lit(1)).alias("n"))
+             .checkpoint())
+    rate, n = F.sum("y") / F.sum("n"), F.sum("n")
     # The market-wide rate is one number, read once as a literal.
-    p0 = train.agg(F.avg("y")).first()[0]
-    seg = train.groupBy("host_neighborhood").agg(F.avg("y").alias("p_seg"),
-                                                 F.count(F.lit(1)).alias("n_seg"))
+    p0 = train.agg(rate).first()[0]
+    seg = train.groupBy("host_neighborhood").agg(rate.alias("p_seg"), n.alias("n_seg"))
     per_listing = train.groupBy("listing_id").agg(
-        F.avg("y").alias("p_l"), F.count(F.lit(1)).alias("n_l"),
-        F.first("host_neighborhood", ignorenulls=True).alias("host_neighborhood"))
-    per_dow = train.groupBy("listing_id", F.dayofweek("calendar_date").alias("dow")).agg(
-        F.avg("y").alias("p_ld"), F.count(F.lit(1)).alias("n_ld"))
+        rate.alias("p_l"), n.alias("n_l"), F.min("host_neighborhood").alias("host_neighborhood"))
+    per_dow = train.groupBy("listing_id", "dow").agg(rate.alias("p_ld"), n.alias("n_ld"))
     scored = (daily.where((F.col("calendar_date") >= _d(cutoff))
                           & (F.col("calendar_date") <= _d(score_end)))
               .select("listing_id", "calendar_date").distinct()
@@ -75,37 +78,34 @@ def nightly_price(core: DataFrame, daily: DataFrame, cutoff=CUTOFF, score_end=SC
     neighborhood median when the listing has little history, and falling back
     to the listing's advertised price, then the neighborhood, then the market.
     """
-    train = (core.where((F.col("calendar_date") < _d(cutoff))
-                        & F.col("nightly_price").isNotNull())
-             .select("listing_id", "calendar_date", "nightly_price", "host_neighborhood",
-                     "listing_price"))
+    shared_folder(core.sparkSession)
     age = F.datediff(_d(cutoff), "calendar_date")
     weight = F.ceil(1000 * F.pow(F.lit(0.5), age / half_life)).cast("long")
-    per_listing = train.withColumn("weight", weight).groupBy("listing_id").agg(
-        F.percentile("nightly_price", F.lit(0.5), F.col("weight")).alias("m_l"),
-        (F.sum("weight") / 1000).alias("n_l"))
-    dow_ratio = (train.groupBy("listing_id").agg(F.avg("nightly_price").alias("_avg_l"))
-                 .join(train, "listing_id")
-                 .groupBy("listing_id", F.dayofweek("calendar_date").alias("dow"))
-                 .agg(F.avg(F.col("nightly_price") / F.nullif(F.col("_avg_l"), F.lit(0.0)))
-                      .alias("f_ld")))
-    nb = train.groupBy("host_neighborhood").agg(F.median("nightly_price").alias("m_nb"))
-    m0 = train.agg(F.median("nightly_price")).first()[0]
-    attrs = train.groupBy("listing_id").agg(
-        F.first("host_neighborhood", ignorenulls=True).alias("host_neighborhood"),
-        F.max("listing_price").alias("listing_price"))
+    # One stored table of how often each listing had a price on a weekday; everything else comes from it.
+    train = (core.where((F.col("calendar_date") < _d(cutoff)) & F.col("nightly_price").isNotNull())
+             .groupBy("listing_id", "host_neighborhood", F.dayofweek("calendar_date").alias("dow"), "nightly_price")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weight"),
+                  F.max("listing_price").alias("listing_price"))
+             .checkpoint())
+    mean = F.sum(F.col("nightly_price") * F.col("n")) / F.sum("n")
+    median = lambda frequency: F.percentile("nightly_price", F.lit(0.5), F.col(frequency))
+    per_listing = train.groupBy("listing_id").agg(
+        median("weight").alias("m_l"), (F.sum("weight") / 1000).alias("n_l"), mean.alias("_avg_l"),
+        F.min("host_neighborhood").alias("host_neighborhood"), F.max("listing_price").alias("listing_price"))
+    per_dow = train.groupBy("listing_id", "dow").agg(mean.alias("_avg_ld"))
+    nb = train.groupBy("host_neighborhood").agg(median("n").alias("m_nb"))
+    m0 = train.agg(median("n")).first()[0]
     scored = (daily.where((F.col("calendar_date") >= _d(cutoff))
                           & (F.col("calendar_date") <= _d(score_end))
                           & F.col("nightly_price").isNotNull())
               .select("listing_id", "calendar_date").distinct()
               .withColumn("dow", F.dayofweek("calendar_date")))
     s = (scored.withColumn("m0", F.lit(m0).cast("double"))
-         .join(attrs, "listing_id", "left")
-         .join(nb, "host_neighborhood", "left")
          .join(per_listing, "listing_id", "left")
-         .join(dow_ratio, ["listing_id", "dow"], "left"))
+         .join(nb, "host_neighborhood", "left")
+         .join(per_dow, ["listing_id", "dow"], "left"))
     prior = F.coalesce(F.col("listing_price"), F.col("m_nb"), F.col("m0"))
     base = _blend(F.col("m_l"), F.col("n_l"), prior, strength)
-    pred = base * F.coalesce(F.col("f_ld"), F.lit(1.0))
+    pred = base * F.coalesce(F.try_divide(F.col("_avg_ld"), F.nullif(F.col("_avg_l"), F.lit(0.0))), F.lit(1.0))
     return s.select("listing_id", "calendar_date",
                     F.greatest(F.coalesce(pred, F.lit(0.0)), F.lit(0.0)).alias("predicted_price"))

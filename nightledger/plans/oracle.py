@@ -640,7 +640,90 @@ LISTING_LINK_COMPONENTS_SQL = STAGING_CTES + """
 SELECT listing_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
 FROM reach"""
 
+LISTING_UNIT_OCCUPANCY_SQL = """
+SELECT listing_id, unit_id, count(*) AS listed_nights,
+  CAST(count(*) FILTER (WHERE booked) AS BIGINT) AS reserved_nights,
+  count(*) FILTER (WHERE booked) / count(*) AS occupancy
+FROM (SELECT listing_id, unit_id, date, bool_or(TRY_CAST(trim(reservation_id) AS INTEGER) IS NOT NULL) AS booked
+      FROM unit_calendar WHERE listing_id IS NOT NULL AND unit_id IS NOT NULL AND date IS NOT NULL
+      GROUP BY ALL)
+GROUP BY listing_id, unit_id"""
+
+RESERVATION_REVENUE_RECONCILIATION_SQL = STAGING_CTES + """
+SELECT listing_id, sum(coalesce(nightly_price, 0)) AS day_revenue,
+  sum(coalesce(nightly_price, 0) * reservation_count) AS stay_revenue,
+  sum(coalesce(nightly_price, 0) * (reservation_count - 1)) AS double_counted,
+  count(*) FILTER (WHERE reservation_count > 1) AS multi_reservation_days
+FROM calendar_daily WHERE reservation_count > 0 GROUP BY listing_id"""
+
+_STATE_OF_DAYS = """
+  SELECT listing_id, date AS day,
+    coalesce(list_sort(list(DISTINCT TRY_CAST(trim(reservation_id) AS INTEGER))
+      FILTER (WHERE TRY_CAST(trim(reservation_id) AS INTEGER) IS NOT NULL)), []) AS ids, max(price) AS price
+  FROM listing_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL"""
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH final AS ({_STATE_OF_DAYS} GROUP BY ALL),
+closing AS ({_STATE_OF_DAYS} AND extracted_at < date_trunc('month', date) + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT CAST(date_trunc('month', f.day) AS DATE) AS month,
+  count(*) FILTER (WHERE len(c.ids) > 0) AS closing_reserved_days,
+  count(*) FILTER (WHERE len(f.ids) > 0) AS final_reserved_days,
+  coalesce(sum(c.price) FILTER (WHERE len(c.ids) > 0), 0) AS closing_revenue,
+  coalesce(sum(f.price) FILTER (WHERE len(f.ids) > 0), 0) AS final_revenue,
+  count(*) FILTER (WHERE c.day IS NULL OR c.ids <> f.ids OR c.price IS DISTINCT FROM f.price) AS restated_days
+FROM final f LEFT JOIN closing c ON f.listing_id = c.listing_id AND f.day = c.day GROUP BY 1"""
+
+BOOKING_PACE_BY_STAY_MONTH_SQL = """
+WITH extracts AS (
+  SELECT listing_id, date, TRY_CAST(trim(reservation_id) AS INTEGER) AS reservation_id, extracted_at
+  FROM listing_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
+    AND TRY_CAST(trim(reservation_id) AS INTEGER) IS NOT NULL),
+nights AS (SELECT date_trunc('month', date) AS stay_month, min(extracted_at) AS known
+           FROM extracts GROUP BY listing_id, date, reservation_id),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(extracted_at)),
+             date_trunc('month', max(extracted_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS as_of FROM extracts)
+SELECT CAST(stay_month AS DATE) AS stay_month, CAST(as_of AS DATE) AS as_of,
+  count(*) FILTER (WHERE known < as_of) AS nights_on_books,
+  count(*) FILTER (WHERE known < as_of) / count(*) AS share_of_final
+FROM nights, months GROUP BY ALL HAVING count(*) FILTER (WHERE known < as_of) > 0"""
+
+BOOKABLE_WEEK_SUPPLY_SQL = STAGING_CTES + """
+, weeks AS (
+  SELECT a.listing_id, a.calendar_date AS check_in,
+    CASE WHEN count(b.nightly_price) = 7 THEN sum(b.nightly_price) END AS price
+  FROM calendar_daily a JOIN calendar_daily b ON a.listing_id = b.listing_id
+    AND b.calendar_date BETWEEN a.calendar_date AND a.calendar_date + 6
+  WHERE coalesce(a.minimum_nights, 7) <= 7 AND coalesce(a.maximum_nights, 7) >= 7
+  GROUP BY 1, 2 HAVING count(*) FILTER (WHERE b.is_available) = 7)
+SELECT check_in, host_neighborhood, count(*) AS bookable_listings, min(price) AS lowest_price,
+  median(price) AS median_price
+FROM weeks LEFT JOIN listing_nb USING (listing_id) GROUP BY 1, 2"""
+
+AMENITY_ADDITION_LIFT_SQL = STAGING_CTES + """
+, states AS (SELECT listing_id, valid_from AS change_at, list(DISTINCT amenity) AS has
+             FROM amenities_standardized GROUP BY 1, 2),
+steps AS (SELECT listing_id, change_at, has, lag(has) OVER (PARTITION BY listing_id ORDER BY change_at) AS had FROM states),
+additions AS (SELECT listing_id, change_at, CAST(change_at AS DATE) AS day,
+                unnest(list_filter(has, lambda x: NOT list_contains(had, x))) AS amenity
+              FROM steps WHERE had IS NOT NULL),
+excess AS (SELECT listing_id, calendar_date, CAST(reservation_count > 0 AS INTEGER)
+             - avg(CAST(reservation_count > 0 AS INTEGER)) OVER (PARTITION BY calendar_date) AS x
+           FROM calendar_daily),
+sides AS (SELECT a.listing_id, change_at, amenity, sum(x) FILTER (WHERE calendar_date < day) AS b,
+            count(*) FILTER (WHERE calendar_date < day) AS nb, sum(x) FILTER (WHERE calendar_date > day) AS a,
+            count(*) FILTER (WHERE calendar_date > day) AS na
+          FROM additions a JOIN excess e ON a.listing_id = e.listing_id
+            AND calendar_date BETWEEN day - 28 AND day + 28 GROUP BY 1, 2, 3)
+SELECT amenity, count(*) AS additions, sum(b) / sum(nb) AS excess_before, sum(a) / sum(na) AS excess_after,
+  sum(a) / sum(na) - sum(b) / sum(nb) AS lift
+FROM sides WHERE nb > 0 AND na > 0 GROUP BY amenity"""
+
 ORACLE_SQL = {
+    "listing_unit_occupancy": LISTING_UNIT_OCCUPANCY_SQL,
+    "reservation_revenue_reconciliation": RESERVATION_REVENUE_RECONCILIATION_SQL,
+    "month_close_restatement": MONTH_CLOSE_RESTATEMENT_SQL,
+    "booking_pace_by_stay_month": BOOKING_PACE_BY_STAY_MONTH_SQL,
+    "bookable_week_supply": BOOKABLE_WEEK_SUPPLY_SQL,
+    "amenity_addition_lift": AMENITY_ADDITION_LIFT_SQL,
     "listing_link_components": LISTING_LINK_COMPONENTS_SQL,
     "day_status_by_neighborhood_month": DAY_STATUS_BY_NEIGHBORHOOD_MONTH_SQL,
     "nightly_price_outliers": NIGHTLY_PRICE_OUTLIERS_SQL,

@@ -9,6 +9,7 @@ calendar day, joined to the listing and the amenity version valid that day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,8 +100,11 @@ def listings_clean(listings: DataFrame) -> DataFrame:
     )
 
 
-def calendar_clean(calendar: DataFrame) -> DataFrame:
-    """Type raw calendar rows; rows without listing or date are dropped, repeats kept."""
+def calendar_clean(calendar: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Type raw calendar rows; rows without listing or date are dropped, repeats kept.
+
+    Raw columns named in ``keep`` follow unchanged.
+    """
     return calendar.where(F.col("listing_id").isNotNull() & F.col("date").isNotNull()).select(
         F.col("listing_id"),
         F.col("date").alias("calendar_date"),
@@ -109,6 +113,7 @@ def calendar_clean(calendar: DataFrame) -> DataFrame:
         F.col("price").alias("nightly_price"),
         F.col("minimum_nights"),
         F.col("maximum_nights"),
+        *keep,
     )
 
 
@@ -252,7 +257,7 @@ def _listing_block(clean: DataFrame) -> DataFrame:
 
 def listing_daily_mart_core(daily: DataFrame, clean: DataFrame,
                             versions: DataFrame) -> DataFrame:
-    """The mart's 31 fixed columns.
+    """The mart's 31 fixed columns, then any further columns of the versions.
 
     Each listing-day joins every listings row of its id (left, on the key) and
     every amenity version valid at its midnight (left, point in time), so
@@ -262,12 +267,12 @@ def listing_daily_mart_core(daily: DataFrame, clean: DataFrame,
     sort-merges otherwise.
     """
     with_listing = daily.join(_listing_block(clean), "listing_id", "left")
-    v = versions.select("listing_id",
-                        F.col("valid_from").alias("amenities_valid_from"),
-                        F.col("valid_to").alias("amenities_valid_to"))
+    v = (versions.withColumnRenamed("valid_from", "amenities_valid_from")
+                 .withColumnRenamed("valid_to", "amenities_valid_to"))
+    flags = [c for c in versions.columns if c not in ("listing_id", "valid_from", "valid_to")]
     joined = point_in_time_join(with_listing, v, "listing_id", "calendar_date",
                                 "amenities_valid_from", "amenities_valid_to")
-    return joined.select(*MART_FIXED_COLUMNS)
+    return joined.select(*MART_FIXED_COLUMNS, *flags)
 
 
 def listing_day_amenities(daily: DataFrame, standardized: DataFrame,

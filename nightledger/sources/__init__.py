@@ -4,7 +4,6 @@ from nightledger.sources.raw import (
     RAW_SCHEMAS,
     load_csv,
     read_raw,
-    read_raw_tables,
 )
 from nightledger.sources.tables import (
     read_table,
@@ -12,5 +11,5 @@ from nightledger.sources.tables import (
     write_table,
 )
 
-__all__ = ["RAW_SCHEMAS", "load_csv", "read_raw", "read_raw_tables",
+__all__ = ["RAW_SCHEMAS", "load_csv", "read_raw",
            "read_table", "write_partitioned", "write_table"]

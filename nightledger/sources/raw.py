@@ -1,4 +1,4 @@
-"""The three raw exports: declared schemas and readers.
+"""The raw exports: declared schemas and readers.
 
 Parquet is the storage format of choice; CSV exports are read with a declared
 schema (no inference pass) and strict header checking.
@@ -43,6 +43,10 @@ CALENDAR_SCHEMA = T.StructType([
     T.StructField("extracted_at", T.TimestampNTZType()),
 ])
 
+# The calendar of multi-unit listings, which tells their units apart.
+UNIT_CALENDAR_SCHEMA = T.StructType(
+    [CALENDAR_SCHEMA["listing_id"], T.StructField("unit_id", T.LongType()), *CALENDAR_SCHEMA.fields[1:]])
+
 AMENITY_CHANGES_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()),
     T.StructField("change_at", T.TimestampNTZType()),
@@ -53,6 +57,7 @@ AMENITY_CHANGES_SCHEMA = T.StructType([
 RAW_SCHEMAS = {
     "listings": LISTINGS_SCHEMA,
     "listing_calendar": CALENDAR_SCHEMA,
+    "unit_calendar": UNIT_CALENDAR_SCHEMA,
     "amenity_changes": AMENITY_CHANGES_SCHEMA,
 }
 
@@ -67,11 +72,6 @@ def read_raw(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """All three raw tables keyed by name."""
-    return {name: read_raw(spark, base_dir, name) for name in RAW_SCHEMAS}
-
-
 def with_text_columns(schema: T.StructType, columns: list[str] | tuple[str, ...]) -> T.StructType:
     """The schema with the named columns pinned to text (e.g. currency cells
     or ids holding the word NULL), so loading keeps them exactly as written."""

@@ -6,19 +6,30 @@ than recomputing from raw, and a lost executor only costs a file re-read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 
+def write_table(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Store a relation in full as Parquet at a new path and read it back.
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Store a relation in full as Parquet at a new path and read it back."""
+    With ``cluster_by`` the rows are sorted by these columns inside each file.
+    """
+    if cluster_by:
+        df = df.hint("rebalance", cluster_by[0]).sortWithinPartitions(*cluster_by)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str,
-                      cluster_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                      cluster_by: Sequence[str] = ()) -> DataFrame:
     """Store a relation partitioned by one column, rows clustered inside files.
 
+    A timestamp column is split by month; its exact bounds in the files' statistics
+    let filters on it skip the others.
+
     The ``rebalance`` hint hash-partitions rows on the partition column and
     lets adaptive execution split an oversized partition value over several
     tasks and merge small ones, so each task writes few, well-sized files per
@@ -27,16 +38,17 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str,
     gives tight min/max statistics for pushdown. The read back keeps the
     original column order and types.
     """
-    keys = [partition_by, *cluster_by]
-    (df.hint("rebalance", partition_by)
-       .sortWithinPartitions(*keys)
-       .write.mode("errorifexists")
-       .partitionBy(partition_by)
-       .parquet(path))
-    back = df.sparkSession.read.parquet(path)
-    # Partition discovery infers the partition column's type; pin it back.
-    types = dict(df.dtypes)
-    return back.select(*[back[c].cast(types[c]).alias(c) for c in df.columns])
+    part, rows = partition_by, df
+    if dict(df.dtypes)[partition_by].startswith("timestamp"):
+        part = f"{partition_by}_month"
+        rows = df.withColumn(part, F.trunc(partition_by, "month"))
+    (rows.hint("rebalance", part)
+         .sortWithinPartitions(part, *cluster_by)
+         .write.mode("errorifexists")
+         .partitionBy(part)
+         .parquet(path))
+    # The schema is given, so an empty relation, which has no files, can be read too.
+    return df.sparkSession.read.schema(rows.schema).parquet(path).select(*df.columns)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

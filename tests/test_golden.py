@@ -133,7 +133,7 @@ def test_daily_and_mart(built):
 
 
 def test_monthly_revenue(built):
-    got = [tuple(r) for r in A.monthly_revenue_by_amenity_flag(built["core"], built["std"]).collect()]
+    got = [tuple(r) for r in A.monthly_revenue_by_amenity_flag(built["mart"], "air_conditioning").collect()]
     assert got == [
         (D(2021, 7, 1), False, 30.0, 200.0, 15.0),
         (D(2021, 7, 1), True, 120.0, 200.0, 60.0),
@@ -147,7 +147,7 @@ def test_monthly_revenue(built):
 def test_price_change_and_longest_stay(built):
     assert [tuple(r) for r in A.avg_price_change_by_neighborhood(built["core"]).collect()] == \
         [("Back Bay", 20.0)]
-    assert [tuple(r) for r in A.longest_possible_stay(built["core"], built["std"]).collect()] == \
+    assert [tuple(r) for r in A.longest_possible_stay(built["mart"], ["lockbox", "first_aid_kit"]).collect()] == \
         [(1, D(2021, 7, 12), D(2021, 7, 14), 3, 2, 2)]
 
 
