@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -17,15 +18,36 @@ class SegmentLog:
     after the segment is complete. Readers see only committed attempts (the
     first committed attempt of each batch), so a write interrupted by a lost
     executor or driver is invisible and the batch simply runs again.
+
+    With a ``key`` column and the rows' ``schema``, files are split by a hash of the
+    key into ``buckets`` folders, so a small batch reads only those of its keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str | None = None,
+                 schema: StructType | None = None, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key, self.schema, self.buckets = key, schema, buckets
+
+    def _bucket(self, column: str):
+        return F.pmod(F.hash(column), F.lit(self.buckets)).alias("bucket")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.key:
+            rows.select("*", self._bucket(self.key)).hint("rebalance", "bucket") \
+                .write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        else:
+            rows.write.mode("errorifexists").parquet(path)
 
-    def _read(self, sub: str) -> DataFrame | None:
+    def _read(self, sub: str, *folders: str) -> DataFrame | None:
+        """Rows under a folder; ``folders`` are the columns that come from folder names."""
+        reader = self.spark.read
+        if folders and self.schema:
+            # A bucketed write without rows leaves no file to infer the schema from.
+            names = ", ".join([*folders, "bucket int"])
+            reader = reader.schema(StructType(self.schema.fields + StructType.fromDDL(names).fields))
         try:
-            return self.spark.read.parquet(f"{self.root}/{sub}")
+            return reader.parquet(f"{self.root}/{sub}")
         except AnalysisException as error:
             # No folder, or one in which no write was ever finished.
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
@@ -50,8 +72,7 @@ class SegmentLog:
         if self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
-        rows.write.mode("errorifexists").parquet(
-            f"{self.root}/segments/batch_id={batch_id}/attempt={attempt}")
+        self._write(rows, f"{self.root}/segments/batch_id={batch_id}/attempt={attempt}")
         marker = self.spark.range(1).select(F.lit(attempt).alias("_marker"))
         marker.write.mode("errorifexists").parquet(
             f"{self.root}/commits/batch_id={batch_id}/attempt={attempt}")
@@ -67,14 +88,25 @@ class SegmentLog:
         if not newest:
             return None, -1
         upto, attempt = newest[0]["upto"], newest[0]["attempt"]
-        base = self.spark.read.parquet(f"{self.root}/base/upto={upto}/attempt={attempt}")
-        return base, upto
+        return self._read(f"base/upto={upto}/attempt={attempt}", "batch_id long"), upto
 
-    def read(self) -> DataFrame | None:
+    def read(self, keys: DataFrame | None = None) -> DataFrame | None:
         """All committed rows with their ``batch_id``: the newest base snapshot
-        plus the committed segments of later batches."""
+        plus the committed segments of later batches.
+
+        With ``keys``, a table of one column, rows in buckets without any of them are left out.
+        """
+        rows = self._committed_rows()
+        if rows is None or not self.key:
+            return rows
+        if keys is not None:
+            touched = keys.select(self._bucket(keys.columns[0])).distinct().collect()
+            rows = rows.where(F.col("bucket").isin([row.bucket for row in touched]))
+        return rows.drop("bucket")
+
+    def _committed_rows(self) -> DataFrame | None:
         base, upto = self._base()
-        segs = self._read("segments")
+        segs = self._read("segments", "batch_id long", "attempt string")
         done = self.committed()
         later = None
         if segs is not None and done is not None:
@@ -97,8 +129,7 @@ class SegmentLog:
         upto = rows.agg(F.max("batch_id")).first()[0]
         attempt = uuid.uuid4().hex
         folded = fold(rows).withColumn("batch_id", F.lit(upto).cast("long"))
-        folded.write.mode("errorifexists").parquet(
-            f"{self.root}/base/upto={upto}/attempt={attempt}")
+        self._write(folded, f"{self.root}/base/upto={upto}/attempt={attempt}")
         marker = self.spark.range(1).select(F.lit(attempt).alias("_marker"))
         marker.write.mode("errorifexists").parquet(
             f"{self.root}/base_commits/upto={upto}/attempt={attempt}")

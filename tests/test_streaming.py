@@ -3,6 +3,7 @@ stop and restart, a replayed batch and a compaction."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -85,3 +86,25 @@ def test_incremental_mart_with_compaction_equals_full_build(spark):
     mart.apply_batch(1, lst_parts[1], cal_parts[1], chg_parts[1])
     want = Pipeline(spark, folder).mart_core
     assert normalize_rows(mart.read().collect()) == normalize_rows(want.collect())
+
+
+def test_small_batches_read_their_buckets_and_add_flags(spark):
+    from nightledger.sources.raw import AMENITY_CHANGES_SCHEMA, CALENDAR_SCHEMA, LISTINGS_SCHEMA
+    from nightledger.streaming.mart_refresh import IncrementalMart
+    day, seen = dt.date(2022, 1, 5), dt.datetime(2022, 1, 1)
+    no_listings = spark.createDataFrame([], LISTINGS_SCHEMA)
+    no_changes = spark.createDataFrame([], AMENITY_CHANGES_SCHEMA)
+    no_days = spark.createDataFrame([], CALENDAR_SCHEMA)
+    days = spark.createDataFrame([(i, day, "t", "NULL", 1.0, 1, 9, seen) for i in range(40)], CALENDAR_SCHEMA)
+    mart = IncrementalMart(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    mart.apply_batch(0, no_listings, days, no_changes)
+    mart.apply_batch(1, no_listings, no_days, spark.createDataFrame([(3, seen, '["Pool"]', seen)], AMENITY_CHANGES_SCHEMA))
+    assert "pool" in mart.read_with_flags().columns
+    mart.apply_batch(2, no_listings, no_days, spark.createDataFrame([(4, seen, '["Sauna"]', seen)], AMENITY_CHANGES_SCHEMA))
+    full = mart.read_with_flags()
+    assert full.count() == 40 and full.where("pool").first().listing_id == 3 and full.where("sauna").first().listing_id == 4
+    log = mart.calendar.log
+    some = log.read(spark.createDataFrame([(3,)], "listing_id long"))
+    assert some.where("listing_id = 3").count() == 1 and some.count() < 40
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
