@@ -56,12 +56,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document its shard and its place there, with the size and checksum of its text.
 
-    Returns the documents with these columns; they replace any of the same names.
+    Returns the documents with these columns; they replace any of the same names. Rows that repeat
+    both id and text count as copies of one document.
     """
     shards = shard_documents(docs, SHARDS)
     own = [name for name in docs.columns if name not in shards.columns]
-    rows = docs.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("dealt_id"), F.struct(*own).alias("document"))
-    return (shards.join(rows, F.col("doc_id").eqNullSafe(F.col("dealt_id")))
+    # Ids alone don't tell rows with a null id apart. Nulls inside a struct are equal.
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    rows = (docs.select(F.struct("doc_id", checksum).alias("dealt"), F.struct(*own).alias("document"))
+            .dropDuplicates(["dealt"]))
+    return (shards.withColumn("dealt", F.struct("doc_id", "text_crc32")).join(rows, "dealt")
             .select(*shards.columns, "document.*"))
 
 
