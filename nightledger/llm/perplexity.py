@@ -1,137 +1,205 @@
-"""Word-pair language model with modified Kneser-Ney smoothing, counted by Spark over all documents."""
+"""Word-pair language model with modified Kneser-Ney smoothing over all words and word pairs of a corpus.
+
+The model is never in one place. Documents are cut into parts of about a million words. Each part
+sends its different words and pairs to shards by hash, which add up the counts of all parts and
+answer each part with the totals of what it asked for. So memory depends on the size of a part and
+of a shard, not on the corpus, and a frequent pair is sent once per part, not once per text.
+"""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from nightledger.llm.words import SPACES, Words, word_slices
-from nightledger.session import new_run_folder
-from nightledger.sources.tables import write_table
+from nightledger.llm.words import SPACES, run_hashes, word_slices
 
-#: Number 0 stands before a text's first word, 1 for every word outside the vocabulary.
-START, UNKNOWN, FIRST_WORD = 0, 1, 2
-_FLUSH = 4_000_000
+_PART_WORDS = 1 << 21
+_SHARD_WORDS = 1 << 21
+#: Rows of the table of sums by word: different words before it, occurrences before another word, those
+#: in pairs that count by themselves, its pairs of these seen once, twice and more often, and exactly 3 and 4 times.
+_SUMS = 8
 
 
-def _counted(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBatch]:
-    """Sum equal keys over a few million words before they leave the task."""
-    held, size = [], 0
+def _pack(values: np.ndarray) -> tuple[int, str, bytes]:
+    """Compress numbers with their first bytes together, then their second ones and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values), values.dtype.str, pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    def flush():
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        for at in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000].view(np.int64)),
-                                              pa.array(counts[at : at + 100_000])], ["key", "n"])
 
-    for batch in batches:
-        for _, words in word_slices(batch.column(0), SPACES):
-            held.append(keys_of(words))
-            size += len(held[-1])
-            if size >= _FLUSH:
-                yield from flush()
-                held, size = [], 0
-    if held:
-        yield from flush()
-
-
-@dataclass
-class PairModel:
-    """Sorted arrays of word hashes and of word pairs, with the terms of their probabilities.
-
-    ``pairs`` are kept pairs as first * 2^32 + second word number, ``direct`` what each adds to the
-    probability of its second word. ``backoff`` is, by first word, the weight of ``continuation``,
-    the chance of a word to follow whatever word; ``unseen`` spreads the chance of unknown words
-    over the different ones that the documents hold.
-    """
+def _unpack(packed: tuple[int, str, bytes]) -> np.ndarray:
+    size, kind, data = packed
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(size)
+
+
+class Part:
+    """Some texts as numbers of their words in ``words``; 0 stands before each text's first word."""
+
+    def __init__(self, words: np.ndarray, numbers: np.ndarray):
+        self.words, self.numbers = words, numbers
+        at = np.flatnonzero(numbers)
+        self.text = np.cumsum(numbers == 0)[at] - 1
+        self.pairs, index, self.pair, self.pair_counts = np.unique(
+            run_hashes(words[numbers], 2)[at - 1], return_index=True, return_inverse=True, return_counts=True)
+        self.before, self.after = numbers[at[index] - 1], numbers[at[index]]
 
-    vocabulary: np.ndarray
-    pairs: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
-    unseen: float
+    def keys(self) -> np.ndarray:
+        return np.concatenate([self.words, self.pairs])
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        return word_numbers(self.vocabulary, hashes)
+    def counts(self) -> np.ndarray:
+        return np.concatenate([np.bincount(self.numbers, minlength=len(self.words)), self.pair_counts])[None]
 
-    def log_perplexity(self, words: Words) -> np.ndarray:
+    def known(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each pair occurs, and whether both of its words occur more than once."""
+        words, pairs = np.split(totals, [len(self.words)])
+        return pairs, (words[self.before] > 1) & (words[self.after] > 1)
+
+    def sums(self, totals: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The sums by word over those pairs that no earlier part has."""
+        n, known = self.known(totals)
+        new = first[len(self.words) :] > 0
+        own = new & known
+        by = lambda word, value: np.bincount(word, value, len(self.words)).astype(np.int64)
+        return np.stack([by(self.after, new), by(self.before, new * n), by(self.before, own * n),
+                         *[by(self.before, own & x) for x in (n == 1, n == 2, n > 2, n == 3, n == 4)]])
+
+    def log_perplexity(self, totals: np.ndarray, sums: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """Mean negative log probability of the words of each text; NaN without words."""
-        counts = np.diff(words.first)
-        if not len(words.hash):
-            return np.full(len(counts), np.nan)
-        numbers = self.numbers(words.hash)
-        before = previous(numbers, words)
-        pairs = (before << 32) + numbers
-        place = np.minimum(np.searchsorted(self.pairs, pairs), max(0, len(self.pairs) - 1))
-        chance = self.backoff[before] * self.continuation[numbers]
-        if len(self.pairs):
-            chance += np.where(self.pairs[place] == pairs, self.direct[place], 0)
-        chance *= np.where(numbers == UNKNOWN, self.unseen, 1)
-        sums = np.concatenate([[0], np.cumsum(-np.log(np.maximum(chance, 1e-30)))])
+        n, known = self.known(totals)
+        n1, n2, n3, n4 = np.maximum(1, whole[[3, 4, 6, 7]])
+        y = n1 / (n1 + 2 * n2)
+        discounts = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.95, 1.9, 2.9])
+        following, occurrences, counted = sums[:3]
+        backoff = 1 - (counted - discounts @ sums[3:6]) / np.maximum(1, occurrences)
+        chance = (known * (n - discounts[np.minimum(n, 3) - 1]) / occurrences[self.before]
+                  + backoff[self.before] * following[self.after] / whole[0])
+        texts = np.count_nonzero(self.numbers == 0)
         with np.errstate(invalid="ignore"):
-            return (sums[words.first[1:]] - sums[words.first[:-1]]) / counts
+            return np.bincount(self.text, -np.log(chance)[self.pair], texts) / np.bincount(self.text, minlength=texts)
+
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put about ``_PART_WORDS`` words of whole texts, and the other columns of their rows, into each part."""
+    rows, hashes, size, made = [], [], 0, 0
 
-def word_numbers(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    if not len(vocabulary):
-        return np.full(len(hashes), UNKNOWN)
-    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[place] == hashes, place + FIRST_WORD, UNKNOWN)
+    def part():
+        words, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+        state = pickle.dumps((pa.Table.from_batches(rows), _pack(words), _pack(numbers.astype(np.int32))))
+        name = made * 1_000_003 + TaskContext.get().partitionId()
+        return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([size]), pa.array([state], pa.binary())],
+                                          ["part", "size", "state"])
+
+    for batch in batches:
+        others = batch.drop_columns(["text"])
+        for at, words in word_slices(batch["text"], SPACES):
+            rows.append(others.slice(at, len(words.first) - 1))
+            hashes.append(np.insert(words.hash, words.first[:-1], 0))
+            size += len(hashes[-1])
+            if size >= _PART_WORDS:
+                yield part()
+                rows, hashes, size, made = [], [], 0, made + 1
+    if rows:
+        yield part()
 
 
-def previous(numbers: np.ndarray, words: Words) -> np.ndarray:
-    """The number before each word, START at the beginning of a text."""
-    before = np.concatenate([[START], numbers[:-1]])
-    before[words.first[:-1][np.diff(words.first) > 0]] = START
-    return before
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def count_pairs(documents: DataFrame, max_words: int = 1 << 16, max_pairs: int = 1 << 22) -> PairModel:
-    """Count words and word pairs of all whole texts and build the model from them.
+def _add_up(asked: RDD, shards: int, partitions: int) -> RDD:
+    """Sum the values of equal keys over all parts and answer each part.
 
-    The vocabulary is the words that occur at least twice and make up at least one in ``max_words``
-    of all words; a pair is kept by itself if it makes up one in ``max_pairs`` of them. So the
-    arrays stay below these sizes whatever the size of the corpus. All counts and the shares of
-    unknown words and pairs come from everything. Null and empty texts add nothing.
+    ``asked`` has a part's name, its different keys and a row of values for each sum. The answer has
+    these rows as totals, and one that is 1 where no other part before has the key; ``_in_order``
+    brings them into the order of the keys.
+    """
+    def deal(item):
+        name, (keys, values) = item
+        shard = _shard_of(keys, shards)
+        order = np.argsort(shard, kind="stable")
+        ends = np.searchsorted(shard[order], np.arange(shards + 1))
+        for k in np.flatnonzero(np.diff(ends)):
+            own = order[ends[k] : ends[k + 1]]
+            yield int(k), (name, _pack(keys[own]), [_pack(row[own]) for row in values])
+
+    def answer(item):
+        shard, parts = item
+        parts = sorted(parts, key=lambda part: part[0])
+        keys = [_unpack(part[1]) for part in parts]
+        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        rows = [np.bincount(place, np.concatenate([_unpack(part[2][k]) for part in parts])).astype(np.int64)[place]
+                for k in range(len(parts[0][2]))]
+        rows.append(np.zeros(len(place), np.int64))
+        rows[-1][first] = 1
+        ends = np.cumsum([0, *map(len, keys)])
+        for part, a, b in zip(parts, ends[:-1], ends[1:], strict=True):
+            yield part[0], (shard, [_pack(row[a:b]) for row in rows])
+
+    return asked.flatMap(deal).groupByKey(partitions).flatMap(answer).groupByKey(partitions)
+
+
+def _joined(answers) -> np.ndarray:
+    """The rows of all shards' answers to a part, one shard after the other."""
+    return np.concatenate([np.stack([_unpack(row) for row in rows]) for _, rows in sorted(answers, key=lambda a: a[0])], 1)
+
+
+def _in_order(answers, keys: np.ndarray, shards: int) -> np.ndarray:
+    rows = _joined(answers)
+    out = np.empty_like(rows)
+    out[:, np.argsort(_shard_of(keys, shards), kind="stable")] = rows
+    return out
+
+
+def with_log_perplexity(documents: DataFrame) -> DataFrame:
+    """Replace the column ``text`` by ``log_perplexity`` under a model of all texts.
+
+    Every word and every word pair counts, however rare. Words that occur once in the corpus say
+    nothing about the word after them, and are as likely as their single occurrence makes them.
+    Null and empty texts add nothing and get null.
     """
-    folder = new_run_folder(documents.sparkSession, "perplexity")
-    texts = documents.select(F.col("text").cast("binary").alias("text"))
-    words = write_table(texts.mapInArrow(lambda b: _counted(b, lambda w: w.hash), "key long, n long")
-                        .groupBy("key").agg(F.sum("n").alias("n")), f"{folder}/words")
-    total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    kept = words.where(F.col("n") >= max(2, -(-total // max_words))).select("key").toArrow()["key"]
-    vocabulary = np.sort(kept.to_numpy().view(np.uint64))
-
-    def pair_keys(words: Words) -> np.ndarray:
-        numbers = word_numbers(vocabulary, words.hash)
-        return (previous(numbers, words) << 32) + numbers
-
-    pairs = write_table(texts.mapInArrow(lambda b: _counted(b, pair_keys), "key long, n long")
-                        .groupBy("key").agg(F.sum("n").alias("n")), f"{folder}/pairs")
-    ones = [F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]
-    n1, n2, n3, n4 = (max(1, x) for x in pairs.agg(*ones).first())
-    y = n1 / (n1 + 2 * n2)
-    discounts = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.95, 1.9, 2.9])
-    size = len(vocabulary) + FIRST_WORD
-
-    def by_word(column, value) -> np.ndarray:
-        table = pairs.groupBy(column.alias("word")).agg(value.alias("value")).toArrow()
-        out = np.zeros(size)
-        out[table["word"].to_numpy()] = table["value"].to_numpy()
-        return out
-
-    after = by_word(F.shiftright("key", 32), F.sum("n"))
-    following = by_word(F.col("key").bitwiseAND((1 << 32) - 1), F.count("*"))
-    table = pairs.where(F.col("n") >= max(1, -(-total // max_pairs))).orderBy("key").toArrow()
-    keys, n = table["key"].to_numpy(), table["n"].to_numpy()
-    order = np.argsort(keys)
-    keys, n = keys[order], n[order]
-    direct = (n - discounts[np.minimum(n, 3) - 1]) / after[keys >> 32]
-    return PairModel(vocabulary, keys, direct, 1 - np.bincount(keys >> 32, direct, size),
-                     following / max(1, following.sum()), 1 / max(1, different - len(vocabulary)))
+    schema = StructType([f for f in documents.schema if f.name != "text"] + [StructField("log_perplexity", DoubleType())])
+    binary = documents.withColumn("text", F.col("text").cast("binary"))
+    cut = binary.mapInArrow(_cut, "part long, size long, state binary").rdd
+    partitions = 4 * max(1, cut.getNumPartitions())
+    states = cut.map(lambda row: (row[0], (row[1], bytes(row[2])))).partitionBy(partitions)
+    shards = 1 + states.map(lambda item: item[1][0]).sum() // _SHARD_WORDS
+
+    def load(state) -> Part:
+        return Part(*map(_unpack, pickle.loads(state[1])[1:]))
+
+    def ask(state):
+        part = load(state)
+        return part.keys(), part.counts()
+
+    def ask_sums(value):
+        part = load(value[0])
+        return part.words, part.sums(*_in_order(value[1], part.keys(), shards))
+
+    totals = _add_up(states.mapValues(ask), shards, partitions)
+    sums = _add_up(states.join(totals, partitions).mapValues(ask_sums), shards, partitions)
+    whole = sums.map(lambda item: (lambda rows: rows[:-1] @ rows[-1])(_joined(item[1]))).fold(
+        np.zeros(_SUMS, np.int64), lambda a, b: a + b)
+
+    def score(item):
+        (state, counted), summed = item[1]
+        part = load(state)
+        values = part.log_perplexity(_in_order(counted, part.keys(), shards)[0],
+                                     _in_order(summed, part.words, shards)[:-1], whole)
+        rows = pickle.loads(state[1])[0].append_column("log_perplexity", pa.array(values, mask=np.isnan(values)))
+        return (pickle.dumps(rows.combine_chunks()),)
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batch.column(0):
+                yield from pickle.loads(rows.as_py()).to_batches(10_000)
+
+    scored = states.join(totals, partitions).join(sums, partitions).map(score)
+    return documents.sparkSession.createDataFrame(scored, "rows binary").mapInArrow(rows_of, schema)

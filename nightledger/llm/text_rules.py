@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from nightledger.llm.perplexity import PairModel, count_pairs
+from nightledger.llm.perplexity import with_log_perplexity
 from nightledger.llm.words import SPACES, Words, run_hashes, word_slices
 from nightledger.session import new_run_folder
 from nightledger.sources.tables import write_table
@@ -41,8 +41,8 @@ def repeated_words(words: Words) -> np.ndarray:
     return np.bincount(owner, np.cumsum(change)[:-1] > 0, documents)
 
 
-def measure(texts: pa.Array, model: PairModel) -> pa.Array:
-    """The counts of ``_MEASURES`` and the log perplexity of each text."""
+def measure(texts: pa.Array) -> pa.Array:
+    """The counts of ``_MEASURES`` of each text."""
     out = []
     for _, words in word_slices(texts, SPACES):
         bounds, data = words.bounds, words.data
@@ -55,11 +55,9 @@ def measure(texts: pa.Array, model: PairModel) -> pa.Array:
         out.append(np.stack([
             np.diff(words.first), total(_BEGINS[data] & ~SPACES[data]), total(_SYMBOLS[data]),
             [repeated_lines(raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-            repeated_words(words), model.log_perplexity(words)]))
-    table = np.concatenate(out, axis=1) if out else np.zeros((6, 0))
-    return pa.StructArray.from_arrays(
-        [pa.array(column.astype(np.int64)) for column in table[:5]]
-        + [pa.array(table[5], mask=np.isnan(table[5]))], [*_MEASURES, "log_perplexity"])
+            repeated_words(words)]))
+    table = np.concatenate(out, axis=1) if out else np.zeros((5, 0))
+    return pa.StructArray.from_arrays([pa.array(column.astype(np.int64)) for column in table], _MEASURES)
 
 
 def apply_rules(documents: DataFrame, min_words: int = 20, max_repeated: float = 0.3,
@@ -75,12 +73,11 @@ def apply_rules(documents: DataFrame, min_words: int = 20, max_repeated: float =
     their own. Null and empty texts count 0 of everything and fail; repeated rows are judged alike.
     Returns doc_id, the measures, log_perplexity, base_failed and kept.
     """
-    model = count_pairs(documents)
-    text = arrow_udf(lambda texts: measure(texts, model),
-                     ",".join(f"{x} long" for x in _MEASURES) + ",log_perplexity double")(F.col("text"))
+    counts = arrow_udf(measure, ",".join(f"{x} long" for x in _MEASURES))(F.col("text"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     measured = write_table(
-        documents.select("doc_id", "lang", text.alias("measured")).select("doc_id", "lang", "measured.*")
+        with_log_perplexity(documents.select("doc_id", "lang", "text", counts.alias("measured")))
+        .select("doc_id", "lang", "measured.*", "log_perplexity")
         .withColumn("base_failed", failed), f"{new_run_folder(documents.sparkSession, 'rules')}/measured")
     tenths = F.percentile_approx("log_perplexity", [0.1, 0.5, 0.9], 1000)
     bands = (measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("band_lang")).agg(tenths.alias("at"))

@@ -16,6 +16,7 @@ from nightledger.llm import quality, toxicity
 from nightledger.llm.contamination import find_passages
 from nightledger.llm.mixing import mix_sources
 from nightledger.llm.near_duplicates import find_near_duplicates
+from nightledger.llm.perplexity import with_log_perplexity
 from nightledger.llm.repeated_spans import remove_repeated_spans
 from nightledger.llm.sharding import shard_documents
 from nightledger.llm.text_rules import apply_rules
@@ -184,6 +185,16 @@ def test_rules_count_like_brute_force(spark, documents):
         assert not (row.kept and row.base_failed)
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    # Made-up words: 30 in the same order in eight texts, in another in one, beside a million others.
+    words = [f"rare{i}" for i in range(30)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(8)] + [" ".join(words[::-1]), "common " * 500_000, "usual " * 500_000, None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, many = ({r.doc_id: r.log_perplexity for r in with_log_perplexity(rows.repartition(n)).collect()} for n in (1, 4))
+    assert one[0] + 1 < one[8] and one[11] is None
+    assert one == pytest.approx(many)
+
+
 @pytest.mark.parametrize("module", [quality, toxicity])
 def test_classifiers_on_unseen_texts(module):
     # Invented examples: label 1 has a word that label 0 never has.
