@@ -9,19 +9,19 @@ of a shard, not on the corpus, and a frequent pair is sent once per part, not on
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from nightledger.llm.words import SPACES, run_hashes, word_slices
+from nightledger.llm.words import SPACES, Words, run_hashes, word_slices
 
-_PART_WORDS = 1 << 21
-_SHARD_WORDS = 1 << 21
+_PART_WORDS = 1 << 20
+_SHARD_WORDS = 1 << 20
 #: Rows of the table of sums by word: different words before it, occurrences before another word, those
 #: in pairs that count by themselves, its pairs of these seen once, twice and more often, and exactly 3 and 4 times.
 _SUMS = 8
@@ -40,6 +40,13 @@ def _unpack(packed: tuple[int, str, bytes]) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(size)
 
 
+def _written(rows: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema) as stream:
+        stream.write_table(rows)
+    return out.getvalue().to_pybytes()
+
+
 class Part:
     """Some texts as numbers of their words in ``words``; 0 stands before each text's first word."""
 
@@ -47,15 +54,16 @@ class Part:
         self.words, self.numbers = words, numbers
         at = np.flatnonzero(numbers)
         self.text = np.cumsum(numbers == 0)[at] - 1
-        self.pairs, index, self.pair, self.pair_counts = np.unique(
-            run_hashes(words[numbers], 2)[at - 1], return_index=True, return_inverse=True, return_counts=True)
+        self.pairs, index, self.pair = np.unique(run_hashes(words[numbers], 2)[at - 1], return_index=True, return_inverse=True)
         self.before, self.after = numbers[at[index] - 1], numbers[at[index]]
 
     def keys(self) -> np.ndarray:
         return np.concatenate([self.words, self.pairs])
 
-    def counts(self) -> np.ndarray:
-        return np.concatenate([np.bincount(self.numbers, minlength=len(self.words)), self.pair_counts])[None]
+    def counts(self, new: np.ndarray) -> np.ndarray:
+        """How often each key occurs in those texts that are ``new``."""
+        words = np.bincount(self.numbers, new[np.cumsum(self.numbers == 0) - 1], len(self.words))
+        return np.concatenate([words, np.bincount(self.pair, new[self.text], len(self.pairs))]).astype(np.int64)[None]
 
     def known(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each pair occurs, and whether both of its words occur more than once."""
@@ -86,13 +94,13 @@ class Part:
             return np.bincount(self.text, -np.log(chance)[self.pair], texts) / np.bincount(self.text, minlength=texts)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], measures: dict[str, Callable[[Words], np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Put about ``_PART_WORDS`` words of whole texts, and the other columns of their rows, into each part."""
     rows, hashes, size, made = [], [], 0, 0
 
     def part():
         words, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
-        state = pickle.dumps((pa.Table.from_batches(rows), _pack(words), _pack(numbers.astype(np.int32))))
+        state = pickle.dumps((_written(pa.Table.from_batches(rows)), _pack(words), _pack(numbers.astype(np.int32))))
         name = made * 1_000_003 + TaskContext.get().partitionId()
         return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([size]), pa.array([state], pa.binary())],
                                           ["part", "size", "state"])
@@ -100,7 +108,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         others = batch.drop_columns(["text"])
         for at, words in word_slices(batch["text"], SPACES):
-            rows.append(others.slice(at, len(words.first) - 1))
+            own = others.slice(at, len(words.first) - 1)
+            for name, measure in measures.items():
+                own = own.append_column(name, pa.array(measure(words), pa.int64()))
+            rows.append(own)
             hashes.append(np.insert(words.hash, words.first[:-1], 0))
             size += len(hashes[-1])
             if size >= _PART_WORDS:
@@ -158,32 +169,46 @@ def _in_order(answers, keys: np.ndarray, shards: int) -> np.ndarray:
     return out
 
 
-def with_log_perplexity(documents: DataFrame) -> DataFrame:
-    """Replace the column ``text`` by ``log_perplexity`` under a model of all texts.
+def with_log_perplexity(documents: DataFrame, measures: dict[str, Callable[[Words], np.ndarray]] | None = None) -> DataFrame:
+    """Replace the column ``text`` by ``text_key``, its hash, and ``log_perplexity`` under a model of all texts.
 
-    Every word and every word pair counts, however rare. Words that occur once in the corpus say
+    Every word and every word pair counts, however rare, but copies of a text count once, so they
+    don't look easy to predict. Words that occur once in the corpus say
     nothing about the word after them, and are as likely as their single occurrence makes them.
-    Null and empty texts add nothing and get null.
+    Null and empty texts add nothing and get null. ``measures`` are further columns, whole numbers
+    computed from the words of each text in the same pass.
     """
-    schema = StructType([f for f in documents.schema if f.name != "text"] + [StructField("log_perplexity", DoubleType())])
-    binary = documents.withColumn("text", F.col("text").cast("binary"))
-    cut = binary.mapInArrow(_cut, "part long, size long, state binary").rdd
+    measures = measures or {}
+    binary = documents.withColumns({"text": F.col("text").cast("binary"), "text_key": F.xxhash64("text")})
+    schema = StructType([f for f in binary.schema if f.name != "text"] + [StructField(name, LongType()) for name in measures]
+                        + [StructField("log_perplexity", DoubleType())])
+    cut = binary.mapInArrow(lambda batches: _cut(batches, measures), "part long, size long, state binary").rdd
     partitions = 4 * max(1, cut.getNumPartitions())
     states = cut.map(lambda row: (row[0], (row[1], bytes(row[2])))).partitionBy(partitions)
     shards = 1 + states.map(lambda item: item[1][0]).sum() // _SHARD_WORDS
 
+    def rows_in(data: bytes) -> pa.Table:
+        return pa.ipc.open_stream(data).read_all()
+
     def load(state) -> Part:
         return Part(*map(_unpack, pickle.loads(state[1])[1:]))
 
-    def ask(state):
-        part = load(state)
-        return part.keys(), part.counts()
+    def texts(state) -> tuple[np.ndarray, np.ndarray]:
+        """The different texts of a part, and the first row of each."""
+        return np.unique(rows_in(pickle.loads(state[1])[0])["text_key"].to_numpy().view(np.uint64), return_index=True)
+
+    def ask(value):
+        part, (keys, rows) = load(value[0]), texts(value[0])
+        new = np.zeros(np.count_nonzero(part.numbers == 0), bool)
+        new[rows] = _in_order(value[1], keys, shards)[0]
+        return part.keys(), part.counts(new)
 
     def ask_sums(value):
         part = load(value[0])
         return part.words, part.sums(*_in_order(value[1], part.keys(), shards))
 
-    totals = _add_up(states.mapValues(ask), shards, partitions)
+    owners = _add_up(states.mapValues(lambda state: (texts(state)[0], [])), shards, partitions)
+    totals = _add_up(states.join(owners, partitions).mapValues(ask), shards, partitions)
     sums = _add_up(states.join(totals, partitions).mapValues(ask_sums), shards, partitions)
     whole = sums.map(lambda item: (lambda rows: rows[:-1] @ rows[-1])(_joined(item[1]))).fold(
         np.zeros(_SUMS, np.int64), lambda a, b: a + b)
@@ -193,13 +218,13 @@ def with_log_perplexity(documents: DataFrame) -> DataFrame:
         part = load(state)
         values = part.log_perplexity(_in_order(counted, part.keys(), shards)[0],
                                      _in_order(summed, part.words, shards)[:-1], whole)
-        rows = pickle.loads(state[1])[0].append_column("log_perplexity", pa.array(values, mask=np.isnan(values)))
-        return (pickle.dumps(rows.combine_chunks()),)
+        rows = rows_in(pickle.loads(state[1])[0]).append_column("log_perplexity", pa.array(values, mask=np.isnan(values)))
+        return (_written(rows.combine_chunks()),)
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in batch.column(0):
-                yield from pickle.loads(rows.as_py()).to_batches(10_000)
+                yield from rows_in(rows.as_py()).to_batches(10_000)
 
     scored = states.join(totals, partitions).join(sums, partitions).map(score)
     return documents.sparkSession.createDataFrame(scored, "rows binary").mapInArrow(rows_of, schema)

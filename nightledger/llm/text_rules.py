@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from nightledger.llm.perplexity import with_log_perplexity
-from nightledger.llm.words import SPACES, Words, run_hashes, word_slices
+from nightledger.llm.words import SPACES, Words, run_hashes
 from nightledger.session import new_run_folder
 from nightledger.sources.tables import write_table
 
-_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Bytes that begin a character: all but UTF-8 continuation bytes.
 _BEGINS = (np.arange(256) & 0xC0) != 0x80
@@ -41,46 +38,45 @@ def repeated_words(words: Words) -> np.ndarray:
     return np.bincount(owner, np.cumsum(change)[:-1] > 0, documents)
 
 
-def measure(texts: pa.Array) -> pa.Array:
-    """The counts of ``_MEASURES`` of each text."""
-    out = []
-    for _, words in word_slices(texts, SPACES):
-        bounds, data = words.bounds, words.data
+def _total(words: Words, flags: np.ndarray) -> np.ndarray:
+    """For each text the number of its bytes that are flagged."""
+    sums = np.concatenate([[0], np.cumsum(flags)])
+    return sums[words.bounds[1:]] - sums[words.bounds[:-1]]
 
-        def total(flags: np.ndarray) -> np.ndarray:
-            sums = np.concatenate([[0], np.cumsum(flags)])
-            return sums[bounds[1:]] - sums[bounds[:-1]]
 
-        raw = data.tobytes()
-        out.append(np.stack([
-            np.diff(words.first), total(_BEGINS[data] & ~SPACES[data]), total(_SYMBOLS[data]),
-            [repeated_lines(raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-            repeated_words(words)]))
-    table = np.concatenate(out, axis=1) if out else np.zeros((5, 0))
-    return pa.StructArray.from_arrays([pa.array(column.astype(np.int64)) for column in table], _MEASURES)
+def _repeated_lines(words: Words) -> list[int]:
+    raw = words.data.tobytes()
+    return [repeated_lines(raw[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+
+
+_MEASURES = {
+    "n_words": lambda words: np.diff(words.first),
+    "word_chars": lambda words: _total(words, _BEGINS[words.data] & ~SPACES[words.data]),
+    "n_symbols": lambda words: _total(words, _SYMBOLS[words.data]),
+    "n_dup_lines": _repeated_lines,
+    "n_repeat_words": repeated_words,
+}
 
 
 def apply_rules(documents: DataFrame, min_words: int = 20, max_repeated: float = 0.3,
-                below: float = 8.0, above: float = 3.0) -> DataFrame:
+                below: float = 2.0, above: float = 3.0) -> DataFrame:
     """Judge documents by length, repetition and how usual their wording is for their language.
 
     Needs columns ``doc_id``, ``text`` and ``lang``; others are ignored. The base rules reject texts
     of fewer than ``min_words`` words and those with over ``max_repeated`` of their words in repeated
     windows. Others must have a log perplexity inside their language's band, which reaches from the
     median down by ``below`` times the distance to the 10th percentile and up by ``above`` times that
-    to the 90th, all taken over the documents of the language that pass the base rules. Texts with
-    many copies are cheap to predict without being bad, so the lower edge is the farther one. Rows with a null language have a band of
-    their own. Null and empty texts count 0 of everything and fail; repeated rows are judged alike.
+    to the 90th, all taken over the different texts of the language that pass the base rules, so that
+    copies don't widen it. Rows with a null language have a band of their own. Null and empty texts
+    count 0 of everything and fail; repeated rows are judged alike.
     Returns doc_id, the measures, log_perplexity, base_failed and kept.
     """
-    counts = arrow_udf(measure, ",".join(f"{x} long" for x in _MEASURES))(F.col("text"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     measured = write_table(
-        with_log_perplexity(documents.select("doc_id", "lang", "text", counts.alias("measured")))
-        .select("doc_id", "lang", "measured.*", "log_perplexity")
-        .withColumn("base_failed", failed), f"{new_run_folder(documents.sparkSession, 'rules')}/measured")
+        with_log_perplexity(documents.select("doc_id", "lang", "text"), _MEASURES).withColumn("base_failed", failed), f"{new_run_folder(documents.sparkSession, 'rules')}/measured")
     tenths = F.percentile_approx("log_perplexity", [0.1, 0.5, 0.9], 1000)
-    bands = (measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("band_lang")).agg(tenths.alias("at"))
+    bands = (measured.where(~F.col("base_failed")).dropDuplicates(["lang", "text_key"])
+             .groupBy(F.col("lang").alias("band_lang")).agg(tenths.alias("at"))
              .select("band_lang", (F.col("at")[1] - below * (F.col("at")[1] - F.col("at")[0])).alias("low"),
                      (F.col("at")[1] + above * (F.col("at")[2] - F.col("at")[1])).alias("high")))
     usual = F.col("log_perplexity").between(F.col("low"), F.col("high"))

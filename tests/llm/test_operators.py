@@ -195,6 +195,18 @@ def test_rare_words_count_in_a_large_corpus(spark):
     assert one == pytest.approx(many)
 
 
+def test_easily_predicted_texts_are_rejected_and_copies_kept(spark):
+    # Made-up texts: usual ones, 150 copies of one of them, and one that only mixes four words.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(300 * rng.random() ** 2)}" for _ in range(80)) for _ in range(300)]
+    texts += texts[:1] * 150 + [" ".join(rng.choice(["buy", "now", "cheap", "deal"]) for _ in range(400))]
+    rows = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    judged = {r.doc_id: r for r in apply_rules(rows.repartition(3)).collect()}
+    assert not judged[450].base_failed and not judged[450].kept
+    assert all(judged[i].kept for i in [0, *range(300, 450)])
+    assert sum(judged[i].kept for i in range(300)) > 290
+
+
 @pytest.mark.parametrize("module", [quality, toxicity])
 def test_classifiers_on_unseen_texts(module):
     # Invented examples: label 1 has a word that label 0 never has.
