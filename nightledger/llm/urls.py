@@ -5,19 +5,23 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from nightledger.session import new_run_folder
+from nightledger.sources.tables import write_table
+
 #: Words that mark a host as unwanted. Hosts with one of them are the examples from which the
 #: filter learns what else is typical for such hosts.
 UNWANTED = ("adult", "bet", "bets", "betting", "casino", "escort", "gambling", "malware", "phishing", "poker",
             "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 _LONGEST_WORD = 24
+#: Letters of any script between other characters.
+_NAME = r"(?U)([^\W\d_]+)"
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -67,63 +71,78 @@ class HostWords:
         return words[::-1]
 
 
-def _tokens(segment, host: str, path: str) -> list[str]:
-    """Words of the host name and of the path, told apart by a prefix; numbers count as one word."""
-    names = [word for piece in re.findall(r"[^\W\d_]+", host) for word in segment(piece)]
-    return [f"h:{x}" for x in names] + [f"p:{'0' if x.isdigit() else x}" for x in re.findall(r"\w+", path.lower())]
+def split_name(name: str, known: dict[str, int], total: int, unwanted: tuple[str, ...] = UNWANTED) -> list[str]:
+    """Split a name by those of its parts that are names themselves, given with their counts.
+
+    Names that run an unwanted word and other known ones together are no words, as they would hide it.
+    """
+    known = known | {word: known.get(word, 0) + 1 for word in unwanted if word in name}
+    segmenter = HostWords({word: math.log(n / max(total, n)) for word, n in known.items()}, total)
+    for longer in sorted(known, key=lambda x: (len(x), x)):
+        if longer not in unwanted and any(word in longer for word in unwanted):
+            parts = segmenter.split(longer, whole=False)
+            if set(parts) & set(unwanted) and all(part in known for part in parts):
+                del segmenter.words[longer]
+    return segmenter.split(name)
 
 
-@dataclass
-class UrlModel:
-    """Multinomial naive Bayes: ``evidence`` is a word's log ratio between unwanted and other urls."""
+def split_names(hosts: DataFrame) -> DataFrame:
+    """The words of every different name between the delimiters of the column ``host``.
 
-    segmenter: HostWords
-    evidence: dict[str, float]
-    prior: float
+    All names make the dictionary. It is joined to the parts of each name, so it may be of any size.
+    """
+    names = (hosts.select(F.explode(F.regexp_extract_all("host", F.lit(_NAME), 1)).alias("name")).groupBy("name").count())
+    names = write_table(names, f"{new_run_folder(hosts.sparkSession, 'urls')}/names")
+    total = names.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
-    def blocked(self, hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        segment = lru_cache(100_000)(self.segmenter.split)
-        return pa.array([self.prior + sum(self.evidence.get(t, 0.0) for t in _tokens(segment, h, p)) > 0
-                         for h, p in zip(hosts.to_pylist(), paths.to_pylist(), strict=True)], pa.bool_())
+    def parts(column: pa.Array) -> pa.Array:
+        return pa.array([list({name[a:b] for a in range(len(name)) for b in range(a + 1, min(len(name), a + _LONGEST_WORD) + 1)})
+                         for name in column.to_pylist()], pa.list_(pa.string()))
 
+    def split(column: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array([split_name(name, {x["part"]: x["n"] for x in own}, total)
+                         for name, own in zip(column.to_pylist(), known.to_pylist(), strict=True)], pa.list_(pa.string()))
 
-def train_urls(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED, max_words: int = 1 << 16) -> UrlModel:
-    """Learn from all urls, given as columns ``host`` and ``path``.
+    known = (names.select("name", F.explode(arrow_udf(parts, "array<string>")("name")).alias("part"))
+             .join(names.select(F.col("name").alias("part"), F.col("count").alias("n")), "part", "left")
+             .groupBy("name").agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("part", "n"))).alias("known")))
+    return known.select("name", arrow_udf(split, "array<string>")("name", "known").alias("words"))
 
-    Words between the delimiters of host names make the dictionary for splitting, together with
-    ``unwanted``; names made of an unwanted word and other known ones are no words. Only words that make up at least one in ``max_words`` of all are kept, which bounds
-    both models; the counts themselves cover every row.
+
+def _path_words(paths: pa.Array) -> pa.Array:
+    """Words of paths, marked as such; numbers count as one word."""
+    return pa.array([[f"p:{'0' if x.isdigit() else x}" for x in re.findall(r"\w+", path.lower())]
+                     for path in paths.to_pylist()], pa.list_(pa.string()))
+
+
+def blocked_urls(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
+    """Those ``id`` of urls, given with ``host`` and ``path``, whose words are typical for unwanted hosts.
+
+    Multinomial naive Bayes over all words of all urls, however rare: the hosts with an unwanted word
+    are the examples. Counts stay in tables and are joined to the words of each url.
     """
-    names = urls.select(F.explode(F.regexp_extract_all("host", F.lit(r"([^\W\d_]+)"), 1)).alias("word"))
-    counts = names.groupBy("word").count()
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    known = {row["word"]: row["count"] for row in counts.where(F.col("count") * max_words >= total).toLocalIterator()}
-    known = {word: known.get(word, 0) + (word in unwanted) for word in {*known, *unwanted}}
-    segmenter = HostWords({word: math.log(n / max(total, n)) for word, n in known.items()}, total)
-    # Names that run an unwanted word and others together would hide it if they were words themselves.
-    for name in [x for x in known if x not in unwanted and any(word in x for word in unwanted)]:
-        parts = segmenter.split(name, whole=False)
-        if set(parts) & set(unwanted) and all(part in known for part in parts):
-            del segmenter.words[name]
-
-    def words(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        segment = lru_cache(100_000)(segmenter.split)
-        return pa.array([_tokens(segment, h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist(), strict=True)],
-                        pa.list_(pa.string()))
-
-    marks = F.array(*[F.lit(f"h:{word}") for word in unwanted])
-    examples = (urls.select(arrow_udf(words, "array<string>")("host", "path").alias("words"))
-                .select("words", F.arrays_overlap("words", marks).alias("bad")))
-    split = (examples.select("bad", F.explode("words").alias("word")).groupBy("word")
-             .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")))
-    all_bad, all_good, different = split.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0)),
-                                             F.count("*")).first()
-    ratio = lambda bad, good: math.log((bad + 1) / (all_bad + different + 1)) - math.log((good + 1) / (all_good + different + 1))
-    kept = split.where((F.col("bad") + F.col("good")) * max_words >= all_bad + all_good)
-    evidence = {f"h:{word}": ratio(1, 0) for word in unwanted}
-    evidence |= {row["word"]: ratio(row["bad"], row["good"]) for row in kept.toLocalIterator()}
+    folder = new_run_folder(urls.sparkSession, "urls")
+    hosts = urls.select("host").distinct()
+    host_words = (hosts.select("host", F.explode(F.regexp_extract_all("host", F.lit(_NAME), 1)).alias("name"))
+                  .join(split_names(urls), "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words")))
+    bad = F.arrays_overlap("words", F.array(*[F.lit(word) for word in unwanted]))
+    examples = write_table(
+        urls.join(host_words.withColumn("bad", bad), "host", "left")
+        .select("id", F.coalesce("bad", F.lit(False)).alias("bad"),
+                F.concat(F.coalesce(F.transform("words", lambda x: F.concat(F.lit("h:"), x)), F.array().cast("array<string>")),
+                         arrow_udf(_path_words, "array<string>")("path")).alias("words")), f"{folder}/examples")
+    words = examples.select("id", "bad", F.explode("words").alias("word"))
+    counts = write_table(words.groupBy("word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")),
+                         f"{folder}/words")
+    all_bad, all_good, different = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0)),
+                                              F.count("*")).first()
     bad, good = examples.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
-    return UrlModel(segmenter, evidence, math.log((bad + 1) / (good + 1)))
+    prior = math.log((bad + 1) / (good + 1))
+    share = lambda column, total: F.log((F.col(column) + 1) / (total + different + 1))
+    evidence = counts.select("word", (share("bad", all_bad) - share("good", all_good)).alias("evidence"))
+    sums = words.select("id", "word").join(evidence, "word").groupBy("id").agg(F.sum("evidence").alias("evidence"))
+    return (examples.select("id").join(sums, "id", "left")
+            .where(F.coalesce("evidence", F.lit(0.0)) + prior > 0).select("id"))
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -135,10 +154,10 @@ def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     page_id, host, path, rule and verdict.
     """
     host, path = split_url(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    model = train_urls(urls)
-    blocked = arrow_udf(model.blocked, "boolean")("host", "path")
+    urls = write_table(pages.select("page_id", host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("id")),
+                       f"{new_run_folder(pages.sparkSession, 'urls')}/urls")
+    blocked = blocked_urls(urls).withColumn("blocked", F.lit(True))
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
-    return (urls.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules), "blocked": blocked})
+    return (urls.join(blocked, "id", "left").withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
             .select("page_id", "host", "path", "rule",
                     F.coalesce(by_rule, F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict")))

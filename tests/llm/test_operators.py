@@ -173,6 +173,15 @@ def test_urls(spark):
     assert (rows[0].host, rows[0].path, rows[3].host) == ("a.org", "/x", "")
 
 
+def test_rare_url_words_count_among_many(spark):
+    # Made-up urls: "jackpot" is rare and nearly always with an unwanted word, beside 400,000 words of other urls.
+    urls = ["http://casino-jackpot.com/"] * 3 + ["http://jackpot.com/"]
+    few = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    many = spark.range(10, 100_010).select(F.col("id").alias("page_id"), F.lit("http://news.org/daily/world").alias("url"))
+    rows = filter_urls(few.union(many), {"example.org/": "allow"}).where("page_id < 12").collect()
+    assert {r.page_id: r.verdict for r in rows} == {0: "block", 1: "block", 2: "block", 3: "block", 10: "allow", 11: "allow"}
+
+
 def test_rules_count_like_brute_force(spark, documents):
     texts = invented_texts()
     for row in apply_rules(documents).collect():
