@@ -59,7 +59,7 @@ _MEASURES = {
 
 
 def apply_rules(documents: DataFrame, min_words: int = 20, max_repeated: float = 0.3,
-                below: float = 2.0, above: float = 3.0) -> DataFrame:
+                below: float = 3.0, above: float = 3.0) -> DataFrame:
     """Judge documents by length, repetition and how usual their wording is for their language.
 
     Needs columns ``doc_id``, ``text`` and ``lang``; others are ignored. The base rules reject texts
