@@ -10,6 +10,7 @@ from nightledger.llm.labelled import held_out
 from nightledger.llm.mixing import mix_sources
 from nightledger.llm.near_duplicates import find_near_duplicates
 from nightledger.llm.quality import quality_score, train_quality
+from nightledger.llm.repeated_bytes import remove_repeated_bytes
 from nightledger.llm.repeated_spans import remove_repeated_spans
 from nightledger.llm.sharding import shard_documents
 from nightledger.llm.text_rules import apply_rules
@@ -101,3 +102,9 @@ def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by sharing three quarters of their five-word shingles."""
     return find_near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 400 that occur elsewhere, and a digest of the others."""
+    return (remove_repeated_bytes(_table(spark, sf_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

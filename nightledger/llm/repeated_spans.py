@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from nightledger.llm.words import SPACES, mix, run_hashes, word_slices
+from nightledger.llm.words import SPACES, mix, run_hashes, smallest, word_slices
 
 #: Windows are dealt out by the smallest hash among their runs of so many words. Neighbouring
 #: windows mostly share it, so they travel together as one path.
@@ -21,16 +21,6 @@ _PATHS = "part int, documents binary, starts binary, lengths binary, edges binar
 _SPANS = "document long, start int, length int"
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` consecutive values."""
-    out, have = values, 1
-    while have < width:
-        step = min(have, width - have)
-        out = np.minimum(out[:-step], out[step:])
-        have += step
-    return out
-
-
 def _earlier(edges: np.ndarray) -> np.ndarray:
     """For edges in the order of their coordinates, the place of each one's first occurrence."""
     order = np.argsort(edges, kind="stable")
@@ -67,10 +57,10 @@ def _edges(batches: Iterator[pa.RecordBatch], window: int, parts: int) -> Iterat
     held: list[tuple] = []
 
     def flush() -> Iterator[pa.RecordBatch]:
-        documents, starts, edges, smallest = (np.concatenate(x) for x in zip(*held, strict=True))
+        documents, starts, edges, lowest = (np.concatenate(x) for x in zip(*held, strict=True))
         order, repeated = _repeats(documents, starts, edges)
         documents, starts, edges = documents[order], starts[order], edges[order]
-        part = (smallest[order] % np.uint64(parts)).astype(np.int32)
+        part = (lowest[order] % np.uint64(parts)).astype(np.int32)
         for chosen, settled in ((repeated, True), (~repeated, False)):
             d, s, e, p = documents[chosen], starts[chosen], edges[chosen], part[chosen]
             if not len(d):
@@ -102,11 +92,11 @@ def _edges(batches: Iterator[pa.RecordBatch], window: int, parts: int) -> Iterat
             edges = run_hashes(words.hash, window)
             if not len(edges):
                 continue
-            smallest = _smallest(run_hashes(words.hash, _INNER), window - _INNER + 1)
+            lowest = smallest(run_hashes(words.hash, _INNER), window - _INNER + 1)
             owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
             whole = np.flatnonzero(owner[: len(edges)] == owner[window - 1 :])
             held.append((ids[at + owner[whole]], (whole - words.first[owner[whole]]).astype(np.int32),
-                         edges[whole], smallest[whole]))
+                         edges[whole], lowest[whole]))
             size += len(whole)
             if size >= _WINDOWS_AT_ONCE:
                 yield from flush()

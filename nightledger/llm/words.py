@@ -7,7 +7,7 @@ words alone, so equal word runs hash alike in every task and on every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,26 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes from each start to its end; equal bytes hash alike wherever they are."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    return lambda start, end: mix((sums[end] - sums[start]) * down[start])
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` consecutive values; none if there are fewer."""
+    if len(values) < width:
+        return values[:0]
+    out, have = values, 1
+    while have < width:
+        step = min(have, width - have)
+        out = np.minimum(out[:-step], out[step:])
+        have += step
+    return out
+
+
 class Words:
     """The words of a slice of documents.
 
@@ -85,10 +105,7 @@ class Words:
         self.start = np.flatnonzero(inside & ~before)
         previous = np.concatenate([[False], inside[:-1]])
         self.end = np.flatnonzero(previous & ~after)
-        up, down = _power_tables(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[folded] * up[: len(data)], out=sums[1:])
-        self.hash = mix((sums[self.end] - sums[self.start]) * down[self.start])
+        self.hash = byte_hashes(folded)(self.start, self.end)
         self.first = np.searchsorted(self.start, bounds)
 
     def of(self, i: int) -> slice:
