@@ -65,7 +65,7 @@ def test_repeated_strings_go_everywhere(spark, crowded):
 
 
 def test_rows_without_id_and_repeated_rows(spark):
-    once, shared = ("".join(random.Random(k).choice("abcdef") for _ in range(100)) for k in (1, 2))
+    once, shared = ("".join(random.Random(k).choices("abcdef", k=100)) for k in (1, 2))
     rows = [(1, once), (1, once), (None, shared), (2, shared + "."), (3, None), (None, "short")]
     found = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), LENGTH).collect()
     assert sorted((str(row.doc_id), row.n_bytes, row.n_removed) for row in found) == [
