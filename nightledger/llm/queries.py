@@ -13,10 +13,12 @@ from nightledger.llm.quality import quality_score, train_quality
 from nightledger.llm.repeated_bytes import remove_repeated_bytes
 from nightledger.llm.repeated_spans import remove_repeated_spans
 from nightledger.llm.sharding import shard_documents
+from nightledger.llm.spelling import group_spellings
 from nightledger.llm.text_rules import apply_rules
 from nightledger.llm.toxicity import toxicity_score, train_toxicity
 from nightledger.llm.urls import filter_urls
 from nightledger.llm.warc import assemble_captures, page_id, read_warc, write_warc
+from nightledger.llm.whitening import whiten
 from nightledger.session import new_run_folder
 from nightledger.sources.tables import write_table
 
@@ -108,3 +110,14 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many bytes of each document lie in strings of 400 that occur elsewhere, and a digest of the others."""
     return (remove_repeated_bytes(_table(spark, sf_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The usual form of each word that occurs three times or more."""
+    return group_spellings(_table(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding on its table's first sixteen principal components, scaled to unit variance."""
+    return (whiten(_table(spark, sf_dir, "embeddings"))
+            .withColumn("deviation", F.expr("try_cast(deviation as long)")))

@@ -54,7 +54,7 @@ def folders(spark):
 ON_DOCUMENTS = [
     queries.near_duplicate_components, queries.sampled_splitter_shards, queries.source_mix,
     queries.benchmark_contamination, queries.repeated_spans, queries.quality_classifier, queries.perplexity_rules,
-    queries.toxicity_classifier]
+    queries.toxicity_classifier, queries.repeated_bytes]
 
 
 @pytest.mark.parametrize("query", ON_DOCUMENTS, ids=lambda f: f.__name__)

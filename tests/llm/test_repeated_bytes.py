@@ -19,7 +19,7 @@ def test_suffixes_and_common_prefixes():
     for k in range(400):
         data = bytes(rng.choice(b"abz"[: 1 + k % 3]) for _ in range(rng.randrange(60)))
         data = data[:4] * 12 if k % 7 == 0 else data
-        order = suffix_array(np.append(np.frombuffer(data, np.uint8), 0))
+        order = suffix_array(np.append(np.frombuffer(data, np.uint8), 0), short=k % 2 * 100)
         assert order.tolist() == sorted(range(len(data) + 1), key=lambda i: data[i:])
         if not data:
             continue
