@@ -25,7 +25,7 @@ from nightledger.sources.tables import write_table
 #: Segments are named after the smallest hash among their runs of so many bytes.
 _INNER = 32
 _LONGEST_SEGMENT = 4096
-_BYTES_PER_ARRAY = 1 << 20
+_BYTES_PER_ARRAY = 1 << 18
 #: Stands between segments; UTF-8 has no such byte.
 _GAP = 0xFF
 _SEGMENTS = "row binary, start int, windows int, places int, key long, segment long"
@@ -52,8 +52,8 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     for batch in batches:
         for at, data, bounds in text_slices(batch["text"]):
             hashes = byte_hashes(data)
-            inner = np.arange(max(0, len(data) - _INNER + 1))
-            inner = hashes(inner, inner + _INNER)
+            last = max(0, len(data) - _INNER + 1)
+            inner = hashes(slice(0, last), slice(_INNER, last + _INNER))
             lowest = smallest(inner, length - _INNER + 1)
             owner = np.repeat(np.arange(len(bounds) - 1), np.maximum(0, np.diff(bounds) - length + 1))
             if not len(owner):
@@ -86,31 +86,37 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             ["part", "key", "segment", "copy", "data"])
 
 
-def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """For each text, which of its strings of ``length`` bytes start at any other place of all texts too."""
+def repeated_starts(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where strings of ``length`` bytes start that do so at any other place of all texts too.
+
+    Returns a flag for each byte of the texts, with one byte between them, and where each text begins there.
+    """
     data = np.frombuffer(bytes([_GAP]).join([*texts, b""]), np.uint8)
     order = suffix_array(np.append(data.astype(np.uint16) + 1, 0))
     before, common = common_prefixes(data, order)
     repeated = common >= length
     repeated[before[repeated]] = True
-    ends = np.cumsum([len(text) + 1 for text in texts])
-    return [repeated[end - len(text) - 1 : max(end - length, end - len(text) - 1)] for text, end in zip(texts, ends, strict=True)]
+    sizes = np.array([len(text) + 1 for text in texts])
+    begins = np.cumsum(sizes) - sizes
+    inside = np.zeros(len(data) + 1, np.int8)  # strings that end within their own text
+    full = sizes > length
+    np.add.at(inside, begins[full], 1)
+    np.add.at(inside, (begins + sizes - length)[full], -1)
+    return repeated & (np.cumsum(inside[:-1]) > 0), begins
 
 
 def _runs(rows: pa.Table, length: int) -> pa.Table:
     """The repeated strings of each segment as offsets and lengths of runs, by a suffix array of all segments given."""
     rows = rows.sort_by([("key", "ascending"), ("segment", "ascending"), ("copy", "ascending")])
-    names = [rows[c].to_numpy() for c in ("key", "segment", "copy")]
-    rows = rows.take(pa.array(_begins(*names)))  # rows of documents that are there twice
-    copy = rows["copy"].to_numpy()
-    found = repeated_starts(rows["data"].to_pylist(), length)
-    out = []
-    for k in np.flatnonzero(copy == 0):
-        edges = np.flatnonzero(np.diff(found[k].astype(np.int8), prepend=0, append=0))
-        out += [(k, a, b - a) for a, b in zip(edges[::2], edges[1::2], strict=True)]
-    k, offset, size = np.array(out, np.int64).reshape(-1, 3).T
-    own = rows.select(["key", "segment"]).take(pa.array(k))
-    return own.append_column("offset", pa.array(offset.astype(np.int32))).append_column("length", pa.array(size.astype(np.int32)))
+    rows = rows.take(pa.array(_begins(*(rows[c].to_numpy() for c in ("key", "segment", "copy")))))  # but once for repeated rows
+    repeated, begins = repeated_starts(rows["data"].to_pylist(), length)
+    edges = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+    own = np.searchsorted(begins, edges[:, 0], "right") - 1
+    first = rows["copy"].to_numpy()[own] == 0
+    edges, own = edges[first], own[first]
+    return (rows.select(["key", "segment"]).take(pa.array(own))
+            .append_column("offset", pa.array((edges[:, 0] - begins[own]).astype(np.int32)))
+            .append_column("length", pa.array((edges[:, 1] - edges[:, 0]).astype(np.int32))))
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -188,13 +194,14 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, crowded: int
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts, spans, strict=True):
+            if not found.is_valid:
+                out.append({"n_bytes": len(text.as_buffer()), "n_removed": 0, "n_spans": 0, "kept": text.as_py()})
+                continue
             data = np.frombuffer(text.as_buffer(), np.uint8)
-            removed = np.zeros(len(data), bool)
-            if found.is_valid:
-                start, size = (found.values.field(k).to_numpy() for k in (0, 1))
-                change = (np.bincount(start, minlength=len(data) + 1)
-                          - np.bincount(start + size + length - 1, minlength=len(data) + 1))
-                removed = np.cumsum(change)[:-1] > 0
+            start, size = (found.values.field(k).to_numpy() for k in (0, 1))
+            change = (np.bincount(start, minlength=len(data) + 1)
+                      - np.bincount(start + size + length - 1, minlength=len(data) + 1))
+            removed = np.cumsum(change)[:-1] > 0
             out.append({"n_bytes": len(data), "n_removed": int(removed.sum()),
                         "n_spans": int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) > 0)),
                         "kept": data[~removed].tobytes()})

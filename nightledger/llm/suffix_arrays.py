@@ -10,6 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 
+#: So few suffixes are placed one by one.
+_FEW = 48
+#: Texts of up to so many symbols, which recursion soon comes to, are sorted by doubling the compared length.
+_SHORT = 1 << 17
+_ZERO = np.zeros(1, np.int64)
+
 
 def _next_empty(order: np.ndarray, at: int) -> int:
     step = 256
@@ -22,27 +28,34 @@ def _next_empty(order: np.ndarray, at: int) -> int:
     return len(order)
 
 
-def _induce(order: np.ndarray, heads: np.ndarray, text: np.ndarray, wanted: np.ndarray) -> None:
+def _induce(order: np.ndarray, heads: np.ndarray, symbols: np.ndarray) -> None:
     """Fill the empty places of ``order`` from left to right with suffixes before those already there.
 
-    ``heads`` has each symbol's first empty place; only suffixes that are ``wanted`` are placed.
+    ``heads`` has each symbol's first empty place. ``symbols`` is the text with -1 for suffixes not to be placed.
     """
     at = 0
     while at < len(order):
         end = _next_empty(order, at)
-        found = order[at:end] - 1
-        found = found[wanted[found]]  # -1 reads the last suffix, which is never wanted
+        found = order[at:end] - 1  # -1 reads the last suffix, which is never placed
+        own = symbols[found]
         at = end
-        if not len(found):
+        if len(found) <= _FEW:
+            for suffix, symbol in zip(found.tolist(), own.tolist(), strict=True):
+                if symbol >= 0:
+                    place = heads[symbol]
+                    order[place] = suffix
+                    heads[symbol] = place + 1
             continue
-        symbols = text[found]
-        by_symbol = np.argsort(symbols, kind="stable")
-        symbols = symbols[by_symbol]
-        begins = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
-        sizes = np.diff(np.append(begins, len(symbols)))
-        first = heads[symbols[begins]]
-        order[np.repeat(first - begins, sizes) + np.arange(len(symbols))] = found[by_symbol]
-        heads[symbols[begins]] = first + sizes
+        placed = own >= 0
+        found, own = found[placed], own[placed]
+        by_symbol = own.argsort(kind="stable")
+        own = own[by_symbol]
+        begins = np.flatnonzero(own[1:] != own[:-1]) + 1
+        begins = np.concatenate([_ZERO[: len(own)], begins])
+        sizes = np.concatenate([begins[1:], [len(own)]])[: len(begins)] - begins
+        first = heads[own[begins]]
+        order[np.repeat(first - begins, sizes) + np.arange(len(own))] = found[by_symbol]
+        heads[own[begins]] = first + sizes
 
 
 def _sorted_suffixes(text: np.ndarray, small: np.ndarray, inner: np.ndarray) -> np.ndarray:
@@ -59,9 +72,9 @@ def _sorted_suffixes(text: np.ndarray, small: np.ndarray, inner: np.ndarray) ->
     before = np.cumsum(inner_counts) - inner_counts
     symbols = text[inner]
     order[(starts + large_counts - before)[symbols] + np.arange(len(inner))] = inner
-    wanted = ~small
-    wanted[-1] = False
-    _induce(order, starts.copy(), text, wanted)
+    symbols = np.where(small, -1, text).astype(np.int16 if top < 1 << 15 else np.int32)
+    symbols[-1] = -1
+    _induce(order, starts, symbols)
     large = order[~small[order]]
 
     counts = np.bincount(text, minlength=top)
@@ -70,17 +83,31 @@ def _sorted_suffixes(text: np.ndarray, small: np.ndarray, inner: np.ndarray) ->
     before = np.cumsum(large_counts) - large_counts
     place = (np.cumsum(counts) - counts - before)[text[large]] + np.arange(len(large))
     order[n - 1 - place] = large
-    wanted = small.copy()
-    wanted[-1] = False
+    symbols = np.where(small, text, -1).astype(symbols.dtype)
+    symbols[-1] = -1
     order[n - 1] = n - 1
-    _induce(order, ends, text, wanted)
+    _induce(order, ends, symbols)
     return order[::-1]
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
+def _doubled(text: np.ndarray) -> np.ndarray:
+    rank, length = text.astype(np.int64), 1
+    while True:
+        keys = rank * (len(text) + 1 + int(rank.max()))
+        keys[: len(text) - length] += rank[length:] + 1
+        order = keys.argsort()
+        new = np.append(False, keys[order][1:] != keys[order][:-1])
+        rank[order] = new.cumsum()
+        if new.sum() == len(text) - 1:
+            return order.astype(np.int32)
+        length *= 2
+
+
+def suffix_array(text: np.ndarray, short: int = _SHORT) -> np.ndarray:
     """The starts of all suffixes in sorted order.
 
     ``text`` holds whole numbers from 0; its last one must be 0 and occur nowhere else.
+    Recursion ends at ``short`` symbols, where a plain sort takes fewer steps.
     """
     n = len(text)
     if n < 3:
@@ -110,7 +137,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if names[-1] + 1 < len(inner):
         reduced = np.empty(len(inner), np.int32)
         reduced[number[order]] = names
-        order = inner[suffix_array(reduced)]
+        order = inner[_doubled(reduced) if len(reduced) <= short else suffix_array(reduced, short)]
     return _sorted_suffixes(text, small, order)
 
 
