@@ -62,35 +62,45 @@ def value_domain(df: DataFrame, value_col: str) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def flag_columns(values: Sequence[str], reserved: Sequence[str] = ()) -> dict[str, list[str]]:
+def free_name(name: str, taken: Sequence[str], prefix: str) -> str:
+    """The name itself, or with a prefix if it is taken."""
+    while name in taken:
+        name = prefix + name
+    return name
+
+
+def flag_columns(values: Sequence[str], reserved: Sequence[str] = (), prefix: str | None = None) -> dict[str, list[str]]:
     """The values behind each flag column; those that share a name share the flag.
 
-    A name that is reserved for another column fails.
+    A name that is reserved for another column gets the prefix; without one it fails.
     """
     columns: dict[str, list[str]] = {}
     for v in values:
         name = flag_name(v)
-        if name in reserved:
+        if name in reserved and prefix is None:
             raise ValueError(f"flag column {name!r} for value {v!r} collides with another column")
         columns.setdefault(name, []).append(v)
+    for name in [name for name in columns if name in reserved]:
+        columns[free_name(name, [*reserved, *columns], prefix)] = columns.pop(name)
     return columns
 
 
 def pivot_flags(df: DataFrame, keys: Sequence[str], value_col: str,
                 values: Sequence[str] | None = None,
-                reserved: Sequence[str] = ()) -> DataFrame:
+                reserved: Sequence[str] = (), prefix: str | None = None) -> DataFrame:
     """One row per group of ``keys`` with one boolean column per value.
 
     A flag is true when the group holds the value, false when the group holds
     only other values, NULL when the group holds only NULLs. The comparison is
     exact (case-sensitive); columns are named by :func:`flag_name` in sorted
-    value order, and values with the same name share a column. The group's values are gathered once into a set (partial
+    value order, and values with the same name share a column; a reserved name gets
+    the ``prefix``, or fails without one. The group's values are gathered once into a set (partial
     aggregation map-side) and each flag is a lookup, so hundreds of flags do
     not mean hundreds of aggregate buffers.
     """
     if values is None:
         values = value_domain(df, value_col)
-    columns = flag_columns(values, reserved=[*keys, *reserved])
+    columns = flag_columns(values, reserved=[*keys, *reserved], prefix=prefix)
     grouped = df.groupBy(*keys).agg(
         F.collect_set(value_col).alias("_values"),
         F.count(value_col).alias("_non_null"))

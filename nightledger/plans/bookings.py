@@ -163,3 +163,70 @@ def amenity_addition_lift(changes_clean: DataFrame, daily: DataFrame, days: int
                 (F.sum("_before") / F.sum("_n_before")).alias("excess_before"),
                 (F.sum("_after") / F.sum("_n_after")).alias("excess_after"))
             .withColumn("lift", F.col("excess_after") - F.col("excess_before")))
+
+
+def reservation_cancellations(calendar: DataFrame, units: DataFrame) -> DataFrame:
+    """Bookings that the latest exports no longer show, wholly or in part.
+
+    A night is a listing's date, or a unit's for listings in the unit export. A
+    reservation has lost it when no unit's latest rows for that date name the
+    reservation. Every night is judged from one aggregate over its few exports,
+    so only nights with a reservation go on.
+    """
+    columns = ["listing_id", "unit_id", "calendar_date", "reservation_id", "nightly_price", "extracted_at"]
+    by_unit = calendar_clean(units, keep=["unit_id", "extracted_at"]).where(F.col("unit_id").isNotNull())
+    single = (calendar_clean(calendar, keep=["extracted_at"]).withColumn("unit_id", F.lit(None).cast("long"))
+              .join(units.select("listing_id").distinct(), "listing_id", "left_anti"))
+    export = F.struct("extracted_at", "reservation_id", "nightly_price")
+    nights = (by_unit.select(*columns).unionByName(single.select(*columns))
+              .groupBy("listing_id", "unit_id", "calendar_date")
+              .agg(F.collect_set(export).alias("exports"), F.max("extracted_at").alias("latest"))
+              .where(F.exists("exports", lambda e: e["reservation_id"].isNotNull())))
+    booked = F.explode(F.array_distinct(F.filter("exports.reservation_id", lambda r: r.isNotNull())))
+    own = F.filter("exports", lambda e: e["reservation_id"] == F.col("reservation_id"))
+    newest = F.filter("exports", lambda e: (e["extracted_at"] == F.col("latest")) & e["reservation_id"].isNotNull())
+    later = F.filter("exports.extracted_at", lambda t: t > F.array_max("own.extracted_at"))
+    dates = (nights.withColumn("reservation_id", booked).withColumns({"own": own, "newest": newest})
+             .select("listing_id", "reservation_id", "calendar_date",
+                     F.array_contains("newest.reservation_id", F.col("reservation_id")).alias("kept"),
+                     (F.size("newest") > 0).alias("rebooked"), F.array_max("own.nightly_price").alias("price"),
+                     F.array_min(later).alias("noticed_at"))
+             .groupBy("listing_id", "reservation_id", "calendar_date")
+             .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("nights"), F.count_if("rebooked").alias("rebooked"),
+                  F.sum(F.when(~F.col("rebooked"), F.col("price"))).alias("lost"), F.min("noticed_at").alias("noticed_at")))
+    lost = lambda column: F.when(~F.col("kept"), F.col(column))
+    return (dates.groupBy("listing_id", "reservation_id")
+            .agg(F.sum("nights").alias("booked_nights"), F.sum(lost("nights")).alias("cancelled_nights"),
+                 F.sum(lost("rebooked")).alias("rebooked_nights"), F.coalesce(F.sum(lost("lost")), F.lit(0.0)).alias("lost_revenue"),
+                 F.min(lost("noticed_at")).alias("noticed_at"))
+            .where("cancelled_nights > 0"))
+
+
+def revenue_change_drivers(daily: DataFrame, clean: DataFrame) -> DataFrame:
+    """What drove each neighborhood's revenue change from month to month.
+
+    Every listing-month counts for its own month and as the one before the next,
+    so a month meets its predecessor in an aggregate and not in a self-join.
+    """
+    booked = F.when(is_reserved(), F.col("nightly_price"))
+    months = daily.groupBy("listing_id", month_of("calendar_date").alias("month")).agg(
+        F.count(booked).alias("n"), F.coalesce(F.sum(booked), F.lit(0.0)).alias("r"))
+    sides = F.explode(F.array(F.struct("month", F.lit(0).alias("ago")),
+                              F.struct(F.add_months("month", 1).alias("month"), F.lit(1).alias("ago"))))
+    of = lambda column, ago: F.max(F.when(F.col("ago") == ago, F.col(column)))
+    pairs = (months.select("listing_id", "n", "r", sides.alias("side")).select("listing_id", "n", "r", "side.*")
+             .groupBy("listing_id", "month")
+             .agg(of("n", 0).alias("n"), of("r", 0).alias("r"), of("n", 1).alias("n0"), of("r", 1).alias("r0")))
+    at_old_rate = F.when(F.col("n0") > 0, F.col("r0") * F.col("n") / F.col("n0")).otherwise(F.col("r"))
+    both = F.col("n").isNotNull() & F.col("n0").isNotNull()
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    changes = days_with_neighborhood(pairs, clean).groupBy("month", "host_neighborhood").agg(
+        total("r").alias("revenue"), total("r0").alias("previous_revenue"),
+        total(F.when(F.col("n0").isNull(), F.col("r"))).alias("from_new_listings"),
+        total(F.when(F.col("n").isNull(), -F.col("r0"))).alias("from_lost_listings"),
+        total(F.when(both, at_old_rate - F.col("r0"))).alias("from_nights"),
+        total(F.when(both, F.col("r") - at_old_rate)).alias("from_rate"))
+    # The first month has none before it, and the one after the last has no days; few rows are left here.
+    everything = Window.partitionBy()
+    return (changes.withColumns({"_first": F.min("month").over(everything), "_after": F.max("month").over(everything)})
+            .where("month > _first and month < _after").drop("_first", "_after"))

@@ -132,14 +132,8 @@ class Pipeline:
         return R.listing_day_amenities(self.calendar_daily, self.amenities_standardized)
 
     def full_mart(self) -> DataFrame:
-        wide = self.amenities_wide
-        verif = self.verifications_wide
-        # The two pivots share the mart's namespace; a clash is an error.
-        clash = set(wide.columns) & set(verif.columns) - {"listing_id"}
-        if clash:
-            raise ValueError(f"amenity and verification flags collide: {sorted(clash)}")
         return R.listing_daily_mart(self.calendar_daily, self.listings_clean,
-                                    self.amenity_versions, verif, wide)
+                                    self.amenity_versions, self.verifications_wide, self.amenities_wide)
 
     def materialize(self, folder: str | None = None) -> dict[str, DataFrame]:
         """Store the build's tables, in dependency order, and return them.
@@ -456,6 +450,17 @@ def reservation_revenue_reconciliation(spark, base_dir):
     return B.reservation_revenue_reconciliation(_p(spark, base_dir).calendar_daily)
 
 
+def reservation_cancellations(spark, base_dir):
+    """Per reservation that later exports no longer show: nights lost, sold again, and lost revenue."""
+    return B.reservation_cancellations(read_raw(spark, base_dir, "listing_calendar"), read_raw(spark, base_dir, "unit_calendar"))
+
+
+def revenue_change_drivers(spark, base_dir):
+    """Per month and neighborhood, the revenue change split into listings, nights and rate."""
+    p = _p(spark, base_dir)
+    return B.revenue_change_drivers(p.calendar_daily, p.listings_clean)
+
+
 def month_close_restatement(spark, base_dir):
     """Per month, bookings and revenue as known at its close and today."""
     return B.month_close_restatement(_p(spark, base_dir).calendar)

@@ -717,7 +717,75 @@ SELECT amenity, count(*) AS additions, sum(b) / sum(nb) AS excess_before, sum(a)
   sum(a) / sum(na) - sum(b) / sum(nb) AS lift
 FROM sides WHERE nb > 0 AND na > 0 GROUP BY amenity"""
 
+RESERVATION_CANCELLATIONS_SQL = r"""
+WITH rows AS (
+  SELECT listing_id, unit_id, date, reservation_id, price, extracted_at FROM unit_calendar
+  WHERE listing_id IS NOT NULL AND unit_id IS NOT NULL AND date IS NOT NULL
+  UNION ALL
+  SELECT listing_id, NULL, date, reservation_id, price, extracted_at FROM listing_calendar
+  WHERE listing_id IS NOT NULL AND date IS NOT NULL
+    AND listing_id NOT IN (SELECT listing_id FROM unit_calendar WHERE listing_id IS NOT NULL)
+),
+r AS (
+  SELECT DISTINCT listing_id, coalesce(unit_id, -1) AS unit, date, price, extracted_at,
+    TRY_CAST(NULLIF(NULLIF(regexp_replace(trim(reservation_id, ' '), '[ \t\n\r\f]+', ' ', 'g'), ''), 'NULL') AS INTEGER) AS res
+  FROM rows
+),
+latest AS (SELECT listing_id, unit, date, max(extracted_at) AS t FROM r GROUP BY ALL),
+held AS (
+  SELECT DISTINCT r.listing_id, r.unit, r.date, r.res FROM r JOIN latest l
+    ON r.listing_id = l.listing_id AND r.unit = l.unit AND r.date = l.date AND r.extracted_at = l.t
+  WHERE r.res IS NOT NULL
+),
+nights AS (
+  SELECT listing_id, unit, date, res, max(price) AS price, max(extracted_at) AS t FROM r WHERE res IS NOT NULL GROUP BY ALL
+),
+judged AS (
+  SELECT n.*,
+    NOT EXISTS (SELECT 1 FROM held h WHERE h.listing_id = n.listing_id AND h.date = n.date AND h.res = n.res) AS gone,
+    EXISTS (SELECT 1 FROM held h WHERE h.listing_id = n.listing_id AND h.unit = n.unit AND h.date = n.date) AS again
+  FROM nights n
+),
+noticed AS (
+  SELECT n.listing_id, n.res, min(r.extracted_at) AS noticed_at FROM judged n JOIN r
+    ON r.listing_id = n.listing_id AND r.unit = n.unit AND r.date = n.date AND r.extracted_at > n.t
+  WHERE n.gone GROUP BY ALL
+),
+totals AS (
+  SELECT listing_id, res, count(*) AS booked_nights, CAST(count(*) FILTER (WHERE gone) AS BIGINT) AS cancelled_nights,
+    CAST(count(*) FILTER (WHERE gone AND again) AS BIGINT) AS rebooked_nights,
+    coalesce(sum(price) FILTER (WHERE gone AND NOT again), 0.0) AS lost_revenue
+  FROM judged GROUP BY ALL
+)
+SELECT t.listing_id, t.res AS reservation_id, booked_nights, cancelled_nights, rebooked_nights, lost_revenue, noticed_at
+FROM totals t LEFT JOIN noticed n ON t.listing_id = n.listing_id AND t.res = n.res WHERE cancelled_nights > 0"""
+
+REVENUE_CHANGE_DRIVERS_SQL = STAGING_CTES + """
+, m AS (
+  SELECT listing_id, CAST(date_trunc('month', calendar_date) AS DATE) AS month,
+    count(*) FILTER (WHERE reservation_count > 0 AND nightly_price IS NOT NULL) AS n,
+    coalesce(sum(nightly_price) FILTER (WHERE reservation_count > 0), 0) AS r
+  FROM calendar_daily GROUP BY 1, 2
+),
+p AS (SELECT listing_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, n, r FROM m),
+b AS (
+  SELECT coalesce(m.listing_id, p.listing_id) AS listing_id, coalesce(m.month, p.month) AS month,
+    m.n AS n, m.r AS r, p.n AS n0, p.r AS r0
+  FROM m FULL JOIN p ON m.listing_id = p.listing_id AND m.month = p.month
+),
+s AS (
+  SELECT *, CASE WHEN n IS NOT NULL AND n0 IS NOT NULL THEN CASE WHEN n0 = 0 THEN r ELSE r0 * n / n0 END END AS old_rate FROM b
+  WHERE month > (SELECT min(month) FROM m) AND month <= (SELECT max(month) FROM m)
+)
+SELECT month, nb.host_neighborhood, coalesce(sum(r), 0) AS revenue, coalesce(sum(r0), 0) AS previous_revenue,
+  coalesce(sum(r) FILTER (WHERE n0 IS NULL), 0) AS from_new_listings,
+  coalesce(sum(-r0) FILTER (WHERE n IS NULL), 0) AS from_lost_listings,
+  coalesce(sum(old_rate - r0), 0) AS from_nights, coalesce(sum(r - old_rate), 0) AS from_rate
+FROM s LEFT JOIN listing_nb nb ON s.listing_id = nb.listing_id GROUP BY 1, 2"""
+
 ORACLE_SQL = {
+    "reservation_cancellations": RESERVATION_CANCELLATIONS_SQL,
+    "revenue_change_drivers": REVENUE_CHANGE_DRIVERS_SQL,
     "listing_unit_occupancy": LISTING_UNIT_OCCUPANCY_SQL,
     "reservation_revenue_reconciliation": RESERVATION_REVENUE_RECONCILIATION_SQL,
     "month_close_restatement": MONTH_CLOSE_RESTATEMENT_SQL,

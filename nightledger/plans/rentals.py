@@ -30,6 +30,7 @@ from nightledger.functions.text import (
 from nightledger.operators.reshape import (
     Rule,
     explode_distinct,
+    free_name,
     pivot_flags,
     standardize_values,
 )
@@ -195,7 +196,7 @@ def amenities_wide(standardized: DataFrame, values: list[str] | None = None,
                    reserved: tuple[str, ...] = ()) -> DataFrame:
     """One row per version with one boolean column per standardized amenity."""
     return pivot_flags(standardized, ["listing_id", "valid_from", "valid_to"], "amenity",
-                       values=values, reserved=reserved)
+                       values=values, reserved=reserved, prefix="amenity_")
 
 
 # --------------------------------------------------------------- verifications
@@ -210,7 +211,7 @@ def verifications_wide(long: DataFrame, values: list[str] | None = None,
                        reserved: tuple[str, ...] = ()) -> DataFrame:
     """Per listing, one boolean column per verification method."""
     return pivot_flags(long, ["listing_id"], "host_verification", values=values,
-                       reserved=reserved)
+                       reserved=reserved, prefix="verification_")
 
 
 def listings_enriched(clean: DataFrame, verif_wide: DataFrame) -> DataFrame:
@@ -314,16 +315,6 @@ def version_amenity_flags(standardized: DataFrame, amenities: dict[str, str]) ->
         for name, value in amenities.items()])
 
 
-def attach_version_flags(core: DataFrame, flags: DataFrame) -> DataFrame:
-    """Left-join per-version flags to mart rows on the version they matched.
-
-    Days without a version (NULL bounds) get NULL flags.
-    """
-    f = (flags.withColumnRenamed("valid_from", "amenities_valid_from")
-              .withColumnRenamed("valid_to", "amenities_valid_to"))
-    return core.join(f, ["listing_id", "amenities_valid_from", "amenities_valid_to"], "left")
-
-
 def listing_daily_mart(daily: DataFrame, clean: DataFrame, versions: DataFrame,
                        verif_wide: DataFrame, amen_wide: DataFrame) -> DataFrame:
     """The full mart: fixed columns, verification and amenity flags.
@@ -335,12 +326,15 @@ def listing_daily_mart(daily: DataFrame, clean: DataFrame, versions: DataFrame,
     columns of the versions used by the point-in-time join. The day-level
     rows are therefore shuffled only for the two joins the fixed columns
     need. Days without a listing or a version keep NULL flags, never false.
+    An amenity flag with the name of a verification flag is prefixed ``amenity_``.
 
     ``versions`` is accepted for symmetry with :func:`listing_daily_mart_core`;
     the pivoted versions in ``amen_wide`` are the same set (versions with at
     least one amenity).
     """
     verif_flags = [c for c in verif_wide.columns if c != "listing_id"]
+    taken = [*MART_FIXED_COLUMNS, *verif_flags, *amen_wide.columns]
+    amen_wide = amen_wide.withColumnsRenamed({c: free_name(c, taken, "amenity_") for c in verif_flags if c in amen_wide.columns})
     amen_flags = [c for c in amen_wide.columns
                   if c not in ("listing_id", "valid_from", "valid_to")]
     listing_side = _listing_block(clean).join(verif_wide, "listing_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.sources.raw import LISTINGS_SCHEMA
-from nightledger.streaming.segments import SegmentLog
+from nightledger.streaming.batches import append_batch, read_batches
 
 COLUMNS = [f.name for f in LISTINGS_SCHEMA.fields]
 
@@ -24,21 +24,14 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
 
 
 class ListingsDimension:
-    """The dimension as a segment log of per-batch winners."""
+    """The dimension, stored as the latest rows of each batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.log = SegmentLog(spark, root)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> bool:
-        """Upsert one batch of listing export rows; a committed batch is skipped."""
-        return self.log.append(batch_id, latest_per_id(batch.select(*COLUMNS)))
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert one batch of listing export rows."""
+        append_batch(latest_per_id(batch.select(*COLUMNS)), self.path, batch_id)
 
     def read(self) -> DataFrame:
-        rows = self.log.read()
-        if rows is None:
-            raise ValueError("no committed batch yet")
-        return latest_per_id(rows.drop("batch_id"))
-
-    def compact(self) -> int | None:
-        """Fold all committed batches into one row per id."""
-        return self.log.compact(lambda rows: latest_per_id(rows.drop("batch_id")))
+        return latest_per_id(read_batches(self.spark, self.path, LISTINGS_SCHEMA))

@@ -1,5 +1,5 @@
 """Streamed and incremental tables end equal to the batch build, across a
-stop and restart, a replayed batch and a compaction."""
+stop and restart and a replayed batch."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from nightledger.plans.rentals import calendar_clean, calendar_daily
-from nightledger.sources.raw import read_raw
+from nightledger.plans.jobs import Pipeline
+from nightledger.plans.rentals import amenity_changes_staged, amenity_history, calendar_clean, calendar_daily
+from nightledger.sources.raw import AMENITY_CHANGES_SCHEMA, CALENDAR_SCHEMA, LISTINGS_SCHEMA, read_raw
 from nightledger.streaming.calendar_rollup import CalendarRollupTable, start_calendar_rollup
+from nightledger.streaming.history import AmenityHistoryTable
+from nightledger.streaming.mart_refresh import IncrementalMart
 from nightledger.streaming.upsert import ListingsDimension, latest_per_id
 from tests.conftest import data_dir, normalize_rows
 
@@ -24,7 +27,7 @@ def _parts(df, col, n):
     return [df.where(b == i) for i in range(n)]
 
 
-def test_calendar_stream_restart_replay_and_compaction(spark):
+def test_calendar_stream_restart_and_replay(spark):
     folder = f"{data_dir()}/sf0.001"
     raw = read_raw(spark, folder, "listing_calendar")
     expected = normalize_rows(calendar_daily(calendar_clean(raw)).collect())
@@ -42,18 +45,13 @@ def test_calendar_stream_restart_replay_and_compaction(spark):
                               max_files_per_trigger=1)
     q.awaitTermination()
     assert normalize_rows(table.read().collect()) == expected
-    # A batch id already committed is skipped; a new id with repeated rows
-    # changes nothing because every part of the state is idempotent.
-    assert table.apply_batch(parts[0], 0) is False
-    assert table.apply_batch(parts[1], 99) is True
-    assert normalize_rows(table.read().collect()) == expected
-    table.compact()
-    assert normalize_rows(table.read().collect()) == expected
-    table.apply_batch(parts[2], 100)
+    # A batch that runs again, or repeated rows in a new one, change nothing.
+    table.apply_batch(parts[0], 0)
+    table.apply_batch(parts[1], 99)
     assert normalize_rows(table.read().collect()) == expected
 
 
-def test_listings_upsert_batches_and_compaction(spark):
+def test_listings_upsert_batches(spark):
     folder = f"{data_dir()}/sf0.01"
     raw = read_raw(spark, folder, "listings")
     expected = latest_per_id(raw).select("id", "last_scraped")
@@ -64,47 +62,57 @@ def test_listings_upsert_batches_and_compaction(spark):
     dim.apply_batch(parts[0], 0)
     got = dim.read().select("id", "last_scraped")
     assert normalize_rows(got.collect()) == normalize_rows(expected.collect())
-    dim.compact()
-    assert normalize_rows(dim.read().select("id", "last_scraped").collect()) == \
-        normalize_rows(expected.collect())
 
 
-def test_incremental_mart_with_compaction_equals_full_build(spark):
-    from nightledger.plans.jobs import Pipeline
-    from nightledger.streaming.mart_refresh import IncrementalMart
+def test_amenity_history_batches_with_late_changes(spark):
+    changes = read_raw(spark, f"{data_dir()}/sf0.01", "amenity_changes")
+    table = AmenityHistoryTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    parts = _parts(changes, "extracted_at", 3)
+    for i, part in enumerate(parts):
+        table.apply_batch(part, i)
+    table.apply_batch(parts[1], 1)
+    want = amenity_history(amenity_changes_staged(changes))
+    assert normalize_rows(table.read().collect()) == normalize_rows(want.collect())
+
+
+def test_incremental_mart_equals_full_build(spark):
     folder = f"{data_dir()}/sf0.001"
-    lst, cal, chg = (read_raw(spark, folder, t)
-                     for t in ("listings", "listing_calendar", "amenity_changes"))
+    tables = [read_raw(spark, folder, t) for t in ("listings", "listing_calendar", "amenity_changes")]
     mart = IncrementalMart(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    cal_parts = _parts(cal, "extracted_at", 3)
-    chg_parts = _parts(chg, "extracted_at", 3)
-    lst_parts = _parts(lst, "last_scraped", 3)
+    parts = [_parts(t, c, 3) for t, c in zip(tables, ("last_scraped", "extracted_at", "extracted_at"), strict=True)]
     for i in range(3):
-        mart.apply_batch(i, lst_parts[i], cal_parts[i], chg_parts[i])
-        if i == 1:
-            mart.compact()
-    mart.apply_batch(1, lst_parts[1], cal_parts[1], chg_parts[1])
-    want = Pipeline(spark, folder).mart_core
-    assert normalize_rows(mart.read().collect()) == normalize_rows(want.collect())
+        mart.apply_batch(i, *(p[i] for p in parts))
+    mart.apply_batch(1, *(p[1] for p in parts))
+    want, got = Pipeline(spark, folder).full_mart(), mart.read()
+    assert got.columns == want.columns
+    assert normalize_rows(got.collect()) == normalize_rows(want.collect())
 
 
-def test_small_batches_read_their_buckets_and_add_flags(spark):
-    from nightledger.sources.raw import AMENITY_CHANGES_SCHEMA, CALENDAR_SCHEMA, LISTINGS_SCHEMA
-    from nightledger.streaming.mart_refresh import IncrementalMart
+def test_later_batches_add_flags_and_clashing_names_get_a_prefix(spark):
     day, seen = dt.date(2022, 1, 5), dt.datetime(2022, 1, 1)
-    no_listings = spark.createDataFrame([], LISTINGS_SCHEMA)
-    no_changes = spark.createDataFrame([], AMENITY_CHANGES_SCHEMA)
-    no_days = spark.createDataFrame([], CALENDAR_SCHEMA)
-    days = spark.createDataFrame([(i, day, "t", "NULL", 1.0, 1, 9, seen) for i in range(40)], CALENDAR_SCHEMA)
+    listing = dict.fromkeys(LISTINGS_SCHEMA.names) | {"id": 3, "host_id": 1, "host_verifications": '["phone"]', "last_scraped": seen}
+    listings = spark.createDataFrame([tuple(listing.values())], LISTINGS_SCHEMA)
+    days = spark.createDataFrame([(i, day, "t", "NULL", 1.0, 1, 9, seen) for i in range(5)], CALENDAR_SCHEMA)
+    change = lambda i, text: spark.createDataFrame([(i, seen, text, seen)], AMENITY_CHANGES_SCHEMA)
     mart = IncrementalMart(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    mart.apply_batch(0, no_listings, days, no_changes)
-    mart.apply_batch(1, no_listings, no_days, spark.createDataFrame([(3, seen, '["Pool"]', seen)], AMENITY_CHANGES_SCHEMA))
-    assert "pool" in mart.read_with_flags().columns
-    mart.apply_batch(2, no_listings, no_days, spark.createDataFrame([(4, seen, '["Sauna"]', seen)], AMENITY_CHANGES_SCHEMA))
-    full = mart.read_with_flags()
-    assert full.count() == 40 and full.where("pool").first().listing_id == 3 and full.where("sauna").first().listing_id == 4
-    log = mart.calendar.log
-    some = log.read(spark.createDataFrame([(3,)], "listing_id long"))
-    assert some.where("listing_id = 3").count() == 1 and some.count() < 40
-    plan = some._jdf.queryExecution().executedPlan().toString()
-    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    mart.apply_batch(0, listings, days, change(3, '["Pool", "Phone"]'))
+    assert "pool" in mart.read().columns and "sauna" not in mart.read().columns
+    mart.apply_batch(1, listings.limit(0), days.limit(0), change(4, '["Sauna", "Price", "Host ID"]'))
+    full = {row.listing_id: row for row in mart.read().collect()}
+    assert len(full) == 5 and full[0].pool is None
+    assert (full[3].pool, full[3].phone, full[3].amenity_phone, full[3].sauna) == (True, True, True, False)
+    assert (full[4].pool, full[4].phone, full[4].amenity_phone, full[4].sauna) == (False, None, False, True)
+    assert full[4].host_id is None and full[4].amenity_host_id
+
+
+def test_build_survives_an_amenity_named_like_a_verification(spark):
+    source = f"{data_dir()}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("listings", "listing_calendar", "amenity_changes"):
+        rows = read_raw(spark, source, name)
+        if name == "amenity_changes":  # made up for the test: an amenity with a method's name
+            rows = rows.withColumn("amenities", F.when(F.col("amenities").startswith("["), F.lit('["Email", "Pool"]')).otherwise(F.col("amenities")))
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    mart = Pipeline(spark, folder).full_mart()
+    assert {"email", "amenity_email", "pool"} <= set(mart.columns) and len(set(mart.columns)) == len(mart.columns)
+    assert mart.where("amenity_email").count() == mart.where("pool").count() > 0
