@@ -43,7 +43,26 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: int
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(capped), F.lit(0.0))) / F.sum("weight").over(rest)
     return (sized.withColumn("level", level)
             .withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everything)))
-            .select("source", "source_no", "source_size", "target"))
+            .drop("weight", "cap", "level"))
+
+
+def source_sizes(rows: DataFrame) -> DataFrame:
+    """Each source's words, its rows, and how they spread over twenty classes of weight."""
+    classes = rows.groupBy("source", F.ceil(F.col("weight") * 20).alias("class")).agg(
+        F.count("*").alias("n"), F.avg("weight").alias("weight"), F.sum("size").alias("size"))
+    return classes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum("n").alias("source_rows"),
+        F.collect_list(F.struct("n", F.col("weight").alias("rate"))).alias("classes"))
+
+
+def piece_of(key: Column, rows_per_piece: int) -> Column:
+    """The stretch of its source's order that a key lies in.
+
+    Keys of one weight are exponential, so the classes of weight tell how many rows have smaller keys. That
+    number grows with the key and is nearly the row's place, so stretches are alike whatever the weights are.
+    """
+    smaller = F.aggregate("classes", F.lit(0.0), lambda total, c: total + c["n"] * (1 - F.exp(-c["rate"] * key)))
+    return F.floor(smaller / rows_per_piece)
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3,
@@ -64,15 +83,12 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), ma
         documents.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"))
         .select("doc_id", "source", "size", plain_text_weight(F.col("text"), F.col("size")).alias("weight")),
         f"{folder}/rows")
-    sources = write_table(source_targets(
-        rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs), f"{folder}/sources")
+    sources = write_table(source_targets(source_sizes(rows), weights, max_epochs), f"{folder}/sources")
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    # A quality weight bends the keys' distribution only mildly, so pieces of equal width stay alike.
-    pieces = max(1, rows.count() // rows_per_piece)
     keyed = (rows.join(sources, rows["source"].eqNullSafe(sources["source"]))
-             .select("doc_id", "size", "source_no", "source_size", "target",
-                     (-F.log(uniform) / F.col("weight")).alias("key"))
-             .withColumn("piece", F.floor((1 - F.exp(-F.col("key"))) * pieces)))
+             .withColumn("key", -F.log(uniform) / F.col("weight"))
+             .select("doc_id", "size", "source_no", "source_size", "target", "key",
+                     piece_of(F.col("key"), rows_per_piece).alias("piece")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     return (running_totals(keyed, "source_no", "piece", ["key", "doc_id", "size"], {"before": "size"})

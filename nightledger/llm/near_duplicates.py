@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.signature_tree import SignatureTree
 from nightledger.llm.words import SPACES, Words, mix, run_hashes, word_slices
 from nightledger.operators.components import connected_components
 from nightledger.session import new_run_folder
@@ -100,47 +101,6 @@ def spanning_links(size: int, similar: Callable[[np.ndarray, np.ndarray], np.nda
     return links
 
 
-class SignatureTree:
-    """Sets below nodes that hold the union of their bitmaps and their smallest and largest size.
-
-    ``bits`` marks, for each set, which of the n-grams that occur in several sets it has, so a row's
-    overlap with another is exact. Sets are sorted by size; each level joins two nodes to one.
-    """
-
-    def __init__(self, bits: np.ndarray, sizes: np.ndarray, similarity: tuple[int, int]):
-        self.bits, self.sizes, self.similarity = bits, sizes, similarity
-        self.values = bits.astype(np.float32)
-
-    def _possible(self, overlap, low_a, high_a, low_b, high_b):
-        """Whether sets of these sizes could be similar with such an overlap: the smaller sets are the best case."""
-        least, whole = self.similarity
-        a, b = np.maximum(low_a, overlap), np.maximum(low_b, overlap)
-        return (whole * overlap >= least * (a + b - overlap)) & (whole * high_a >= least * low_b) & (whole * high_b >= least * low_a)
-
-    def similar(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Which of ``others`` each of ``some`` is similar to, by descending both trees together."""
-        out = np.zeros((len(some), len(others)), bool)
-        order_a, order_b = np.argsort(self.sizes[some], kind="stable"), np.argsort(self.sizes[others], kind="stable")
-        pairs = [(self._node(some[order_a]), order_a, self._node(others[order_b]), order_b)]
-        while pairs:
-            (bits_a, low_a, high_a), a, (bits_b, low_b, high_b), b = pairs.pop()
-            if not self._possible((bits_a & bits_b).sum(), low_a, high_a, low_b, high_b):
-                continue
-            if len(a) <= _LEAF and len(b) <= _LEAF:
-                overlap = self.values[some[a]] @ self.values[others[b]].T
-                size_a, size_b = self.sizes[some[a]][:, None], self.sizes[others[b]][None]
-                least, whole = self.similarity
-                out[np.ix_(a, b)] = whole * overlap >= least * (size_a + size_b - overlap)
-            elif len(a) > len(b):
-                pairs += [(self._node(some[half]), half, (bits_b, low_b, high_b), b) for half in np.array_split(a, 2)]
-            else:
-                pairs += [((bits_a, low_a, high_a), a, self._node(others[half]), half) for half in np.array_split(b, 2)]
-        return out
-
-    def _node(self, members: np.ndarray) -> tuple[np.ndarray, int, int]:
-        return self.bits[members].any(axis=0), self.sizes[members].min(), self.sizes[members].max()
-
-
 def _groups(table: pa.Table, key: str) -> Iterator[np.ndarray]:
     """The rows of each group with more than one row."""
     keys = table[key].to_numpy()
@@ -173,14 +133,8 @@ def _true_links(table: pa.Table, similarity: tuple[int, int]) -> pa.Table:
     ids, rows = table["id"].to_numpy(), table["grams"].to_pylist()
     links = []
     for group in _groups(table, "block"):
-        sizes = np.array([len(rows[i]) // 8 for i in group])
-        grams, counts = np.unique(np.frombuffer(b"".join(rows[i] for i in group), np.uint64), return_counts=True)
-        shared = grams[counts > 1]
-        bits = np.zeros((len(group), len(shared)), bool)
-        for k, i in enumerate(group):
-            bits[k] = np.isin(shared, np.frombuffer(rows[i], np.uint64), assume_unique=True)
-        tree = SignatureTree(bits, sizes, similarity)
-        links += [(group[a], group[b]) for a, b in spanning_links(len(group), tree.similar)]
+        tree = SignatureTree([np.frombuffer(rows[i], np.uint64) for i in group], similarity)
+        links += [(group[a], group[b]) for a, b in tree.links()]
     return _as_links(ids, links)
 
 
@@ -207,8 +161,7 @@ def find_near_duplicates(documents: DataFrame, n: int = 5, similarity: tuple[int
     ``similarity`` (a fraction, at least 0.75) of their union. Documents with equal sets go on as one.
 
     Sketches bring together what may be similar; documents that share a band and half of the sketch
-    form clusters. Within a cluster a signature tree compares the exact sets, and reached documents
-    only with those not yet reached. Groups and clusters above their limits are compared in blocks.
+    form clusters. Within a cluster a signature tree finds similar sets and compares these exactly. Groups and clusters above their limits are compared in blocks.
 
     Null texts and those without words have an empty set and are linked with nothing; very short texts
     have one n-gram. Rows that repeat an id need the same text. An empty table gives no rows. Returns

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from nightledger.llm import quality, toxicity
 from nightledger.llm.contamination import find_passages
-from nightledger.llm.mixing import mix_sources
+from nightledger.llm.mixing import mix_sources, piece_of, source_sizes
 from nightledger.llm.near_duplicates import find_near_duplicates
 from nightledger.llm.perplexity import with_log_perplexity
 from nightledger.llm.repeated_spans import remove_repeated_spans
 from nightledger.llm.sharding import shard_documents
+from nightledger.llm.signature_tree import SignatureTree
 from nightledger.llm.text_rules import apply_rules
 from nightledger.llm.urls import HostWords, filter_urls
 from nightledger.llm.warc import assemble_captures, page_id, read_warc, write_warc
@@ -90,6 +92,57 @@ def test_mix_reaches_targets(spark, documents):
     assert mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mix_targets_like_pouring(spark, documents):
+    """Pour the mix into the sources little by little, by weight, until each is full."""
+    rows = mix_sources(documents, weights=(1, 2, 9), max_epochs=2).collect()
+    sizes = collections.Counter()
+    for row in documents.collect():
+        sizes[row.source] += len(re.findall(r"[^\x20\x09-\x0D]+", row.text or ""))
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    left, targets = float(sum(sizes.values())), dict.fromkeys(names, 0.0)
+    weights = {name: (1, 2, 9)[k % 3] for k, name in enumerate(names)}
+    while left > 1e-6:
+        open_ = [name for name in names if targets[name] < 2 * sizes[name] - 1e-9]
+        share = min(left / sum(weights[n] for n in open_), *((2 * sizes[n] - targets[n]) / weights[n] for n in open_))
+        for name in open_:
+            targets[name] += share * weights[name]
+            left -= share * weights[name]
+    found = sorted({(row.source_size, round(row.target, 3)) for row in rows})
+    assert found == sorted((sizes[name], round(targets[name], 3)) for name in names)
+
+
+@pytest.mark.parametrize("weight", ["0.05", "1.0", "0.05 + 0.95 * (id % 7) / 6"])
+def test_pieces_of_a_source_are_alike(spark, weight):
+    rows = spark.range(40_000).select(F.lit("code").alias("source"), F.lit(3).alias("size"), F.expr(weight).alias("weight"), "id")
+    key = -F.log((F.pmod(F.xxhash64("id"), F.lit(1 << 52)) + 0.5) / (1 << 52)) / F.col("weight")
+    pieces = (rows.join(source_sizes(rows), "source").groupBy(piece_of(key, 2_000).alias("piece"))
+              .agg(F.count("*").alias("n"), F.min(key).alias("low"), F.max(key).alias("high")).orderBy("piece").collect())
+    assert len(pieces) == 20 and max(piece.n for piece in pieces) < 2 * 2_000
+    assert all(a.high <= b.low for a, b in zip(pieces[:-1], pieces[1:], strict=True))
+
+
+@pytest.mark.parametrize("similarity", [(75, 100), (9, 10)])
+def test_signature_tree_links_what_is_similar(similarity):
+    rng = np.random.default_rng(6)
+    frame = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    sets = []
+    for k in range(500):  # a third shares a frame, others are near copies of one another or alone
+        own = rng.integers(0, 1 << 63, rng.integers(1, 120), dtype=np.uint64)
+        near = sets[-1][rng.random(len(sets[-1])) < 0.95] if k % 3 == 1 else own[:0]
+        sets.append(np.unique(np.concatenate([own[: 5 if k % 3 == 1 else None], near, frame if k % 3 == 0 else own[:0]])))
+    group = list(range(len(sets)))
+    for a, b in [(a, b) for a in range(len(sets)) for b in range(a)]:
+        overlap = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        if similarity[1] * overlap >= similarity[0] * (len(sets[a]) + len(sets[b]) - overlap):
+            group = [group[a] if g == group[b] else g for g in group]
+    found = list(range(len(sets)))
+    links = SignatureTree(sets, similarity).links()
+    for a, b in links:
+        assert found[a] != found[b] and group[a] == group[b]
+        found = [found[a] if g == found[b] else g for g in found]
+    assert len(set(found)) == len(set(group)) < len(sets)
+
+
 @pytest.mark.parametrize("max_bytes", [1 << 20, 1])
 def test_passages_like_brute_force(spark, documents, max_bytes):
     texts = invented_texts()
