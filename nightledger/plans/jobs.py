@@ -16,6 +16,7 @@ from nightledger.plans import bookings as B
 from nightledger.plans import checks as C
 from nightledger.plans import diagnostics as D
 from nightledger.plans import rentals as R
+from nightledger.plans.privacy import erase_host
 from nightledger.session import new_run_folder
 from nightledger.sources.raw import read_raw
 from nightledger.sources.tables import publish_view, write_partitioned, write_table
@@ -65,6 +66,16 @@ class Pipeline:
     def changes(self) -> DataFrame:
         return read_raw(self.spark, self.base_dir, "amenity_changes")
 
+    def without_host(self, host_id: int) -> Pipeline:
+        """A pipeline over a stored copy of the listings without one host's personal data.
+
+        Nothing that it builds has ever held these data. Builds and copies made before are other
+        folders, to be removed by whoever keeps them.
+        """
+        erased = Pipeline(self.spark, self.base_dir, self.as_of)
+        erased.listings = write_table(erase_host(self.listings, host_id), f"{new_run_folder(self.spark, 'erasure')}/listings")
+        return erased
+
     # staging
     @cached_property
     def listings_clean(self) -> DataFrame:
@@ -636,6 +647,33 @@ def nightly_price_model(spark, base_dir):
     return nightly_price(p.mart_core, p.calendar_daily)
 
 
+def booked_nights_forecast(spark, base_dir):
+    """Nights each neighborhood will have booked in each of the 14 weeks from 2022-04-04, as known on 2022-04-01."""
+    from nightledger.plans.models import booked_nights_forecast as forecast
+    p = _p(spark, base_dir)
+    return forecast(p.calendar, p.listings_clean)
+
+
+def comparable_listing_prices(spark, base_dir):
+    """Each listing's price against that of the ten most similar listings nearby."""
+    from nightledger.plans.pricing import comparable_listing_prices as comparables
+    p = _p(spark, base_dir)
+    return comparables(p.calendar_daily, p.listings_clean, p.amenity_changes_clean)
+
+
+def nightly_price_recommendation(spark, base_dir):
+    """The price that should earn the most for every open night from 2022-07-11."""
+    from nightledger.plans.pricing import nightly_price_recommendation as recommendation
+    p = _p(spark, base_dir)
+    daily = write_table(p.calendar_daily, f"{new_run_folder(spark, 'recommendation')}/daily")
+    return recommendation(daily, p.listings_clean, comparable_listing_prices(spark, base_dir))
+
+
+def host_data_erasure(spark, base_dir, host_id=31000417):
+    """The daily mart, rebuilt with everything it stores from listings without one host's personal data."""
+    return Pipeline(spark, base_dir).without_host(host_id).build()["listing_daily_mart"].select(*R.MART_FIXED_COLUMNS)
+
+
 def listing_link_components(spark, base_dir):
     """Connected components of listings linked by a shared host or reservation."""
     from nightledger.plans.graph import listing_link_components as components

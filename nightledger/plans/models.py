@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.plans.analyses import days_with_neighborhood, is_reserved
+from nightledger.plans.rentals import calendar_clean, calendar_daily
 from nightledger.session import shared_folder
 
 CUTOFF = dt.date(2022, 4, 1)
@@ -109,3 +111,38 @@ def nightly_price(core: DataFrame, daily: DataFrame, cutoff=CUTOFF, score_end=SC
     pred = base * F.coalesce(F.try_divide(F.col("_avg_ld"), F.nullif(F.col("_avg_l"), F.lit(0.0))), F.lit(1.0))
     return s.select("listing_id", "calendar_date",
                     F.greatest(F.coalesce(pred, F.lit(0.0)), F.lit(0.0)).alias("predicted_price"))
+
+
+def booked_nights_forecast(calendar: DataFrame, clean: DataFrame, cutoff=CUTOFF, weeks: int = 14,
+                           history_weeks: int = 12, strength: float = 100.0) -> DataFrame:
+    """Nights that each neighborhood will have booked in each of the weeks that begin after ``cutoff``.
+
+    Only calendar rows extracted before the cutoff are used. Nights already in the calendar count as they stand.
+    The others, up to the number that the neighborhood usually lists, are booked at its rate of the last
+    ``history_weeks`` full weeks, shrunk toward the whole market's by ``strength`` nights.
+    """
+    shared_folder(calendar.sparkSession)
+    first = cutoff + dt.timedelta(days=-cutoff.weekday() % 7)
+    full = cutoff - dt.timedelta(days=cutoff.weekday())
+    known = calendar_daily(calendar_clean(calendar.where(F.col("extracted_at") < F.lit(str(cutoff)).cast("timestamp_ntz"))))
+    # One stored row per week and neighborhood; everything else comes from it.
+    known = (days_with_neighborhood(known, clean)
+             .groupBy(F.trunc("calendar_date", "week").alias("week_start"), "host_neighborhood")
+             .agg(F.count(F.lit(1)).alias("listed"), F.count_if(is_reserved()).alias("booked"))
+             .checkpoint())
+    past = known.where((F.col("week_start") < _d(full)) & (F.col("week_start") >= _d(full - dt.timedelta(weeks=history_weeks))))
+    market = past.agg(F.sum("booked") / F.sum("listed")).first()[0] or 0.0
+    usual = past.groupBy("host_neighborhood").agg(
+        (F.sum("listed") / history_weeks).alias("usual"),
+        ((F.sum("booked") + strength * market) / (F.sum("listed") + strength)).alias("rate"))
+    mondays = F.explode(F.array(*[_d(first + dt.timedelta(weeks=k)) for k in range(weeks)]))
+    unnamed = clean.sparkSession.range(1).select(F.lit(None).cast("string").alias("host_neighborhood"))
+    rows = clean.select("host_neighborhood").unionByName(unnamed).distinct().withColumn("week_start", mondays)
+    usual = usual.withColumnRenamed("host_neighborhood", "_usual_of")
+    known = known.withColumnsRenamed({"host_neighborhood": "_known_of", "week_start": "_week"})
+    here = F.col("host_neighborhood")
+    still_open = F.greatest(F.coalesce("usual", F.lit(0.0)) - F.coalesce("listed", F.lit(0)), F.lit(0.0))
+    return (rows.join(usual, here.eqNullSafe(F.col("_usual_of")), "left")
+            .join(known, here.eqNullSafe(F.col("_known_of")) & (F.col("week_start") == F.col("_week")), "left")
+            .select("week_start", "host_neighborhood",
+                    (F.coalesce("booked", F.lit(0)) + F.coalesce("rate", F.lit(0.0)) * still_open).alias("forecast_nights")))

@@ -783,7 +783,37 @@ SELECT month, nb.host_neighborhood, coalesce(sum(r), 0) AS revenue, coalesce(sum
   coalesce(sum(old_rate - r0), 0) AS from_nights, coalesce(sum(r - old_rate), 0) AS from_rate
 FROM s LEFT JOIN listing_nb nb ON s.listing_id = nb.listing_id GROUP BY 1, 2"""
 
+COMPARABLE_LISTING_PRICES_SQL = STAGING_CTES + """
+, latest AS (SELECT listing_id, max(valid_from) AS at FROM amenity_history
+             WHERE len(amenities_list) > 0 AND valid_from < TIMESTAMP '2022-07-12' GROUP BY 1),
+has AS (SELECT a.listing_id, list(DISTINCT amenity) AS amenities FROM amenities_standardized a
+        JOIN latest l ON a.listing_id = l.listing_id AND a.valid_from = l.at GROUP BY 1),
+prices AS (SELECT listing_id, avg(nightly_price) AS price FROM calendar_daily GROUP BY 1 HAVING count(nightly_price) > 0),
+pairs AS (
+  SELECT DISTINCT a.listing_id, b.listing_id AS other FROM listings_clean a JOIN listings_clean b
+    ON a.listing_id <> b.listing_id AND a.host_neighborhood = b.host_neighborhood
+    AND a.is_entire_property = b.is_entire_property AND a.is_private_room = b.is_private_room
+    AND abs(a.accommodates_count - b.accommodates_count) <= 1),
+ranked AS (
+  SELECT p.listing_id, other, pa.price AS listing_price, pb.price AS other_price,
+    len(list_intersect(ha.amenities, hb.amenities)) / len(list_distinct(ha.amenities || hb.amenities)) AS similarity,
+    row_number() OVER (PARTITION BY p.listing_id ORDER BY similarity DESC, other) AS place
+  FROM pairs p JOIN has ha ON ha.listing_id = p.listing_id JOIN has hb ON hb.listing_id = other
+    JOIN prices pa ON pa.listing_id = p.listing_id JOIN prices pb ON pb.listing_id = other)
+SELECT listing_id, list(other ORDER BY place) AS comparables, any_value(listing_price) AS listing_price,
+  median(other_price) AS comparable_price,
+  100 * (any_value(listing_price) - median(other_price)) / nullif(median(other_price), 0) AS gap_pct
+FROM ranked WHERE place <= 10 GROUP BY listing_id"""
+
+HOST_DATA_ERASURE_SQL = STAGING_CTES + """
+SELECT * REPLACE (""" + ", ".join(
+    f"CASE WHEN host_id IS DISTINCT FROM 31000417 THEN {c} END AS {c}"
+    for c in ("host_id", "host_name", "host_since", "host_location", "host_city", "host_state", "host_country")) + """)
+FROM mart_core"""
+
 ORACLE_SQL = {
+    "comparable_listing_prices": COMPARABLE_LISTING_PRICES_SQL,
+    "host_data_erasure": HOST_DATA_ERASURE_SQL,
     "reservation_cancellations": RESERVATION_CANCELLATIONS_SQL,
     "revenue_change_drivers": REVENUE_CHANGE_DRIVERS_SQL,
     "listing_unit_occupancy": LISTING_UNIT_OCCUPANCY_SQL,

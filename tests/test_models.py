@@ -6,7 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nightledger.plans import jobs
-from nightledger.plans.rentals import calendar_clean, calendar_daily
+from nightledger.plans.analyses import days_with_neighborhood, is_reserved
+from nightledger.plans.models import booked_nights_forecast
+from nightledger.plans.rentals import calendar_clean, calendar_daily, listings_clean
 from nightledger.sources.raw import read_raw
 from tests.conftest import data_dir
 
@@ -49,3 +51,26 @@ def test_nightly_price_error(spark):
         .alias("e"))
     assert pred.where(F.col("predicted_price") < 0).count() == 0
     assert rel.agg(F.median("e")).first()[0] <= 0.20
+
+
+def test_booked_nights_forecast_error(spark):
+    folder = f"{data_dir()}/sf0.01"
+    rows = jobs.booked_nights_forecast(spark, folder).collect()
+    actual = {(r.week_start, r.host_neighborhood): r["count"] for r in days_with_neighborhood(
+        _daily(spark, folder).where(is_reserved()), listings_clean(read_raw(spark, folder, "listings")))
+        .groupBy(F.trunc("calendar_date", "week").alias("week_start"), "host_neighborhood").count().collect()}
+    weeks = {r.week_start for r in rows}
+    assert len(weeks) == 14 and len(rows) == len({(r.week_start, r.host_neighborhood) for r in rows})
+    total = sum(n for (week, _), n in actual.items() if week in weeks)
+    by_row = {(r.week_start, r.host_neighborhood): r.forecast_nights - actual.get((r.week_start, r.host_neighborhood), 0) for r in rows}
+    assert sum(map(abs, by_row.values())) <= 0.35 * total
+    assert sum(abs(sum(e for (week, _), e in by_row.items() if week == w)) for w in weeks) <= 0.15 * total
+
+
+def test_forecast_uses_nothing_extracted_later(spark):
+    calendar = read_raw(spark, f"{data_dir()}/sf0.001", "listing_calendar")
+    clean = listings_clean(read_raw(spark, f"{data_dir()}/sf0.001", "listings"))
+    known = calendar.where("extracted_at < '2022-04-01'")
+    assert sorted(booked_nights_forecast(known, clean).collect(), key=str) == sorted(booked_nights_forecast(calendar, clean).collect(), key=str)
+    empty = booked_nights_forecast(calendar.limit(0), clean)
+    assert empty.agg(F.sum("forecast_nights")).first()[0] == 0
