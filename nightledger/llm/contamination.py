@@ -15,7 +15,11 @@ from nightledger.llm.words import NOT_ALPHANUMERIC, Words, word_slices
 from nightledger.session import new_run_folder
 from nightledger.sources.tables import write_table
 
-_OVERLAP = "struct<n_words:bigint,items:array<string>,spans:array<struct<start:int,length:int>>>"
+_LONGEST = [("item", pa.string()), ("start", pa.int32()), ("item_start", pa.int32()), ("length", pa.int32())]
+_OVERLAP = ("struct<n_words:bigint,items:array<string>,spans:array<struct<start:int,length:int>>,"
+            "longest:array<struct<item:string,start:int,item_start:int,length:int>>>")
+#: So many pairs of a found window and an item with it are held at once.
+_PAIRS_AT_ONCE = 5_000_000
 _PREFIX_BITS = 20
 
 
@@ -38,7 +42,7 @@ class Passages:
     ``vocabulary`` holds the sorted hashes of all item words; a word's number is its place there
     plus 1. ``windows`` has one row of word numbers for each different window, filled up with 0
     where an item is shorter, ``lengths`` their length. ``items[first[w]:first[w + 1]]`` are the
-    items that contain window ``w``, as places in ``ids``.
+    items that contain window ``w``, as places in ``ids``; ``offsets`` tell where each has it first.
     """
 
     size: int
@@ -47,6 +51,7 @@ class Passages:
     windows: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
+    offsets: np.ndarray
     first: np.ndarray
 
     @staticmethod
@@ -62,12 +67,13 @@ class Passages:
                     owners.append(np.full(len(rows[-1]), at + i))
         vocabulary = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]))
         if not rows:
-            return Passages(size, ids, vocabulary, np.zeros((0, size), np.int64), *[np.zeros(0, np.int64)] * 2, np.zeros(1, np.int64))
+            return Passages(size, ids, vocabulary, np.zeros((0, size), np.int64), *[np.zeros(0, np.int64)] * 3, np.zeros(1, np.int64))
         rows = np.concatenate(rows)
         numbers = np.where(rows == 0, 0, np.searchsorted(vocabulary, rows) + 1)
         windows, which = np.unique(numbers, axis=0, return_inverse=True)
-        pairs = np.unique(np.stack([which.ravel(), np.concatenate(owners)]), axis=1)
-        return Passages(size, ids, vocabulary, windows, (windows > 0).sum(axis=1), pairs[1],
+        offsets = np.concatenate([np.arange(len(own)) for own in owners])
+        pairs, earliest = np.unique(np.stack([which.ravel(), np.concatenate(owners)]), axis=1, return_index=True)
+        return Passages(size, ids, vocabulary, windows, (windows > 0).sum(axis=1), pairs[1], offsets[earliest],
                         np.searchsorted(pairs[0], np.arange(len(windows) + 1)))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -103,21 +109,47 @@ class Passages:
                                    np.searchsorted(suffixes, _as_keys(last), "right"))
         return start[order[found]], window
 
+    def longest(self, owner: np.ndarray, start: np.ndarray, window: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """For each document and item with a common window, the longest run of words whose windows the item has.
+
+        Yields the document, the item, the run's first word, its place in the item and its length. Items
+        are taken in ranges, so a passage that very many of them share doesn't fill the memory.
+        """
+        total = (self.first[window + 1] - self.first[window]).sum()
+        keys = np.repeat(np.arange(len(self.windows)), np.diff(self.first)) * (len(self.ids) + 1) + self.items
+        limits = np.linspace(0, len(self.ids), min(len(self.ids), total // _PAIRS_AT_ONCE + 1) + 1).astype(np.int64)
+        for low, high in zip(limits[:-1], limits[1:], strict=True):
+            base = window * (len(self.ids) + 1)
+            place, hit = _positions(np.searchsorted(keys, base + low), np.searchsorted(keys, base + high))
+            order = np.lexsort((start[hit], self.items[place], owner[hit]))
+            place, hit = place[order], hit[order]
+            if not len(hit):
+                continue
+            document, item, at, length = owner[hit], self.items[place], start[hit], self.lengths[window[hit]]
+            goes_on = ((document[1:] == document[:-1]) & (item[1:] == item[:-1]) & (at[1:] == at[:-1] + 1)
+                       & (length[1:] == self.size))
+            begin = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+            words = np.diff(np.append(begin, len(at))) - 1 + length[begin]
+            best = np.lexsort((at[begin], -words, item[begin], document[begin]))
+            pair = np.stack([document[begin][best], item[begin][best]])
+            best = best[np.concatenate([[True], (pair[:, 1:] != pair[:, :-1]).any(axis=0)])]
+            run = begin[best]
+            yield from zip(*(x.tolist() for x in (document[run], item[run], at[run], self.offsets[place[run]], words[best])), strict=True)
+
     def overlaps(self, texts: pa.Array) -> pa.Array:
-        """For each text its number of words, the items with a window in it, and the covered runs."""
+        """For each text its number of words, the items with a window in it, the covered runs and the longest matches."""
         out = []
         for _, words in word_slices(texts, NOT_ALPHANUMERIC, lower=True):
             documents = len(words.first) - 1
-            items: list[list[str]] = [[] for _ in range(documents)]
+            longest: list[list[dict]] = [[] for _ in range(documents)]
             spans: list[list[dict]] = [[] for _ in range(documents)]
             if len(self.windows) and len(words.hash):
                 start, window = self.search(words)
                 owner = np.searchsorted(words.first, start, "right") - 1
-                pairs = np.unique(np.stack([owner, window]), axis=1)
-                place, pair = _positions(self.first[pairs[1]], self.first[pairs[1] + 1])
-                for i, item in np.unique(np.stack([pairs[0][pair], self.items[place]]), axis=1).T:
+                for i, item, at, item_start, length in self.longest(owner, start, window):
                     if self.ids[item] is not None:
-                        items[i].append(self.ids[item])
+                        longest[i].append({"item": self.ids[item], "start": at - int(words.first[i]),
+                                           "item_start": item_start, "length": length})
                 change = np.bincount(start, minlength=len(words.hash) + 1) - np.bincount(
                     start + self.lengths[window], minlength=len(words.hash) + 1)
                 covered = np.cumsum(change) > 0
@@ -129,11 +161,12 @@ class Passages:
                 end = np.flatnonzero(before & (~covered | edge[:-1]))
                 for i, a, b in zip(np.searchsorted(words.first, begin, "right") - 1, begin, end, strict=True):
                     spans[i].append({"start": a - words.first[i], "length": b - a})
-            out += [{"n_words": int(n), "items": sorted(set(x)), "spans": s}
-                    for n, x, s in zip(np.diff(words.first), items, spans, strict=True)]
+            out += [{"n_words": int(n), "items": sorted({match["item"] for match in x}), "spans": s, "longest": x}
+                    for n, x, s in zip(np.diff(words.first), longest, spans, strict=True)]
         return pa.array(out, pa.struct([
             ("n_words", pa.int64()), ("items", pa.list_(pa.string())),
-            ("spans", pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))]))
+            ("spans", pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))),
+            ("longest", pa.list_(pa.struct(_LONGEST)))]))
 
 
 def _blocks(benchmark: DataFrame, size: int, max_bytes: int) -> Iterator[Passages]:
@@ -156,7 +189,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10, ma
     Texts are compared by their words of lower-cased letters, digits and non-ASCII characters. A
     passage is a window of ``size`` consecutive words of an item, or the whole of a shorter item.
     ``overlap`` holds the document's number of words, the ids of items with a passage in it, sorted,
-    and the longest runs of words that passages cover, by first word and length. Every task sorts the
+    and the longest runs of words that passages cover, by first word and length. ``longest`` has the longest match
+    with each of these items: its first word in the document and in the item, and its length. Every task sorts the
     suffixes of its documents and looks up all passages in them, so the documents are never moved.
 
     The benchmark is sent to the tasks in blocks of ``max_bytes``; the documents pass once for each
@@ -180,7 +214,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10, ma
             found = found.withColumn("more", find("text")).select(*columns, F.struct(
                 F.col("overlap.n_words").alias("n_words"),
                 F.array_sort(F.array_union("overlap.items", "more.items")).alias("items"),
-                merge(F.concat("overlap.spans", "more.spans")).alias("spans")).alias("overlap"))
+                merge(F.concat("overlap.spans", "more.spans")).alias("spans"),
+                F.concat("overlap.longest", "more.longest").alias("longest")).alias("overlap"))
     return found
 
 

@@ -20,6 +20,9 @@ UNWANTED = ("adult", "bet", "bets", "betting", "casino", "escort", "gambling", "
             "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 _LONGEST_WORD = 24
+#: Parts of so few letters occur in very many names, so their rows are spread over many keys.
+_SHORT_PART = 3
+_SPREAD = 64
 #: Letters of any script between other characters.
 _NAME = r"(?U)([^\W\d_]+)"
 
@@ -103,8 +106,12 @@ def split_names(hosts: DataFrame) -> DataFrame:
         return pa.array([split_name(name, {x["part"]: x["n"] for x in own}, total)
                          for name, own in zip(column.to_pylist(), known.to_pylist(), strict=True)], pa.list_(pa.string()))
 
+    short = F.length("part") <= _SHORT_PART
+    spread = F.when(short, F.pmod(F.xxhash64("name"), F.lit(_SPREAD)).cast("int")).otherwise(0)
+    every = F.explode(F.when(short, F.sequence(F.lit(0), F.lit(_SPREAD - 1))).otherwise(F.array(F.lit(0))))
+    entries = names.select(F.col("name").alias("part"), F.col("count").alias("n")).withColumn("spread", every)
     known = (names.select("name", F.explode(arrow_udf(parts, "array<string>")("name")).alias("part"))
-             .join(names.select(F.col("name").alias("part"), F.col("count").alias("n")), "part", "left")
+             .withColumn("spread", spread).join(entries, ["part", "spread"], "left")
              .groupBy("name").agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("part", "n"))).alias("known")))
     return known.select("name", arrow_udf(split, "array<string>")("name", "known").alias("words"))
 
@@ -115,17 +122,17 @@ def _path_words(paths: pa.Array) -> pa.Array:
                      for path in paths.to_pylist()], pa.list_(pa.string()))
 
 
-def blocked_urls(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
+def blocked_urls(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED, examples: Column | None = None) -> DataFrame:
     """Those ``id`` of urls, given with ``host`` and ``path``, whose words are typical for unwanted hosts.
 
     Multinomial naive Bayes over all words of all urls, however rare: the hosts with an unwanted word
-    are the examples. Counts stay in tables and are joined to the words of each url.
+    are the examples, and those for which the condition ``examples`` holds. Counts stay in tables and are joined to the words of each url.
     """
     folder = new_run_folder(urls.sparkSession, "urls")
     hosts = urls.select("host").distinct()
     host_words = (hosts.select("host", F.explode(F.regexp_extract_all("host", F.lit(_NAME), 1)).alias("name"))
                   .join(split_names(urls), "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words")))
-    bad = F.arrays_overlap("words", F.array(*[F.lit(word) for word in unwanted]))
+    bad = F.arrays_overlap("words", F.array(*[F.lit(word) for word in unwanted])) | (F.lit(False) if examples is None else examples)
     examples = write_table(
         urls.join(host_words.withColumn("bad", bad), "host", "left")
         .select("id", F.coalesce("bad", F.lit(False)).alias("bad"),
@@ -149,15 +156,18 @@ def filter_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Judge every page's url by the longest fitting rule, else by the words of its host and path.
 
     Needs columns ``page_id`` and ``url``; others are ignored. ``rules`` map rules to ``allow`` or
-    ``block``. Null urls and those without ``://`` have an empty host and path and are allowed unless
+    ``block``. Hosts that a rule blocks as a whole are examples for the words of others; rules for
+    paths say nothing about a host. Null urls and those without ``://`` have an empty host and path and are allowed unless
     most urls are unwanted. Repeated rows are judged alike; an empty table gives no rows. Returns
     page_id, host, path, rule and verdict.
     """
     host, path = split_url(F.col("url"))
     urls = write_table(pages.select("page_id", host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("id")),
                        f"{new_run_folder(pages.sparkSession, 'urls')}/urls")
-    blocked = blocked_urls(urls).withColumn("blocked", F.lit(True))
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
+    hosts = {rule: verdict for rule, verdict in rules.items() if rule.partition("/")[2] == ""}
+    whole = matching_rule(F.col("host"), F.lit("/"), hosts).isin([rule for rule, verdict in hosts.items() if verdict == "block"])
+    blocked = blocked_urls(urls, examples=F.coalesce(whole, F.lit(False))).withColumn("blocked", F.lit(True))
     return (urls.join(blocked, "id", "left").withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
             .select("page_id", "host", "path", "rule",
                     F.coalesce(by_rule, F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict")))

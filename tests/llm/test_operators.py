@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nightledger.llm import quality, toxicity
+from nightledger.llm import contamination
 from nightledger.llm.contamination import find_passages
 from nightledger.llm.mixing import mix_sources, piece_of, source_sizes
 from nightledger.llm.near_duplicates import find_near_duplicates
@@ -167,6 +168,18 @@ def test_passages_like_brute_force(spark, documents, max_bytes):
         assert row.overlap.items == sorted(found - {None})
 
 
+@pytest.mark.parametrize("pairs_at_once", [5_000_000, 3])
+def test_longest_match_of_each_item(spark, monkeypatch, pairs_at_once):
+    # The document has 14 words of item a and right after them 12 of item b, then 11 of a again.
+    monkeypatch.setattr(contamination, "_PAIRS_AT_ONCE", pairs_at_once)
+    a, b = [f"a{k}" for k in range(30)], [f"b{k}" for k in range(20)]
+    text = " ".join(["start", *a[5:19], *b[2:14], "middle", *a[:11]])
+    benchmark = spark.createDataFrame([("a", " ".join(a)), ("b", " ".join(b)), ("c", "middle"), ("d", "end")], "item_id string, text string")
+    found = contamination.find_passages(spark.createDataFrame([(1, text), (2, "clean")], "doc_id long, text string"), benchmark)
+    matches = {row.doc_id: [tuple(x) for x in row.overlap.longest] for row in found.collect()}
+    assert matches == {1: [("a", 1, 5, 14), ("b", 15, 2, 12), ("c", 27, 0, 1)], 2: []}
+
+
 def test_repeated_spans_like_brute_force(spark, documents):
     texts, seen, expected = invented_texts(), set(), {}
     for i, text in enumerate(texts):
@@ -235,6 +248,16 @@ def test_rare_url_words_count_among_many(spark):
     assert {r.page_id: r.verdict for r in rows} == {0: "block", 1: "block", 2: "block", 3: "block", 10: "allow", 11: "allow"}
 
 
+def test_blocked_hosts_teach_their_words(spark):
+    # Made-up hosts without any of the listed words; "replica" and "watches" are typical for those that a rule blocks.
+    urls = [f"http://{name}.bad.net/" for name in ("replica-watches", "cheap-replica", "replica-bags", "watches")]
+    urls += ["http://replica-watches.com/", "http://daily-news.com/"] + [f"http://news{k}.org/daily" for k in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = lambda rules: {r.page_id: r.verdict for r in filter_urls(pages, rules).collect()}
+    assert (verdicts({"bad.net/": "block"})[4], verdicts({"bad.net/": "block"})[5]) == ("block", "allow")
+    assert verdicts({"bad.net/some/path": "block"})[4] == "allow"
+
+
 def test_rules_count_like_brute_force(spark, documents):
     texts = invented_texts()
     for row in apply_rules(documents).collect():
