@@ -31,7 +31,8 @@ def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     row of every bucket is summarised with an aggregate, and only those
     summaries (one per key and bucket) are windowed per key, so no task ever
     holds all rows of a key. Rows tied on ``order`` are ordered by a hash of
-    their values, so the result is one consistent order of the rows.
+    their values, so the result is one consistent order of the rows. The
+    summaries grow with the history, so they are merged and never broadcast.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
@@ -55,7 +56,7 @@ def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     bw = Window.partitionBy(*keys).orderBy(F.col("_nb_bucket").asc_nulls_last())
     across = (F.lead("_first").over(bw) if direction == "next" else F.lag("_last").over(bw))
     edges = edges.select(*keys, "_nb_bucket", across.alias("_nb_across"))
-    joined = staged.join(edges, [*keys, "_nb_bucket"], "left")
+    joined = staged.join(edges.hint("merge"), [*keys, "_nb_bucket"], "left")
     neighbour = F.coalesce(F.col("_nb_inside"), F.col("_nb_across"))
     return joined.select(*df.columns, *[neighbour[v].alias(f"{prefix}{v}") for v in values])
 

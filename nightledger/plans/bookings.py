@@ -133,6 +133,9 @@ def amenity_addition_lift(changes_clean: DataFrame, daily: DataFrame, days: int
 
     Each change with additions asks for its days by date, so the calendar is
     joined on (listing, date), and sums per change are spread over its amenities.
+    A change asks for many days, which Spark's size estimates don't know, so
+    these joins are merges: a broadcast would bring all asked days to the driver.
+    Only the market, one row per date, is broadcast.
     """
     instants = changes_clean.select("listing_id", "amenities_list", F.col("change_at").alias("valid_from"),
                                     F.col("change_at").alias("valid_to"))
@@ -146,18 +149,18 @@ def amenity_addition_lift(changes_clean: DataFrame, daily: DataFrame, days: int
     reserved = is_reserved().cast("double")
     market = daily.groupBy("calendar_date").agg(F.avg(reserved).alias("_market"))
     excess = (daily.select("listing_id", "calendar_date", reserved.alias("_reserved"))
-              .join(market, "calendar_date")
+              .join(F.broadcast(market), "calendar_date")
               .select("listing_id", "calendar_date", (F.col("_reserved") - F.col("_market")).alias("_excess")))
     offsets = F.array(*[F.lit(x) for x in range(-days, days + 1) if x])
     asked = (added.select("listing_id", "_day").distinct()
              .select("listing_id", "_day", F.explode(offsets).alias("_offset"))
              .withColumn("calendar_date", F.date_add("_day", F.col("_offset"))))
     before, after = (F.when(side, F.col("_excess")) for side in (F.col("_offset") < 0, F.col("_offset") > 0))
-    sums = (asked.join(excess, ["listing_id", "calendar_date"]).groupBy("listing_id", "_day")
+    sums = (asked.hint("merge").join(excess, ["listing_id", "calendar_date"]).groupBy("listing_id", "_day")
             .agg(F.sum(before).alias("_before"), F.count(before).alias("_n_before"),
                  F.sum(after).alias("_after"), F.count(after).alias("_n_after"))
             .where("_n_before > 0 AND _n_after > 0"))
-    return (added.join(sums, ["listing_id", "_day"]).withColumn("amenity", F.explode("_added"))
+    return (added.hint("merge").join(sums, ["listing_id", "_day"]).withColumn("amenity", F.explode("_added"))
             .groupBy("amenity").agg(
                 F.count(F.lit(1)).alias("additions"),
                 (F.sum("_before") / F.sum("_n_before")).alias("excess_before"),

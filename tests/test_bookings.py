@@ -120,3 +120,14 @@ def test_flags_come_with_the_version_join(spark):
     joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
              for df in (built.mart_with_flags({"pool": "pool"}), built.mart_core)]
     assert joins[0] == joins[1]
+
+
+def test_only_the_market_is_broadcast_to_find_what_amenities_pay(spark):
+    log = R.amenity_changes_clean(changes(spark, (1, EARLY, '["wifi"]'), (1, LATE, '["wifi", "pool"]')))
+    daily = R.calendar_daily(R.calendar_clean(calendar(
+        spark, *[(lid, DAY(2022, 2, 1) + dt.timedelta(days=n), "7" if lid == 1 and n > 0 else None, 1.0, EARLY)
+                 for lid in (1, 2) for n in (-1, 1)])))
+    lift = B.amenity_addition_lift(log, daily)
+    assert tuples(lift) == [("pool", 1, 0.0, 0.5, 0.5)]
+    plan = lift._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("BroadcastExchange") == 1
