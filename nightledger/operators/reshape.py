@@ -18,6 +18,15 @@ def explode_distinct(df: DataFrame, keys: Sequence[str], list_col: str,
               .distinct())
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows by their keys to as many tasks as the session's shuffle partitions.
+
+    Ids and dates take little room when shuffled, so adaptive execution would merge many
+    millions of them into one task, whose groups then need gigabytes. A given number is kept.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A standardization rule: every group in ``all_of`` must have at least one

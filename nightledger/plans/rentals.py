@@ -32,6 +32,7 @@ from nightledger.operators.reshape import (
     explode_distinct,
     free_name,
     pivot_flags,
+    spread,
     standardize_values,
 )
 from nightledger.operators.temporal import point_in_time_join, validity_intervals
@@ -229,12 +230,12 @@ def calendar_daily(clean: DataFrame) -> DataFrame:
 
     Availability is false if any row says false, else true if any says true;
     reservations are the sorted distinct ids (NULL when none); price and the
-    stay limits are each their own column's maximum. All of it is one hash
-    aggregate with a map-side partial step, so repeated extracts are folded
-    before the shuffle.
+    stay limits are each their own column's maximum. All of it is one
+    aggregate over rows spread by listing and date, so a task's memory
+    stays small however well the rows compress.
     """
     ids = F.array_sort(F.collect_set("reservation_id"))
-    agg = clean.groupBy("listing_id", "calendar_date").agg(
+    agg = spread(clean, "listing_id", "calendar_date").groupBy("listing_id", "calendar_date").agg(
         F.bool_and("is_available").alias("is_available"),
         ids.alias("_ids"),
         F.max("nightly_price").alias("nightly_price"),

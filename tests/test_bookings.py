@@ -8,6 +8,7 @@ import pytest
 
 from nightledger.plans import analyses as A
 from nightledger.plans import bookings as B
+from nightledger.plans import checks as C
 from nightledger.plans import diagnostics as D
 from nightledger.plans import jobs
 from nightledger.plans import rentals as R
@@ -131,3 +132,12 @@ def test_only_the_market_is_broadcast_to_find_what_amenities_pay(spark):
     assert tuples(lift) == [("pool", 1, 0.0, 0.5, 0.5)]
     plan = lift._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert plan.count("BroadcastExchange") == 1
+
+
+def tasks(df):
+    return df.rdd.getNumPartitions()
+
+
+def test_listing_days_stay_spread_over_all_shuffle_partitions(spark):
+    daily = R.calendar_daily(R.calendar_clean(calendar(spark, (1, DAY(2022, 1, 5), "7", 1.0, EARLY))))
+    assert tasks(C.check_daily_grain(daily)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
