@@ -21,6 +21,7 @@ from nightledger.operators.metrics import (
     share_of_total,
     top_n_per_group,
 )
+from nightledger.operators.reshape import spread
 from nightledger.operators.temporal import consecutive_runs, neighbor_values, point_in_time_join
 
 Q2_START = dt.date(2021, 7, 12)
@@ -143,26 +144,27 @@ def availability_runs(daily: DataFrame) -> DataFrame:
         F.least(F.col("run_days"), F.col("maximum_nights").cast("long")).alias("bookable_days"))
 
 
-def reservation_stays(daily: DataFrame) -> DataFrame:
-    """Stays rebuilt from reservation ids on the daily calendar."""
-    nights = daily.select("listing_id", "calendar_date", "nightly_price",
+def reservation_stays(daily: DataFrame, first_values: Sequence[str] = ()) -> DataFrame:
+    """Stays rebuilt from reservation ids on the daily calendar.
+
+    Each of ``first_values`` follows as it is on the stay's first night.
+    """
+    nights = daily.select("listing_id", "calendar_date", "nightly_price", *first_values,
                           F.explode("reservation_ids").alias("reservation_id"))
-    g = nights.groupBy("listing_id", "reservation_id").agg(
+    g = spread(nights, "listing_id", "reservation_id").groupBy("listing_id", "reservation_id").agg(
         F.min("calendar_date").alias("first_night"),
         F.max("calendar_date").alias("last_night"),
         F.count(F.lit(1)).alias("nights"),
-        F.sum("nightly_price").alias("revenue"))
+        F.sum("nightly_price").alias("revenue"),
+        *[F.min_by(c, "calendar_date").alias(c) for c in first_values])
     return g.withColumn(
         "contiguous",
         F.col("nights") == F.datediff("last_night", "first_night") + 1)
 
 
-def min_stay_violations(stays: DataFrame, daily: DataFrame) -> DataFrame:
-    """Stays shorter than the minimum nights set on their first night."""
-    first = daily.select("listing_id", F.col("calendar_date").alias("first_night"),
-                         "minimum_nights")
-    return (stays.join(first, ["listing_id", "first_night"], "inner")
-            .where(F.col("nights") < F.col("minimum_nights"))
+def min_stay_violations(stays: DataFrame) -> DataFrame:
+    """Stays shorter than the minimum nights set on their first night, which the stays must carry."""
+    return (stays.where(F.col("nights") < F.col("minimum_nights"))
             .select("listing_id", "reservation_id", "first_night", "nights", "minimum_nights"))
 
 

@@ -347,8 +347,7 @@ def reservation_stays(spark, base_dir):
 
 def min_stay_violations(spark, base_dir):
     """Stays shorter than the minimum nights set on their first night."""
-    p = _p(spark, base_dir)
-    return A.min_stay_violations(A.reservation_stays(p.calendar_daily), p.calendar_daily)
+    return A.min_stay_violations(A.reservation_stays(_p(spark, base_dir).calendar_daily, ["minimum_nights"]))
 
 
 def neighborhood_month_kpis(spark, base_dir):

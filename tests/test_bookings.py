@@ -141,3 +141,12 @@ def tasks(df):
 def test_listing_days_stay_spread_over_all_shuffle_partitions(spark):
     daily = R.calendar_daily(R.calendar_clean(calendar(spark, (1, DAY(2022, 1, 5), "7", 1.0, EARLY))))
     assert tasks(C.check_daily_grain(daily)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_stays_are_judged_by_the_minimum_of_their_first_night(spark):
+    nights = [(1, DAY(2022, 1, 5), "f", "7", 1.0, 3, 30, EARLY), (1, DAY(2022, 1, 6), "f", "7", 1.0, 1, 30, EARLY),
+              (2, DAY(2022, 1, 5), "f", "8", 1.0, None, 30, EARLY), (2, DAY(2022, 1, 6), "f", "8", 1.0, 9, 30, EARLY)]
+    daily = R.calendar_daily(R.calendar_clean(spark.createDataFrame(nights, CALENDAR_SCHEMA)))
+    short = A.min_stay_violations(A.reservation_stays(daily, ["minimum_nights"]))
+    assert tuples(short) == [(1, 7, DAY(2022, 1, 5), 2, 3)]
+    assert tasks(short) == int(spark.conf.get("spark.sql.shuffle.partitions"))
