@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.operators.reshape import spread
 from nightledger.operators.temporal import neighbor_values
 from nightledger.plans.analyses import (
     days_with_neighborhood,
@@ -181,7 +182,7 @@ def reservation_cancellations(calendar: DataFrame, units: DataFrame) -> DataFram
     single = (calendar_clean(calendar, keep=["extracted_at"]).withColumn("unit_id", F.lit(None).cast("long"))
               .join(units.select("listing_id").distinct(), "listing_id", "left_anti"))
     export = F.struct("extracted_at", "reservation_id", "nightly_price")
-    nights = (by_unit.select(*columns).unionByName(single.select(*columns))
+    nights = (spread(by_unit.select(*columns).unionByName(single.select(*columns)), "listing_id", "unit_id", "calendar_date")
               .groupBy("listing_id", "unit_id", "calendar_date")
               .agg(F.collect_set(export).alias("exports"), F.max("extracted_at").alias("latest"))
               .where(F.exists("exports", lambda e: e["reservation_id"].isNotNull())))
@@ -189,12 +190,12 @@ def reservation_cancellations(calendar: DataFrame, units: DataFrame) -> DataFram
     own = F.filter("exports", lambda e: e["reservation_id"] == F.col("reservation_id"))
     newest = F.filter("exports", lambda e: (e["extracted_at"] == F.col("latest")) & e["reservation_id"].isNotNull())
     later = F.filter("exports.extracted_at", lambda t: t > F.array_max("own.extracted_at"))
-    dates = (nights.withColumn("reservation_id", booked).withColumns({"own": own, "newest": newest})
+    rows = (nights.withColumn("reservation_id", booked).withColumns({"own": own, "newest": newest})
              .select("listing_id", "reservation_id", "calendar_date",
                      F.array_contains("newest.reservation_id", F.col("reservation_id")).alias("kept"),
                      (F.size("newest") > 0).alias("rebooked"), F.array_max("own.nightly_price").alias("price"),
-                     F.array_min(later).alias("noticed_at"))
-             .groupBy("listing_id", "reservation_id", "calendar_date")
+                     F.array_min(later).alias("noticed_at")))
+    dates = (spread(rows, "listing_id", "reservation_id").groupBy("listing_id", "reservation_id", "calendar_date")
              .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("nights"), F.count_if("rebooked").alias("rebooked"),
                   F.sum(F.when(~F.col("rebooked"), F.col("price"))).alias("lost"), F.min("noticed_at").alias("noticed_at")))
     lost = lambda column: F.when(~F.col("kept"), F.col(column))

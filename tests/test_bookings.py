@@ -12,7 +12,7 @@ from nightledger.plans import checks as C
 from nightledger.plans import diagnostics as D
 from nightledger.plans import jobs
 from nightledger.plans import rentals as R
-from nightledger.sources.raw import AMENITY_CHANGES_SCHEMA, CALENDAR_SCHEMA
+from nightledger.sources.raw import AMENITY_CHANGES_SCHEMA, CALENDAR_SCHEMA, UNIT_CALENDAR_SCHEMA
 from tests.conftest import data_dir
 
 DAY, TIME = dt.date, dt.datetime
@@ -150,3 +150,10 @@ def test_stays_are_judged_by_the_minimum_of_their_first_night(spark):
     short = A.min_stay_violations(A.reservation_stays(daily, ["minimum_nights"]))
     assert tuples(short) == [(1, 7, DAY(2022, 1, 5), 2, 3)]
     assert tasks(short) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_lost_reservations_stay_spread_over_all_shuffle_partitions(spark):
+    raw = calendar(spark, (1, DAY(2022, 1, 5), "7", 9.0, EARLY), (1, DAY(2022, 1, 5), None, 9.0, LATE))
+    lost = B.reservation_cancellations(raw, spark.createDataFrame([], UNIT_CALENDAR_SCHEMA))
+    assert tuples(lost) == [(1, 7, 1, 1, 0, 9.0, LATE)]
+    assert tasks(lost) == int(spark.conf.get("spark.sql.shuffle.partitions"))
