@@ -117,9 +117,13 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             .csv(path))
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write a table as CSV exports the loader reads back exactly."""
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
+    """Write a table as CSV exports the loader reads back exactly.
+
+    The loader can't split a file, so a file gets at most ``rows_per_file`` rows.
+    """
     (df.write.mode("errorifexists")
+     .option("maxRecordsPerFile", rows_per_file)
      .option("header", True)
      .option("escape", '"')
      .option("quote", '"')

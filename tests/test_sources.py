@@ -74,3 +74,8 @@ def test_partitioned_table_prunes_by_date_and_view_reads_back(spark):
     assert one_day.count() == 12
     assert publish_view(stored, "stored_days").count() == 60
     assert spark.sql("SELECT count(*) FROM stored_days").first()[0] == 60
+
+
+def test_large_exports_are_written_as_several_files(spark):
+    out = write_csv(spark.range(1_000_001).coalesce(1), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv")
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 2
