@@ -62,3 +62,11 @@ def test_run_lengths_sum_to_available_days(spark):
     avail = p.calendar_daily.where(F.col("is_available")).groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("n"))
     assert sorted(runs.collect()) == sorted(avail.collect())
+
+
+@pytest.mark.parametrize("mart", ["mart_core", "full_mart"])
+def test_days_get_their_listings_texts_in_the_last_join(spark, mart):
+    rows = getattr(jobs.Pipeline(spark, f"{data_dir()}/sf0.001"), mart)
+    plan = (rows() if mart == "full_mart" else rows)._jdf.queryExecution().optimizedPlan().toString()
+    last = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+    assert "valid_from" not in last

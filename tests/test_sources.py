@@ -76,6 +76,23 @@ def test_partitioned_table_prunes_by_date_and_view_reads_back(spark):
     assert spark.sql("SELECT count(*) FROM stored_days").first()[0] == 60
 
 
+def test_a_week_is_dealt_to_one_task_and_flags_come_back(spark):
+    day = F.date_add(F.lit(dt.date(2022, 1, 3)), (F.col("id") % 21).cast("int"))  # a Monday and the three weeks after it
+    df = spark.range(210).select("id", day.alias("day"), F.when(F.col("id") % 3 > 0, F.col("id") % 3 == 1).alias("odd"), F.lit("x").alias("text"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = write_partitioned(df, folder, "day", ["id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = {}
+    for path in stored.inputFiles():
+        date, name = path.split("/")[-2:]
+        tasks.setdefault(dt.date.fromisoformat(date[4:]).isocalendar().week, set()).add(name[:10])
+    assert len(tasks) == 3 and all(len(names) == 1 for names in tasks.values())
+    assert stored.dtypes == df.dtypes and sorted(stored.collect(), key=str) == sorted(df.collect(), key=str)
+
+
 def test_large_exports_are_written_as_several_files(spark):
     out = write_csv(spark.range(1_000_001).coalesce(1), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv")
     assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 2
