@@ -105,6 +105,21 @@ def test_later_batches_add_flags_and_clashing_names_get_a_prefix(spark):
     assert full[4].host_id is None and full[4].amenity_host_id
 
 
+def test_a_changed_listing_rewrites_none_of_its_days(spark):
+    seen = dt.datetime(2022, 1, 1)
+    listing = dict.fromkeys(LISTINGS_SCHEMA.names) | {"id": 3, "host_id": 1, "last_scraped": seen}
+    listings = lambda name: spark.createDataFrame([tuple((listing | {"name": name}).values())], LISTINGS_SCHEMA)
+    days = spark.createDataFrame([(3, dt.date(2022, 1, d), "t", "NULL", 1.0, 1, 9, seen) for d in range(1, 6)], CALENDAR_SCHEMA)
+    changes = spark.createDataFrame([(3, seen, '["Pool"]', seen)], AMENITY_CHANGES_SCHEMA)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    mart = IncrementalMart(spark, root)
+    mart.apply_batch(0, listings("Old"), days, changes)
+    mart.apply_batch(1, listings("New"), days.limit(0), changes.limit(0))
+    stored = spark.read.parquet(f"{root}/days")
+    assert stored.count() == 5 and "listing_name" not in stored.columns
+    assert sorted(row.listing_name for row in mart.read().collect()) == ["New"] * 5 + ["Old"] * 5
+
+
 def test_build_survives_an_amenity_named_like_a_verification(spark):
     source = f"{data_dir()}/sf0.001"
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
