@@ -11,6 +11,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.operators.spans import DEALT, Spans
 from nightledger.plans import analyses as A
 from nightledger.plans import bookings as B
 from nightledger.plans import checks as C
@@ -32,11 +33,11 @@ STORED = {
 }
 
 
-def store(df: DataFrame, name: str, folder: str) -> DataFrame:
+def store(df: DataFrame, name: str, folder: str, dealt: bool = False) -> DataFrame:
     """Write one of the stored relations in its layout and read it back."""
     partition_by, cluster_by = STORED[name]
     if partition_by:
-        return write_partitioned(df, f"{folder}/{name}", partition_by, cluster_by)
+        return write_partitioned(df, f"{folder}/{name}", partition_by, cluster_by, dealt)
     return write_table(df, f"{folder}/{name}", cluster_by)
 
 
@@ -142,9 +143,20 @@ class Pipeline:
     def listing_day_amenities(self) -> DataFrame:
         return R.listing_day_amenities(self.calendar_daily, self.amenities_standardized)
 
+    # tables to be stored by date: their days are shuffled once
+    def calendar_to_store(self) -> DataFrame:
+        return R.calendar_daily(self.calendar_clean, Spans.of(self.spark, "listing_id")).drop(*DEALT)
+
+    def mart_core_to_store(self) -> DataFrame:
+        spans = Spans.of(self.spark, "listing_id")
+        return R.listing_daily_mart_core(R.calendar_daily(self.calendar_clean, spans), self.listings_clean,
+                                         self.amenity_versions, spans, self.calendar_clean)
+
     def full_mart(self) -> DataFrame:
-        return R.listing_daily_mart(self.calendar_daily, self.listings_clean,
-                                    self.amenity_versions, self.verifications_wide, self.amenities_wide)
+        spans = Spans.of(self.spark, "listing_id")
+        return R.listing_daily_mart(spans.deal_days(self.calendar_daily, "calendar_date"), self.listings_clean,
+                                    self.amenity_versions, self.verifications_wide, self.amenities_wide,
+                                    spans, self.calendar_daily)
 
     def materialize(self, folder: str | None = None) -> dict[str, DataFrame]:
         """Store the build's tables, in dependency order, and return them.
@@ -156,7 +168,7 @@ class Pipeline:
         folder = folder or new_run_folder(self.spark, "build")
         out: dict[str, DataFrame] = {}
         out["amenity_history"] = store(self.amenity_history, "amenity_history", folder)
-        out["calendar_daily"] = store(self.calendar_daily, "calendar_daily", folder)
+        out["calendar_daily"] = store(self.calendar_to_store(), "calendar_daily", folder, dealt=True)
         self._use_stored(out, "amenity_history", "calendar_daily",
                          stale=("amenities_long", "amenities_standardized", "amenity_versions",
                                 "mart_core", "listing_day_amenities"))
@@ -164,7 +176,7 @@ class Pipeline:
         out["verifications_wide"] = store(self.verifications_wide, "verifications_wide", folder)
         self._use_stored(out, "amenities_wide", "verifications_wide", stale=("listings_enriched",))
         out["listings_enriched"] = store(self.listings_enriched, "listings_enriched", folder)
-        out["listing_daily_mart"] = store(self.full_mart(), "listing_daily_mart", folder)
+        out["listing_daily_mart"] = store(self.full_mart(), "listing_daily_mart", folder, dealt=True)
         return out
 
     def _use_stored(self, stored: dict[str, DataFrame], *names: str, stale=()) -> None:
@@ -265,14 +277,13 @@ def listings_enriched(spark, base_dir):
 
 def calendar_daily(spark, base_dir):
     """Daily calendar rollup, stored partitioned by calendar_date."""
-    return store(_p(spark, base_dir).calendar_daily, "calendar_daily", new_run_folder(spark, "calendar"))
+    return store(_p(spark, base_dir).calendar_to_store(), "calendar_daily", new_run_folder(spark, "calendar"), dealt=True)
 
 
 def listing_daily_mart_core(spark, base_dir):
     """The mart's 31 fixed columns, stored partitioned by calendar_date."""
-    df = _p(spark, base_dir).mart_core
-    return write_partitioned(df, f"{new_run_folder(spark, 'mart_core')}/table",
-                             "calendar_date", ["listing_id"])
+    return write_partitioned(_p(spark, base_dir).mart_core_to_store(), f"{new_run_folder(spark, 'mart_core')}/table",
+                             "calendar_date", ["listing_id"], dealt=True)
 
 
 def listing_day_amenities(spark, base_dir):

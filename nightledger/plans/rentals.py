@@ -35,6 +35,7 @@ from nightledger.operators.reshape import (
     spread,
     standardize_values,
 )
+from nightledger.operators.spans import DEALT, Spans
 from nightledger.operators.temporal import point_in_time_join, validity_intervals
 
 # Default as-of date closing the last amenity version of each listing.
@@ -225,17 +226,20 @@ def listings_enriched(clean: DataFrame, verif_wide: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ calendar
 
-def calendar_daily(clean: DataFrame) -> DataFrame:
+def calendar_daily(clean: DataFrame, spans: Spans | None = None) -> DataFrame:
     """One row per listing and date.
 
     Availability is false if any row says false, else true if any says true;
     reservations are the sorted distinct ids (NULL when none); price and the
     stay limits are each their own column's maximum. All of it is one
     aggregate over rows spread by listing and date, so a task's memory
-    stays small however well the rows compress.
+    stays small however well the rows compress. With ``spans`` the days come
+    dealt by them, ready to be joined and stored without another shuffle.
     """
     ids = F.array_sort(F.collect_set("reservation_id"))
-    agg = spread(clean, "listing_id", "calendar_date").groupBy("listing_id", "calendar_date").agg(
+    rows = spans.deal_days(clean, "calendar_date") if spans else spread(clean, "listing_id", "calendar_date")
+    dealt = DEALT if spans else []
+    agg = rows.groupBy(*dealt, "listing_id", "calendar_date").agg(
         F.bool_and("is_available").alias("is_available"),
         ids.alias("_ids"),
         F.max("nightly_price").alias("nightly_price"),
@@ -246,7 +250,7 @@ def calendar_daily(clean: DataFrame) -> DataFrame:
         "listing_id", "calendar_date", "is_available",
         F.size("_ids").cast("long").alias("reservation_count"),
         F.when(F.size("_ids") > 0, F.col("_ids")).alias("reservation_ids"),
-        "nightly_price", "minimum_nights", "maximum_nights")
+        "nightly_price", "minimum_nights", "maximum_nights", *dealt)
 
 
 # ---------------------------------------------------------------------- mart
@@ -258,27 +262,40 @@ def listing_block(clean: DataFrame) -> DataFrame:
         for c in LISTING_COLUMNS])
 
 
-def with_versions(days: DataFrame, versions: DataFrame) -> DataFrame:
+def with_versions(days: DataFrame, versions: DataFrame, spans: Spans | None = None) -> DataFrame:
     """Listing-days with the bounds and further columns of every amenity version valid at their midnight."""
     v = (versions.withColumnRenamed("valid_from", "amenities_valid_from")
                  .withColumnRenamed("valid_to", "amenities_valid_to"))
-    return point_in_time_join(days, v, "listing_id", "calendar_date", "amenities_valid_from", "amenities_valid_to")
+    if spans:
+        return spans.join_versions(days, v, "calendar_date", *VALIDITY_COLUMNS)
+    return point_in_time_join(days, v, "listing_id", "calendar_date", *VALIDITY_COLUMNS)
 
 
-def listing_daily_mart_core(daily: DataFrame, clean: DataFrame,
-                            versions: DataFrame) -> DataFrame:
+def with_listings(days: DataFrame, listings: DataFrame, spans: Spans | None = None,
+                  seen: DataFrame | None = None) -> DataFrame:
+    """Listing-days with every listings row of their id.
+
+    Without ``spans`` the join is left to Spark: it broadcasts the listing side only when
+    its measured size is under the threshold and sort-merges otherwise.
+    """
+    if spans:
+        return spans.join_attributes(days, listings, seen, "calendar_date")
+    return days.join(listings, "listing_id", "left")
+
+
+def listing_daily_mart_core(daily: DataFrame, clean: DataFrame, versions: DataFrame,
+                            spans: Spans | None = None, seen: DataFrame | None = None) -> DataFrame:
     """The mart's 31 fixed columns, then any further columns of the versions.
 
     Each listing-day joins every listings row of its id (left, on the key) and
     every amenity version valid at its midnight (left, point in time), so
     repeated listings or overlapping versions repeat a day and a day with
-    neither keeps NULLs. The dimension join is left to Spark: it broadcasts
-    the listing side only when its measured size is under the threshold and
-    sort-merges otherwise. It comes last, so that no join sorts days with
-    their listings' texts.
+    neither keeps NULLs. The dimension join comes last, so that no join sorts
+    days with their listings' texts. For a mart to be stored, give days dealt
+    by ``spans`` and in ``seen`` their listings and dates: no join then shuffles days.
     """
     flags = [c for c in versions.columns if c not in ("listing_id", "valid_from", "valid_to")]
-    joined = with_versions(daily, versions).join(listing_block(clean), "listing_id", "left")
+    joined = with_listings(with_versions(daily, versions, spans), listing_block(clean), spans, seen)
     return joined.select(*MART_FIXED_COLUMNS, *flags)
 
 
@@ -322,7 +339,8 @@ def version_amenity_flags(standardized: DataFrame, amenities: dict[str, str]) ->
 
 
 def listing_daily_mart(daily: DataFrame, clean: DataFrame, versions: DataFrame,
-                       verif_wide: DataFrame, amen_wide: DataFrame) -> DataFrame:
+                       verif_wide: DataFrame, amen_wide: DataFrame,
+                       spans: Spans | None = None, seen: DataFrame | None = None) -> DataFrame:
     """The full mart: fixed columns, verification and amenity flags.
 
     Column order: calendar block, listing block, verification flags (sorted),
@@ -330,8 +348,9 @@ def listing_daily_mart(daily: DataFrame, clean: DataFrame, versions: DataFrame,
     before they meet the day-level rows: verification flags join the listing
     rows (one flag row per listing id, so no fan-out) and amenity flags are
     one array of the versions used by the point-in-time join. The day-level
-    rows are therefore shuffled only for the two joins the fixed columns
-    need, and get their listings' texts in the last one. Days without a listing or a version keep NULL flags, never false.
+    rows therefore meet only the two joins the fixed columns need, and get
+    their listings' texts in the last one; ``spans`` and ``seen`` are those of
+    :func:`listing_daily_mart_core`. Days without a listing or a version keep NULL flags, never false.
     An amenity flag with the name of a verification flag is prefixed ``amenity_``.
 
     ``versions`` is accepted for symmetry with :func:`listing_daily_mart_core`;
@@ -345,6 +364,6 @@ def listing_daily_mart(daily: DataFrame, clean: DataFrame, versions: DataFrame,
                   if c not in ("listing_id", "valid_from", "valid_to")]
     listing_side = listing_block(clean).join(verif_wide, "listing_id", "left")
     versions = amen_wide.select("listing_id", "valid_from", "valid_to", F.array(*amen_flags).alias("_amenity_flags"))
-    joined = with_versions(daily, versions).join(listing_side, "listing_id", "left")
+    joined = with_listings(with_versions(daily, versions, spans), listing_side, spans, seen)
     return joined.select(*CALENDAR_COLUMNS, *LISTING_COLUMNS, *verif_flags, *VALIDITY_COLUMNS,
                          *[F.col("_amenity_flags")[i].alias(name) for i, name in enumerate(amen_flags)])
