@@ -6,6 +6,7 @@ import datetime as dt
 
 from nightledger.operators.spans import Spans
 from nightledger.operators.temporal import point_in_time_join
+from nightledger.plans import rentals as R
 from nightledger.plans.jobs import Pipeline
 from tests.conftest import data_dir, normalize_rows
 
@@ -44,3 +45,19 @@ def test_a_stored_mart_shuffles_calendar_rows_once(spark):
     p = Pipeline(spark, f"{data_dir()}/sf0.001")
     assert shuffles(p.calendar_to_store()) == 1
     assert shuffles(p.mart_core_to_store()) == 1
+
+
+def test_the_full_mart_shuffles_stored_days_once(spark):
+    p = Pipeline(spark, f"{data_dir()}/sf0.001")
+    day = (1, DAY(2022, 1, 5), True, 0, None, 1.0, 1, 30)
+    p.calendar_daily = spark.createDataFrame([day], p.calendar_daily.schema)
+    assert shuffles(p.full_mart()) == 1
+
+
+def test_flags_of_amenity_versions_take_one_shuffle(spark):
+    version = [("k", 1, ["wifi", "wifi", "oven"], TIME(2022, 1, 1), TIME(2022, 2, 1))]
+    history = spark.createDataFrame(version, "snapshot_key string, listing_id long, amenities_list array<string>, "
+                                             "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    flags = R.amenities_wide(R.amenities_standardized(R.amenities_long(history)), ["oven", "pool", "wifi"])
+    assert shuffles(flags) == 1
+    assert [tuple(r)[3:] for r in flags.collect()] == [(True, False, True)]
