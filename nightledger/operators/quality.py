@@ -23,10 +23,14 @@ def check_unique(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
                    .where(F.col("row_count") > 1))
 
 
+def rows_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number of rows of every key tuple (NULLs included)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def check_grain(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key tuples (NULLs included) that occur on two or more rows."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
-              .where(F.col("row_count") > 1))
+    return rows_by_key(df, keys).where(F.col("row_count") > 1)
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:

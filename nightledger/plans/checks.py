@@ -18,6 +18,7 @@ from nightledger.operators.quality import (
     check_not_null,
     check_rows,
     check_unique,
+    rows_by_key,
 )
 
 
@@ -145,18 +146,25 @@ GRAIN = {
 
 
 def unknown_codes(models: dict[str, DataFrame], listings: DataFrame, calendar: DataFrame) -> list[DataFrame]:
-    """Rows per flag column that come from a raw code or room type which the flag can't express."""
+    """Rows per flag column that come from a raw code or room type which the flag can't express.
+
+    Listing-days are counted before they meet the codes, as the grain checks count them, and all of
+    them stay in the join, so that one shuffle of each daily model serves both.
+    """
     rooms = check_rows(listings.where(F.col("id").isNotNull()), ~F.lower(F.trim("room_type")).isin(ROOM_TYPES))
     codes = check_rows(calendar.where(F.col("listing_id").isNotNull() & F.col("date").isNotNull()),
                        ~F.col("available").isin("t", "f"))
     days = codes.select("listing_id", F.col("date").alias("calendar_date")).distinct()
     found = [("listings_clean", "is_entire_property", rooms), ("listings_clean", "is_private_room", rooms),
              ("calendar_clean", "is_available", codes)]
-    found += [(model, "is_available", models[model].join(days, ["listing_id", "calendar_date"], "left_semi"))
-              for model in ("calendar_daily", "listing_daily_mart")]
-    return [rows.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(f"accepted_values_{column}").alias("check_name"), "failures")
-        for model, column, rows in found]
+    counted = [(model, column, rows.agg(F.count(F.lit(1)).alias("failures"))) for model, column, rows in found]
+    for model in ("calendar_daily", "listing_daily_mart"):
+        _, keys = GRAIN[model]
+        rows = rows_by_key(models[model], keys).join(days.withColumn("_coded", F.lit(True)), keys, "left")
+        hits = F.sum(F.when(F.col("_coded"), F.col("row_count")))
+        counted.append((model, "is_available", rows.agg(F.coalesce(hits, F.lit(0)).alias("failures"))))
+    return [failures.select(F.lit(model).alias("model"), F.lit(f"accepted_values_{column}").alias("check_name"), "failures")
+            for model, column, failures in counted]
 
 
 def quality_report(models: dict[str, DataFrame], listings: DataFrame, calendar: DataFrame) -> DataFrame:

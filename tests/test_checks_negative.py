@@ -126,3 +126,15 @@ def test_components_match_union_find(spark):
         sizes[find(n)] = sizes.get(find(n), 0) + 1
     want = {n: (find(n), sizes[find(n)]) for n in nodes}
     assert got == want
+
+
+def test_grain_and_codes_are_checked_over_one_shuffle(spark):
+    days = spark.createDataFrame([(1, dt.date(2022, 1, 5)), (1, dt.date(2022, 1, 5)), (2, dt.date(2022, 1, 6)), (None, None)],
+                                 "listing_id long, calendar_date date")
+    raw = spark.createDataFrame([(1, dt.date(2022, 1, 5), "x"), (1, dt.date(2022, 1, 5), "y"), (2, dt.date(2022, 1, 6), "t")],
+                                "listing_id long, date date, available string")
+    rooms = spark.createDataFrame([(1, "private room")], "id long, room_type string")
+    codes = C.unknown_codes({"calendar_daily": days, "listing_daily_mart": days}, rooms, raw)[3]
+    both = codes.select("failures").unionAll(C.check_grain(days, ["listing_id", "calendar_date"]).select("row_count"))
+    assert sorted(r[0] for r in both.collect()) == [2, 2]
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
