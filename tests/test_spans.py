@@ -61,3 +61,9 @@ def test_flags_of_amenity_versions_take_one_shuffle(spark):
     flags = R.amenities_wide(R.amenities_standardized(R.amenities_long(history)), ["oven", "pool", "wifi"])
     assert shuffles(flags) == 1
     assert [tuple(r)[3:] for r in flags.collect()] == [(True, False, True)]
+
+
+def test_a_mart_without_a_host_shuffles_stored_days_once(spark):
+    p = Pipeline(spark, f"{data_dir()}/sf0.001").without_host(1)
+    p.calendar_daily = spark.createDataFrame([(1, DAY(2022, 1, 5), True, 0, None, 1.0, 1, 30)], p.calendar_daily.schema)
+    assert shuffles(p.full_mart()) == 1
