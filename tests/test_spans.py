@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from nightledger.operators import spans as S
 from nightledger.operators.spans import Spans
 from nightledger.operators.temporal import point_in_time_join
 from nightledger.plans import rentals as R
@@ -41,6 +44,21 @@ def test_dealt_joins_equal_plain_ones(spark):
         assert normalize_rows(got.collect()) == normalize_rows(want.collect())
 
 
+def test_no_task_gets_more_days_than_it_can_sort(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_DAYS", 300)
+    days = spark.range(9600).selectExpr("id DIV 48 AS k", "date_add(date'2022-01-01', int(id % 48)) AS d")
+    dealt = Spans.of(days, "k", "d").deal_days(days, "d")
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9600
+    assert max(sizes) <= 1.3 * 300  # keys are dealt by hash
+
+
+def test_few_days_take_no_more_tasks_than_shuffle_partitions_or_spans(spark):
+    days = spark.sql("SELECT 1 AS k, date'2022-01-01' AS d")
+    assert Spans.of(days, "k", "d").parts == max(S.SPANS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert Spans.of(days.limit(0), "k", "d").parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_stored_mart_shuffles_calendar_rows_once(spark):
     p = Pipeline(spark, f"{data_dir()}/sf0.001")
     assert shuffles(p.calendar_to_store()) == 1
