@@ -53,6 +53,17 @@ def test_no_task_gets_more_days_than_it_can_sort(spark, monkeypatch):
     assert max(sizes) <= 1.3 * 300  # keys are dealt by hash
 
 
+def test_no_task_of_the_full_mart_gets_more_days_than_it_can_sort(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_DAYS", 3000)
+    p = Pipeline(spark, f"{data_dir()}/sf0.001")
+    made_up = spark.range(96_000).selectExpr("-id DIV 48 AS listing_id", "date_add(date'2022-01-01', int(id % 48)) AS calendar_date")
+    p.calendar_daily = made_up.select(*[c if c in made_up.columns else F.lit(None).cast(kind).alias(c)
+                                        for c, kind in p.calendar_daily.dtypes])
+    sizes = [r["count"] for r in p.full_mart().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 96_000
+    assert max(sizes) <= 1.3 * 3000
+
+
 def test_few_days_take_no_more_tasks_than_shuffle_partitions_or_spans(spark):
     days = spark.sql("SELECT 1 AS k, date'2022-01-01' AS d")
     assert Spans.of(days, "k", "d").parts == max(S.SPANS, int(spark.conf.get("spark.sql.shuffle.partitions")))
